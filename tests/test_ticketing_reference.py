@@ -1,0 +1,31 @@
+"""Ticket-sales reports against their reference SQL on DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from tallyframe.plans import reference_sql
+from tallyframe.plans.ticketing import queries as q
+from tests.compare import assert_same_rows
+from tests.conftest import data_dir
+
+REPORTS = [
+    "distinct_domain_values", "event_orders_lookup", "key_uniqueness", "value_frequency_report",
+    "order_completeness", "order_date_range", "orders_by_event_type", "revenue_summary", "null_revenue_rows",
+    "unnamed_cities", "region_count", "unit_economics", "device_revenue_share", "event_type_metrics",
+    "event_type_economics", "weekly_dynamics", "top_regions", "cohort_retention", "revenue_in_roubles",
+    "order_features", "enriched_orders", "validity_report", "net_revenue", "revenue_fill", "clean_orders_job",
+    "upsert_orders_job", "csv_import_job", "prepared_orders_job", "weekly_mart_publish_job", "sales_dynamics",
+    "volume_price_divergence", "seasonal_mix", "category_trend", "average_check_shift", "user_activity",
+    "regional_profile", "regional_growth", "partner_efficiency", "order_intervals_report",
+    "revenue_distribution", "revenue_histogram", "device_revenue_test", "device_order_counts_test",
+    "device_interval_test",
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", REPORTS)
+def test_matches_reference_sql(spark, duck_cache, name, folder):
+    tables = data_dir(folder)
+    result = getattr(q, name)(spark, tables)
+    assert_same_rows(result, duck_cache(tables).execute(reference_sql("ticketing", name)))
