@@ -38,7 +38,7 @@ def drop_repeats_by_key(df: DataFrame, key: str) -> DataFrame:
 def normalize_text(c) -> Column:
     """Trim, collapse inner white space to one space (case kept)."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.trim(F.regexp_replace(c, r"\s+", " "))
+    return F.trim(F.regexp_replace(c, r"(?U)\s+", " "))
 
 
 def median_fill(df: DataFrame, value: str, levels: Sequence[Sequence[str]],
