@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.joins import broadcast_if_small
+from tallyframe.operators.joins import BROADCAST_MAX_ROWS
 
 
 def daily_rates(rates: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -47,8 +47,11 @@ def convert_currency(df: DataFrame, rates: DataFrame, amount: str = "revenue",
     currency usually holds nearly all rows).
     """
     calendar, latest = daily_rates(rates)
-    calendar = broadcast_if_small(calendar.toDF("_fx_currency", "_fx_day", "_fx_rate"))
-    latest = broadcast_if_small(latest.toDF("_fx_currency_last", "_fx_last_day", "_fx_last_rate"))
+    calendar = calendar.toDF("_fx_currency", "_fx_day", "_fx_rate")
+    latest = latest.toDF("_fx_currency_last", "_fx_last_day", "_fx_last_rate")
+    if calendar.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+        # ``latest`` has one row per currency, never more than the calendar
+        calendar, latest = F.broadcast(calendar), F.broadcast(latest)
     joined = (df.join(calendar, (F.col(currency) == F.col("_fx_currency")) & (F.col(date) == F.col("_fx_day")), "left")
                 .join(latest, F.col(currency) == F.col("_fx_currency_last"), "left"))
     rate = (F.when(F.col(currency) == F.lit(target), F.lit(1).cast("decimal(18,6)"))

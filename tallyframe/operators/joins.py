@@ -1,9 +1,7 @@
-"""Join helpers: size-checked broadcasts and left-join chains."""
+"""Join helper: size-checked broadcasts."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,24 +10,15 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it is small.
+def broadcast_if_small(df: DataFrame, rows: int | None = None,
+                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it is known to be small.
 
-    Beyond ``max_rows`` the lookup is returned unchanged and the join falls
-    back to a shuffle join, where adaptive execution splits skewed keys.
-    The count reads Parquet footers for a bare scan, so it is cheap.
+    ``rows`` is a proven upper bound on the rows of ``df`` (for instance the
+    row count of the table it is one row per key of); without it ``df`` is
+    counted, up to ``max_rows + 1`` rows. Beyond ``max_rows`` the lookup is
+    returned unchanged and the join falls back to a shuffle join, where
+    adaptive execution splits skewed keys.
     """
-    n = df.limit(max_rows + 1).count()
+    n = rows if rows is not None else df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def left_join_chain(fact: DataFrame, hops: Sequence[tuple[DataFrame, str]]) -> DataFrame:
-    """Left-join ``fact`` to each lookup in turn on the named key.
-
-    A miss at any hop leaves NULLs from that hop on; duplicate lookup keys
-    multiply rows, as a relational left join does.
-    """
-    out = fact
-    for lookup, key in hops:
-        out = out.join(broadcast_if_small(lookup), on=key, how="left")
-    return out

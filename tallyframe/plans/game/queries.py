@@ -22,7 +22,7 @@ from tallyframe.operators import cleaning, profiling
 from tallyframe.operators.joins import broadcast_if_small
 from tallyframe.session import job_dir
 from tallyframe.sources import store
-from tallyframe.sources.tables import SCHEMAS, read_table
+from tallyframe.sources.tables import SCHEMAS, read_table, table_rows
 
 PURCHASE_COLUMNS = [f.name for f in SCHEMAS["game_purchases"].fields]
 
@@ -37,7 +37,8 @@ def _paid(spark, tables_dir) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest
 
-def tagged_purchases(purchases: DataFrame, players: DataFrame, items: DataFrame) -> DataFrame:
+def tagged_purchases(purchases: DataFrame, players: DataFrame, items: DataFrame,
+                     player_rows: int | None = None, item_rows: int | None = None) -> DataFrame:
     """Distinct purchase rows with ``reason`` (NULL for good), one good row per transaction.
 
     A row is bad when its amount is NULL or negative, or its user or item is
@@ -68,7 +69,8 @@ def purchases_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     path = job_dir(spark, "game_purchases", tables_dir)
     tagged = tagged_purchases(_t(spark, tables_dir, "game_purchases"), _t(spark, tables_dir, "game_players"),
-                              _t(spark, tables_dir, "game_items"))
+                              _t(spark, tables_dir, "game_items"), table_rows(spark, tables_dir, "game_players"),
+                              table_rows(spark, tables_dir, "game_items"))
     tagged = tagged.withColumn("status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
     store.commit_table(tagged, path, partition_by=["status"])
     return store.read_committed(spark, path).where(F.col("status") == "clean").select(*PURCHASE_COLUMNS)
@@ -106,7 +108,7 @@ def payer_share_by_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     to that small table.
     """
     per_race = _payer_counts(_t(spark, tables_dir, "game_players"), "race_id")
-    races = broadcast_if_small(_t(spark, tables_dir, "game_races"))
+    races = broadcast_if_small(_t(spark, tables_dir, "game_races"), rows=table_rows(spark, tables_dir, "game_races"))
     out = (per_race.join(races, "race_id", "left").groupBy("race_name")
                    .agg(F.sum("players").cast("bigint").alias("players"), F.sum("payers").cast("bigint").alias("payers"))
                    .withColumn("payer_share", ratio("payers", "players")))
@@ -220,7 +222,7 @@ def race_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("players"), F.count_if(buyer).alias("buyers"),
         F.count_if(buyer & F.col("payer")).alias("_payer_buyers"),
         F.sum("_n").alias("_purchases"), F.sum("_s").alias("_spend"))
-    races = broadcast_if_small(_t(spark, tables_dir, "game_races"))
+    races = broadcast_if_small(_t(spark, tables_dir, "game_races"), rows=table_rows(spark, tables_dir, "game_races"))
     by_name = per_race.join(races, "race_id", "left").groupBy("race_name").agg(
         *[F.sum(c).alias(c) for c in ("players", "buyers", "_payer_buyers", "_purchases", "_spend")])
     return by_name.select(

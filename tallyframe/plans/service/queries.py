@@ -18,7 +18,7 @@ from tallyframe.operators import cleaning, series
 from tallyframe.operators.joins import broadcast_if_small
 from tallyframe.session import job_dir
 from tallyframe.sources import store
-from tallyframe.sources.tables import SCHEMAS, read_table
+from tallyframe.sources.tables import SCHEMAS, read_table, table_rows
 
 WALK_COLUMNS = ["request_id", "walk_date", "walker_id", "duration_min", "revenue", "lat", "lon", "city", "district",
                 "client_id"]
@@ -48,14 +48,16 @@ def parse_money(text: Column) -> Column:
     return F.when(bare.rlike(_MONEY_TEXT), F.regexp_replace(bare, ",", ".").cast("decimal(18,2)"))
 
 
-def tagged_walks(visits: DataFrame, requests: DataFrame) -> DataFrame:
+def tagged_walks(visits: DataFrame, requests: DataFrame, request_rows: int | None = None) -> DataFrame:
     """Distinct export rows, typed, with their request and a ``reason`` when bad.
 
     Pasted repeats (rows equal in every raw field) are dropped first. A row
     is bad when its date or price does not parse, or its request is unknown.
+    ``request_rows`` bounds the request lookup for the broadcast check.
     """
     req = broadcast_if_small(requests.select("request_id", "city", "district", "client_id")
-                                     .dropDuplicates(["request_id"]).withColumn("_known", F.lit(True)))
+                                     .dropDuplicates(["request_id"]).withColumn("_known", F.lit(True)),
+                             rows=request_rows)
     distinct = visits.select(*RAW_VISIT_COLUMNS).dropDuplicates()
     typed = (distinct.withColumn("_date", parse_day_month_year(F.col("walk_date")))
                      .withColumn("revenue", parse_money(F.col("price")))
@@ -65,14 +67,15 @@ def tagged_walks(visits: DataFrame, requests: DataFrame) -> DataFrame:
     return cleaning.tag_rows(typed, rules).drop("_known")
 
 
-def ingest_walks(visits: DataFrame, requests: DataFrame) -> DataFrame:
+def ingest_walks(visits: DataFrame, requests: DataFrame, request_rows: int | None = None) -> DataFrame:
     """Typed walks with city, district and client of their request; bad rows left out."""
-    good = tagged_walks(visits, requests).where(F.col(cleaning.REASON).isNull())
+    good = tagged_walks(visits, requests, request_rows).where(F.col(cleaning.REASON).isNull())
     return good.drop("walk_date").withColumnRenamed("_date", "walk_date").select(*WALK_COLUMNS)
 
 
 def _walks(spark, tables_dir) -> DataFrame:
-    return ingest_walks(_t(spark, tables_dir, "walk_visits"), _t(spark, tables_dir, "walk_requests"))
+    return ingest_walks(_t(spark, tables_dir, "walk_visits"), _t(spark, tables_dir, "walk_requests"),
+                        table_rows(spark, tables_dir, "walk_requests"))
 
 
 def visits_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +85,8 @@ def visits_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed walk columns, ``quarantine`` rows the raw text fields and the
     ``reason``.
     """
-    tagged = tagged_walks(_t(spark, tables_dir, "walk_visits"), _t(spark, tables_dir, "walk_requests"))
+    tagged = tagged_walks(_t(spark, tables_dir, "walk_visits"), _t(spark, tables_dir, "walk_requests"),
+                          table_rows(spark, tables_dir, "walk_requests"))
     table = tagged.select(
         *[F.col(c) for c in ("request_id", "walker_id", "duration_min", "revenue", "lat", "lon", "city", "district",
                              "client_id")],

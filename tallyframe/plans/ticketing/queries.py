@@ -27,7 +27,7 @@ from tallyframe.operators import cleaning, cohorts, currency, profiling, series,
 from tallyframe.operators.joins import broadcast_if_small
 from tallyframe.session import job_dir
 from tallyframe.sources import store
-from tallyframe.sources.tables import ORDER_COLUMNS, SCHEMAS, read_table
+from tallyframe.sources.tables import ORDER_COLUMNS, SCHEMAS, read_table, table_rows
 from tallyframe.sources.text import read_delimited, write_delimited
 
 STUDY_START = dt.date(2024, 6, 1)
@@ -40,6 +40,11 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def _small(spark: SparkSession, tables_dir: str, df: DataFrame, table: str) -> DataFrame:
+    """Broadcast ``df``, which has at most one row per row of ``table``, if that table is small."""
+    return broadcast_if_small(df, rows=table_rows(spark, tables_dir, table))
+
+
 # ---------------------------------------------------------------- cleaning
 
 def order_rules():
@@ -91,16 +96,28 @@ def event_geography(events: DataFrame, cities: DataFrame, regions: DataFrame) ->
     """One row per event (and per matching lookup row) with its city and region.
 
     Left joins events -> cities -> regions. Joining the fact table to this
-    single lookup equals chaining the three left joins onto the facts.
+    single lookup equals chaining the three left joins onto the facts. City
+    and region keys are unique, so the result has one row per event.
     """
     return (events.select("event_id", "event_name_code", "event_type_main", "city_id")
-                  .join(broadcast_if_small(cities.select("city_id", "city_name", "region_id")), "city_id", "left")
-                  .join(broadcast_if_small(regions.select("region_id", "region_name")), "region_id", "left"))
+                  .join(cities.select("city_id", "city_name", "region_id"), "city_id", "left")
+                  .join(regions.select("region_id", "region_name"), "region_id", "left"))
 
 
 def _geo(spark, tables_dir) -> DataFrame:
-    return event_geography(_t(spark, tables_dir, "ticket_events"), _t(spark, tables_dir, "ticket_cities"),
-                           _t(spark, tables_dir, "ticket_regions"))
+    cities = _small(spark, tables_dir, _t(spark, tables_dir, "ticket_cities"), "ticket_cities")
+    regions = _small(spark, tables_dir, _t(spark, tables_dir, "ticket_regions"), "ticket_regions")
+    return event_geography(_t(spark, tables_dir, "ticket_events"), cities, regions)
+
+
+def _events(spark, tables_dir, *cols) -> DataFrame:
+    """Event lookup columns, broadcast when the event table is small."""
+    return _small(spark, tables_dir, _t(spark, tables_dir, "ticket_events").select("event_id", *cols), "ticket_events")
+
+
+def _geo_lookup(spark, tables_dir, *cols) -> DataFrame:
+    """Event geography columns, broadcast when the event table is small."""
+    return _small(spark, tables_dir, _geo(spark, tables_dir).select("event_id", *cols), "ticket_events")
 
 
 def _rub(df: DataFrame) -> DataFrame:
@@ -193,7 +210,7 @@ def orders_by_event_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     per_event = _t(spark, tables_dir, "ticket_purchases").groupBy("event_id").agg(
         F.count("order_id").alias("_n"))
-    ev = broadcast_if_small(_t(spark, tables_dir, "ticket_events").select("event_id", "event_type_main"))
+    ev = _events(spark, tables_dir, "event_type_main")
     return (per_event.join(ev, "event_id", "left")
                      .groupBy("event_type_main").agg(F.sum("_n").cast("bigint").alias("event_type_count"))
                      .orderBy(F.desc("event_type_count")))
@@ -237,7 +254,7 @@ def _event_type_base(spark, tables_dir) -> tuple[DataFrame, DataFrame]:
         F.sum("revenue").alias("_rev"), F.count("revenue").alias("_nrev"),
         F.count("order_id").alias("_n"), F.sum("tickets_count").alias("_tix"),
         F.count("tickets_count").alias("_ntix"))
-    ev = broadcast_if_small(_t(spark, tables_dir, "ticket_events").select("event_id", "event_type_main", "event_name_code"))
+    ev = _events(spark, tables_dir, "event_type_main", "event_name_code")
     by_type = (per_event.join(ev, "event_id", "left").groupBy("event_type_main").agg(
         F.sum("_rev").cast("decimal(28,2)").alias("total_revenue"),
         F.sum("_n").cast("bigint").alias("total_orders"),
@@ -287,7 +304,7 @@ def top_regions(spark: SparkSession, tables_dir: str, k: int = 7) -> DataFrame:
     """
     pre = _rub(_t(spark, tables_dir, "ticket_purchases")).groupBy("event_id", "user_id").agg(
         F.sum("revenue").alias("_rev"), F.count("order_id").alias("_n"), F.sum("tickets_count").alias("_tix"))
-    geo = broadcast_if_small(_geo(spark, tables_dir).select("event_id", "region_name"))
+    geo = _geo_lookup(spark, tables_dir, "region_name")
     out = pre.join(geo, "event_id", "left").groupBy("region_name").agg(
         F.sum("_rev").cast("decimal(28,2)").alias("total_revenue"),
         F.sum("_n").cast("bigint").alias("total_orders"),
@@ -336,7 +353,8 @@ ENRICHED_COLUMNS = ORDER_COLUMNS + ["event_name_code", "event_type_main", "city_
 def enriched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every order row joined to its event, city and region."""
     p = _t(spark, tables_dir, "ticket_purchases")
-    geo = broadcast_if_small(_geo(spark, tables_dir))
+    geo = _geo_lookup(spark, tables_dir, "event_name_code", "event_type_main", "city_id", "city_name",
+                      "region_id", "region_name")
     return p.join(geo, "event_id", "left").select(*ENRICHED_COLUMNS)
 
 
@@ -356,7 +374,7 @@ def validity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(~c("created_dt_msk").between(F.lit(STUDY_START), F.lit(STUDY_END))).alias("date_outside_period"),
         F.count_if(c("tickets_count") == 0).alias("zero_tickets"))
     keys = _t(spark, tables_dir, "ticket_events").select("event_id").where(c("event_id").isNotNull()).distinct()
-    keys = broadcast_if_small(keys.withColumn("_known", F.lit(True)))
+    keys = _small(spark, tables_dir, keys.withColumn("_known", F.lit(True)), "ticket_events")
     counted = per_event.join(keys, "event_id", "left").agg(
         F.sum("_rows").alias("total_rows"),
         *[F.sum(r).alias(r) for r in ("negative_revenue", "null_revenue", "date_outside_period", "zero_tickets")],
@@ -480,10 +498,9 @@ PREPARED_COLUMNS = ["order_id", "user_id", "created_dt_msk", "created_ts_msk", "
 
 
 def prepare_orders(orders: DataFrame, rates: DataFrame, geo: DataFrame) -> DataFrame:
-    """Clean orders converted to roubles, joined to geography, with features."""
+    """Clean orders converted to roubles, joined to the event geography lookup, with features."""
     conv = currency.convert_currency(orders, rates)
-    joined = conv.join(broadcast_if_small(geo.select("event_id", "event_type_main", "city_name", "region_name")),
-                       "event_id", "left")
+    joined = conv.join(geo.select("event_id", "event_type_main", "city_name", "region_name"), "event_id", "left")
     return add_order_features(joined).select(*PREPARED_COLUMNS)
 
 
@@ -494,7 +511,8 @@ def prepared_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     analysis table is built from it and committed.
     """
     orders = clean_orders_job(spark, tables_dir)
-    prepared = prepare_orders(orders, _t(spark, tables_dir, "fx_rates"), _geo(spark, tables_dir))
+    geo = _geo_lookup(spark, tables_dir, "event_type_main", "city_name", "region_name")
+    prepared = prepare_orders(orders, _t(spark, tables_dir, "fx_rates"), geo)
     path = job_dir(spark, "ticket_prepared_orders", tables_dir)
     store.commit_table(prepared, path)
     return store.read_committed(spark, path).select(*PREPARED_COLUMNS)
@@ -552,7 +570,7 @@ def seasonal_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_age = orders.groupBy("season", F.col("age_limit").cast("string").alias("value")).agg(
         F.count(F.lit(1)).alias("orders")).withColumn("dimension", F.lit("age_limit"))
     per_event = orders.groupBy("event_id", "season").agg(F.count(F.lit(1)).alias("_n"))
-    ev = broadcast_if_small(_t(spark, tables_dir, "ticket_events").select("event_id", "event_type_main"))
+    ev = _events(spark, tables_dir, "event_type_main")
     by_type = (per_event.join(ev, "event_id", "left")
                         .groupBy("season", F.col("event_type_main").alias("value"))
                         .agg(F.sum("_n").cast("bigint").alias("orders"))
@@ -567,7 +585,7 @@ def category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = clean_orders(_t(spark, tables_dir, "ticket_purchases"))
     per_event = orders.groupBy("event_id", F.trunc("created_dt_msk", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("_n"))
-    ev = broadcast_if_small(_t(spark, tables_dir, "ticket_events").select("event_id", "event_type_main"))
+    ev = _events(spark, tables_dir, "event_type_main")
     agg = (per_event.join(ev, "event_id", "left").groupBy("event_type_main", "month")
                     .agg(F.sum("_n").cast("bigint").alias("orders")))
     grid = series.zero_filled(agg, "month", "month", {"orders": F.lit(0).cast("bigint")}, keys=["event_type_main"])
@@ -587,7 +605,7 @@ def average_check_shift(spark: SparkSession, tables_dir: str, base: str = "summe
         aggs += [F.sum(F.when(s == name, r)).alias(f"_rev_{tag}"), F.count(F.when(s == name, r)).alias(f"_n_{tag}"),
                  F.sum(F.when(s == name, t)).alias(f"_tix_{tag}")]
     per_event = orders.groupBy("event_id").agg(*aggs)
-    ev = broadcast_if_small(_t(spark, tables_dir, "ticket_events").select("event_id", "event_type_main"))
+    ev = _events(spark, tables_dir, "event_type_main")
     by_type = per_event.join(ev, "event_id", "left").groupBy("event_type_main").agg(
         *[F.sum(c).alias(c) for c in per_event.columns if c != "event_id"])
     out = by_type.select(
@@ -616,7 +634,7 @@ def regional_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = _rouble_orders(spark, tables_dir)
     pre = orders.groupBy("event_id", "user_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("revenue_rub").alias("_rev"))
     totals = pre.agg(F.sum("_n").alias("n"), F.sum("_rev").alias("rev"))
-    geo = broadcast_if_small(_geo(spark, tables_dir).select("event_id", "region_name"))
+    geo = _geo_lookup(spark, tables_dir, "region_name")
     out = pre.join(geo, "event_id", "left").groupBy("region_name").agg(
         F.count_distinct("event_id").alias("events"), F.sum("_n").cast("bigint").alias("orders"),
         F.count_distinct("user_id").alias("users"), F.sum("_rev").cast("decimal(28,2)").alias("revenue"))
@@ -636,7 +654,7 @@ def regional_growth(spark: SparkSession, tables_dir: str, base=BASE_PERIOD, othe
     per_event = orders.groupBy("event_id").agg(
         F.count_if(d.between(F.lit(base[0]), F.lit(base[1]))).alias("_b"),
         F.count_if(d.between(F.lit(other[0]), F.lit(other[1]))).alias("_o"))
-    geo = broadcast_if_small(_geo(spark, tables_dir).select("event_id", "region_name"))
+    geo = _geo_lookup(spark, tables_dir, "region_name")
     out = (per_event.join(geo, "event_id", "left").groupBy("region_name")
                     .agg(F.sum("_b").cast("bigint").alias("orders_base"), F.sum("_o").cast("bigint").alias("orders_other"))
                     .where((F.col("orders_base") + F.col("orders_other")) > 0))
