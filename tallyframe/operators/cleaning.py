@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 REASON = "reason"
@@ -26,13 +26,20 @@ def tag_rows(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
     return df.withColumn(REASON, first_failed_rule(rules))
 
 
-def drop_repeats_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Drop rows repeated in full, then keep one row per ``key``.
+def dedupe_tagged(tagged: DataFrame, key: str) -> DataFrame:
+    """Drop rows repeated in full; among good rows keep one row per ``key``.
 
-    The rows are hash-partitioned on ``key`` once; both de-duplications then
-    run inside that partitioning, so the table is shuffled a single time.
+    ``tagged`` carries a ``reason`` column (NULL for a good row). Rows are
+    hash-partitioned on ``key`` once; exact repeats are removed by a hash
+    aggregation and, should two different good rows share a key, the first
+    in the order of all columns is kept, so reruns give the same table. Bad
+    rows are all kept. One scan, one shuffle.
     """
-    return df.repartition(key).dropDuplicates().dropDuplicates([key])
+    distinct = tagged.repartition(key).dropDuplicates()
+    others = [F.asc_nulls_first(c) for c in tagged.columns if c not in (key, REASON)]
+    first = Window.partitionBy(key, F.col(REASON).isNull()).orderBy(*others)
+    ranked = distinct.withColumn("_rn", F.row_number().over(first))
+    return ranked.where(F.col(REASON).isNotNull() | (F.col("_rn") == 1)).drop("_rn")
 
 
 def normalize_text(c) -> Column:

@@ -55,9 +55,7 @@ def tagged_purchases(purchases: DataFrame, players: DataFrame, items: DataFrame,
              ("unknown_user", F.col("_known_user").isNull()),
              ("unknown_item", F.col("_known_item").isNull())]
     tagged = cleaning.tag_rows(checked, rules).select(*PURCHASE_COLUMNS, cleaning.REASON)
-    distinct = tagged.repartition("transaction_id").dropDuplicates()
-    good = distinct.where(F.col(cleaning.REASON).isNull()).dropDuplicates(["transaction_id"])
-    return good.unionByName(distinct.where(F.col(cleaning.REASON).isNotNull()))
+    return cleaning.dedupe_tagged(tagged, "transaction_id")
 
 
 def purchases_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:

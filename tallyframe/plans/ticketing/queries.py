@@ -59,35 +59,35 @@ def order_rules():
     ]
 
 
-def clean_orders(purchases: DataFrame) -> DataFrame:
-    """Good orders, one row per ``order_id``, all 13 columns unchanged.
+def clean_orders(purchases: DataFrame, columns=None) -> DataFrame:
+    """Good orders, one row per ``order_id``, with ``columns`` (default all 13).
 
     A row is bad when its revenue is NULL, its ticket count negative, its
     currency not rouble or tenge, its date not the date of its timestamp or
     outside the study period. Refunds (negative revenue) and 0 tickets are
-    valid. Repeats of an order are copies, so one row per key is kept after
-    dropping bad rows (filtering first keeps the shuffle small).
+    valid. Rows that share an order_id are copies of one order, so removing
+    repeated rows of the kept columns (which include order_id) leaves one
+    row per order. That is a hash aggregation with map-side partial results,
+    and only the kept columns are shuffled.
     """
+    keep = list(columns or ORDER_COLUMNS)
+    if "order_id" not in keep:
+        keep = ["order_id", *keep]
     tagged = cleaning.tag_rows(purchases.select(*ORDER_COLUMNS), order_rules())
-    return tagged.where(F.col(cleaning.REASON).isNull()).dropDuplicates(["order_id"]).select(*ORDER_COLUMNS)
+    return tagged.where(F.col(cleaning.REASON).isNull()).select(*keep).dropDuplicates()
 
 
 def tagged_orders(purchases: DataFrame) -> DataFrame:
-    """All distinct rows with ``reason`` (NULL for good), one good row per order.
-
-    Rows repeated in full are dropped first; among good rows one is kept per
-    order_id. Both run inside one hash partitioning on order_id.
-    """
+    """All distinct rows with ``reason`` (NULL for good), one good row per order."""
     tagged = cleaning.tag_rows(purchases.select(*ORDER_COLUMNS), order_rules())
-    distinct = tagged.repartition("order_id").dropDuplicates()
-    good = distinct.where(F.col(cleaning.REASON).isNull()).dropDuplicates(["order_id"])
-    bad = distinct.where(F.col(cleaning.REASON).isNotNull())
-    return good.unionByName(bad)
+    return cleaning.dedupe_tagged(tagged, "order_id")
 
 
-def _rouble_orders(spark, tables_dir) -> DataFrame:
-    """Clean orders with ``revenue_rub``; orders without a rate are left out."""
-    orders = clean_orders(_t(spark, tables_dir, "ticket_purchases"))
+def _rouble_orders(spark, tables_dir, *columns) -> DataFrame:
+    """Clean orders with ``columns`` and ``revenue_rub``; orders without a rate are left out."""
+    keep = ["currency_code", "created_dt_msk", "revenue", *[c for c in columns if c not in
+                                                           ("currency_code", "created_dt_msk", "revenue")]]
+    orders = clean_orders(_t(spark, tables_dir, "ticket_purchases"), keep)
     conv = currency.convert_currency(orders, _t(spark, tables_dir, "fx_rates"))
     return conv.where(F.col("rate_used").isNotNull())
 
@@ -566,7 +566,8 @@ def volume_price_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seasonal_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders per season and event type or age limit, with the share in the season."""
-    orders = clean_orders(_t(spark, tables_dir, "ticket_purchases")).withColumn("season", season("created_dt_msk"))
+    orders = clean_orders(_t(spark, tables_dir, "ticket_purchases"), ["event_id", "created_dt_msk", "age_limit"])
+    orders = orders.withColumn("season", season("created_dt_msk"))
     by_age = orders.groupBy("season", F.col("age_limit").cast("string").alias("value")).agg(
         F.count(F.lit(1)).alias("orders")).withColumn("dimension", F.lit("age_limit"))
     per_event = orders.groupBy("event_id", "season").agg(F.count(F.lit(1)).alias("_n"))
@@ -582,7 +583,7 @@ def seasonal_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly orders per event type over the full month grid, with growth."""
-    orders = clean_orders(_t(spark, tables_dir, "ticket_purchases"))
+    orders = clean_orders(_t(spark, tables_dir, "ticket_purchases"), ["event_id", "created_dt_msk"])
     per_event = orders.groupBy("event_id", F.trunc("created_dt_msk", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("_n"))
     ev = _events(spark, tables_dir, "event_type_main")
@@ -597,7 +598,7 @@ def category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def average_check_shift(spark: SparkSession, tables_dir: str, base: str = "summer",
                         other: str = "autumn") -> DataFrame:
     """Average order value and revenue per ticket in two seasons per event type."""
-    orders = _rouble_orders(spark, tables_dir).withColumn("season", season("created_dt_msk"))
+    orders = _rouble_orders(spark, tables_dir, "event_id", "tickets_count").withColumn("season", season("created_dt_msk"))
     orders = orders.where(F.col("season").isin(base, other))
     s, r, t = F.col("season"), F.col("revenue_rub"), F.col("tickets_count")
     aggs = []
@@ -623,7 +624,7 @@ def average_check_shift(spark: SparkSession, tables_dir: str, base: str = "summe
 
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily active buyers, orders and orders per active buyer."""
-    orders = clean_orders(_t(spark, tables_dir, "ticket_purchases"))
+    orders = clean_orders(_t(spark, tables_dir, "ticket_purchases"), ["user_id", "created_dt_msk"])
     return (orders.groupBy(F.col("created_dt_msk").alias("day")).agg(
                 F.count_distinct("user_id").alias("active_users"), F.count(F.lit(1)).alias("orders"))
                   .withColumn("orders_per_user", ratio("orders", "active_users")))
@@ -631,7 +632,7 @@ def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regional_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events, orders, users and rouble revenue per region, with shares of all orders."""
-    orders = _rouble_orders(spark, tables_dir)
+    orders = _rouble_orders(spark, tables_dir, "event_id", "user_id")
     pre = orders.groupBy("event_id", "user_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("revenue_rub").alias("_rev"))
     totals = pre.agg(F.sum("_n").alias("n"), F.sum("_rev").alias("rev"))
     geo = _geo_lookup(spark, tables_dir, "region_name")
@@ -649,7 +650,7 @@ OTHER_PERIOD = (dt.date(2024, 9, 1), dt.date(2024, 10, 31))
 
 def regional_growth(spark: SparkSession, tables_dir: str, base=BASE_PERIOD, other=OTHER_PERIOD) -> DataFrame:
     """Regions ranked by order growth from the base to the other period."""
-    orders = clean_orders(_t(spark, tables_dir, "ticket_purchases"))
+    orders = clean_orders(_t(spark, tables_dir, "ticket_purchases"), ["event_id", "created_dt_msk"])
     d = F.col("created_dt_msk")
     per_event = orders.groupBy("event_id").agg(
         F.count_if(d.between(F.lit(base[0]), F.lit(base[1]))).alias("_b"),
@@ -665,7 +666,7 @@ def regional_growth(spark: SparkSession, tables_dir: str, base=BASE_PERIOD, othe
 
 def partner_efficiency(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
     """Each partner's share of events, orders and rouble revenue; flags weak revenue per event."""
-    orders = _rouble_orders(spark, tables_dir)
+    orders = _rouble_orders(spark, tables_dir, "service_name", "event_id")
     all_events = orders.agg(F.count_distinct("event_id")).scalar()
     out = orders.groupBy("service_name").agg(
         F.count_distinct("event_id").alias("events"), F.count(F.lit(1)).alias("orders"),
@@ -681,13 +682,13 @@ def partner_efficiency(spark: SparkSession, tables_dir: str, threshold: float =
 
 def order_intervals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user and device: orders and mean days between consecutive orders."""
-    orders = clean_orders(_t(spark, tables_dir, "ticket_purchases"))
+    orders = clean_orders(_t(spark, tables_dir, "ticket_purchases"), ["user_id", "device_type_canonical", "created_ts_msk"])
     return cohorts.order_intervals(orders, "user_id", "created_ts_msk", "device_type_canonical")
 
 
 def revenue_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moments, quartiles and a Jarque-Bera check of rouble revenue per device."""
-    return stats.distribution_summary(_rouble_orders(spark, tables_dir), "revenue_rub", "device_type_canonical")
+    return stats.distribution_summary(_rouble_orders(spark, tables_dir, "device_type_canonical"), "revenue_rub", "device_type_canonical")
 
 
 def revenue_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
@@ -697,10 +698,13 @@ def revenue_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> D
 
 def device_revenue_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Welch test of rouble order revenue, mobile against desktop."""
-    return stats.welch_t_test(_rouble_orders(spark, tables_dir), "revenue_rub", "device_type_canonical",
+    return stats.welch_t_test(_rouble_orders(spark, tables_dir, "device_type_canonical"), "revenue_rub", "device_type_canonical",
                               "mobile", "desktop")
 
 
+SINGLE_DEVICE_COLUMNS = ["user_id", "device_type_canonical", "created_ts_msk"]
+
+
 def single_device_users(orders: DataFrame) -> DataFrame:
     """Per user seen on exactly one device: the device, orders and mean gap in days.
 
@@ -719,12 +723,12 @@ def single_device_users(orders: DataFrame) -> DataFrame:
 
 def device_order_counts_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Welch test of orders per user, mobile-only against desktop-only users."""
-    users = single_device_users(clean_orders(_t(spark, tables_dir, "ticket_purchases")))
+    users = single_device_users(clean_orders(_t(spark, tables_dir, "ticket_purchases"), SINGLE_DEVICE_COLUMNS))
     return stats.welch_t_test(users, "orders", "device_type_canonical", "mobile", "desktop")
 
 
 def device_interval_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Welch test of repeat buyers' mean days between orders, mobile against desktop."""
-    users = single_device_users(clean_orders(_t(spark, tables_dir, "ticket_purchases")))
+    users = single_device_users(clean_orders(_t(spark, tables_dir, "ticket_purchases"), SINGLE_DEVICE_COLUMNS))
     users = users.where(F.col("orders") >= 2)
     return stats.welch_t_test(users, "mean_interval_days", "device_type_canonical", "mobile", "desktop")
