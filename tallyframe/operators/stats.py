@@ -120,9 +120,11 @@ def correlation_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     rows = []
     for x, y, tag in pairs:
         n = F.col(f"n_{tag}")
+        raw = F.col(f"c_{tag}") / (F.col(f"sx_{tag}") * F.col(f"sy_{tag}"))
+        # clamp rounding overshoot; only a defined r is clamped, since
+        # greatest/least would turn a NULL into a bound
         r = F.when((n >= 2) & (F.col(f"sx_{tag}") > 0) & (F.col(f"sy_{tag}") > 0),
-                   F.col(f"c_{tag}") / (F.col(f"sx_{tag}") * F.col(f"sy_{tag}")))
-        r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+                   F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)))
         for a, b in ((x, y), (y, x)):
             rows.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), n.alias("n"), r.alias("r")))
     return s.select(F.explode(F.array(*rows)).alias("p")).select("p.x", "p.y", "p.n", "p.r")

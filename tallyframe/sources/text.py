@@ -36,7 +36,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
 
     ``rows`` has exactly the schema's columns. ``rejected_lines`` holds the
     raw text of rows with a field that did not parse (those fields are NULL
-    in ``rows``) and the row's first field as parsed.
+    in ``rows``) and all its fields as parsed.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
     raw = (spark.read.options(**TEXT_OPTIONS).option("sep", sep)
@@ -45,7 +45,8 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
                 .schema(with_corrupt).csv(path))
     names = [f.name for f in schema.fields]
     rows = raw.select(*names)
-    # The first field is kept beside the raw line to identify the row (and
-    # Spark refuses a scan that reads only the corrupt-record column).
-    rejected = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"), F.col(names[0]))
+    # Every parsed field is kept beside the raw line: the reader only parses
+    # the columns a query reads, so reading them all is what makes a bad
+    # field in any column show up as a rejected row.
+    rejected = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"), *names)
     return rows, rejected

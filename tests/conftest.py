@@ -55,3 +55,15 @@ def duck_cache():
         return cache[folder]
 
     return get
+
+
+@pytest.fixture
+def tables(spark, tmp_path):
+    """Write small made-up source tables into a fresh folder; returns (write, folder)."""
+    folder = str(tmp_path / "tables")
+
+    def write(name: str, rows: list[tuple]) -> str:
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(table_path(folder, name))
+        return folder
+
+    return write, folder
