@@ -21,7 +21,8 @@ def weekly_retention(df: DataFrame, user: str = "user_id", date: str = "created_
     Plan: reduce rows to distinct (user, week) with map-side aggregation,
     take the user's first week with a window per user (a user has at most
     one row per week, so no partition is large), count users per cell, then
-    find each cohort's size on the small cell table.
+    find each cohort's size (users whose first week it is) on the small cell
+    table.
     """
     weeks = df.select(F.col(user).alias("_u"), week_start(date).alias("week")).dropDuplicates()
     weeks = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("_u")))
@@ -32,12 +33,11 @@ def weekly_retention(df: DataFrame, user: str = "user_id", date: str = "created_
     else:
         raise ValueError("offset must be 'elapsed' or 'iso_week'")
     cells = weeks.withColumn("week_offset", off)
-    if offset == "elapsed":
-        cells = cells.groupBy("cohort_week", "week_offset").agg(F.count("_u").alias("users_returned"))
-    else:
-        cells = cells.groupBy("cohort_week", "week_offset").agg(F.count_distinct("_u").alias("users_returned"))
-    size = F.max(F.when(F.col("week_offset") == 0, F.col("users_returned"))).over(
-        Window.partitionBy("cohort_week"))
+    users = F.count("_u") if offset == "elapsed" else F.count_distinct("_u")
+    cells = cells.groupBy("cohort_week", "week_offset").agg(
+        users.alias("users_returned"),
+        F.count_if(F.col("week") == F.col("cohort_week")).alias("_first"))
+    size = F.sum("_first").over(Window.partitionBy("cohort_week")).cast("bigint")
     return (cells.withColumn("cohort_size", size)
                  .withColumn("retention_rate",
                              F.round(F.col("users_returned").cast("decimal(20,0)") * 100

@@ -68,12 +68,12 @@ def distribution_summary(df: DataFrame, value: str, by: str) -> DataFrame:
     return s.select(by, "n", "mean", "stddev", "q1", "median", "q3", "skewness", "kurtosis", "jb", "p_value")
 
 
-def equal_width_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
+def equal_width_histogram(df: DataFrame, value: str, bins: int, count_name: str = "orders") -> DataFrame:
     """Counts and shares of ``value`` in ``bins`` equal-width bins over [min, max].
 
     Bin b covers [lo + (b-1)w, lo + bw); the maximum lands in the last bin and
     everything in bin 1 when min = max. All bins are returned, empty ones
-    with 0. The bounds come from one scalar aggregate, the counts from a
+    with 0; the count column is named ``count_name``. The bounds come from one scalar aggregate, the counts from a
     grouped aggregate over the bin number.
     """
     x = F.col(value).cast("double")
@@ -92,7 +92,7 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
                .select("bin",
                        (F.col("_lo") + (F.col("bin") - 1) * w).alias("bin_start"),
                        (F.col("_lo") + F.col("bin") * w).alias("bin_end"),
-                       F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+                       F.coalesce("orders", F.lit(0)).cast("bigint").alias(count_name),
                        F.try_divide(F.coalesce("orders", F.lit(0)).cast("double"), F.col("_n").cast("double")).alias("share")))
     return out.orderBy("bin")
 

@@ -119,6 +119,11 @@ def factor_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
                              ["category", "district", "chain"])
 
 
+def rating_histogram(spark: SparkSession, tables_dir: str, bins: int = 20) -> DataFrame:
+    """Equal-width histogram of place ratings: the data behind a distribution plot."""
+    return stats.equal_width_histogram(_places(spark, tables_dir), "rating", bins, count_name="places")
+
+
 def seats_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fill missing seats with the median of the category and district, else of the category."""
     places = _places(spark, tables_dir).select("place_id", "category", "district", "seats")

@@ -319,6 +319,16 @@ def cohort_retention(spark: SparkSession, tables_dir: str, offset: str = "elapse
     return cohorts.weekly_retention(_rub(_t(spark, tables_dir, "ticket_purchases")), offset=offset)
 
 
+def cohort_retention_iso_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly retention with offsets taken as differences of ISO week numbers.
+
+    This is the form a report confined to one ISO year uses; across a year
+    boundary offsets wrap (a week after week 52 is week 1), which the
+    default calendar-week offsets avoid.
+    """
+    return cohort_retention(spark, tables_dir, offset="iso_week")
+
+
 # ---------------------------------------------------------------- preparation
 
 def revenue_in_roubles(spark: SparkSession, tables_dir: str) -> DataFrame:
