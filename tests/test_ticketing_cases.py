@@ -243,3 +243,18 @@ def test_t_tail_probabilities(spark, t, nu, p):
     from tallyframe.functions.stats import t_two_sided_p
     df = spark.createDataFrame([(t, nu)], "t double, nu double")
     assert df.select(t_two_sided_p("t", "nu")).first()[0] == pytest.approx(p, abs=1e-6)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_preview_rows_occur_in_their_tables(spark, folder_name):
+    from pyspark.sql import functions as F
+    from tallyframe.sources.tables import SCHEMAS
+    from tests.conftest import data_dir
+    folder = data_dir(folder_name)
+    preview = q.preview_samples(spark, folder)
+    opts = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    for name in ("ticket_purchases", "ticket_events", "ticket_cities"):
+        part = preview.where(F.col("table_name") == name)
+        rows = part.select(F.from_json("row_json", SCHEMAS[name], opts).alias("r")).select("r.*")
+        assert rows.count() == min(10, q._t(spark, folder, name).count())
+        assert rows.exceptAll(q._t(spark, folder, name)).count() == 0
