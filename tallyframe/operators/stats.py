@@ -73,28 +73,28 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, count_name: str
 
     Bin b covers [lo + (b-1)w, lo + bw); the maximum lands in the last bin and
     everything in bin 1 when min = max. All bins are returned, empty ones
-    with 0; the count column is named ``count_name``. The bounds come from one scalar aggregate, the counts from a
-    grouped aggregate over the bin number.
+    with 0; the count column is named ``count_name``. The bounds are one
+    aggregated row fetched first; the bin counts are then a grouped
+    aggregation over the bin number, joined to the ``bins`` bin rows.
     """
     x = F.col(value).cast("double")
     vals = df.select(x.alias("_x")).where(F.col("_x").isNotNull())
-    bounds = vals.agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"), F.count("_x").alias("_n"))
-    lo = bounds.select("_lo").scalar()
-    hi = bounds.select("_hi").scalar()
-    width = (hi - lo) / F.lit(float(bins))
-    b = F.when(hi == lo, F.lit(1)).otherwise(
-        F.least(F.floor((F.col("_x") - lo) / width).cast("int") + 1, F.lit(bins)))
-    counts = vals.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("orders"))
-    grid = bounds.select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"),
-                         "_lo", "_hi", "_n")
-    w = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    out = (grid.join(counts, "bin", "left")
-               .select("bin",
-                       (F.col("_lo") + (F.col("bin") - 1) * w).alias("bin_start"),
-                       (F.col("_lo") + F.col("bin") * w).alias("bin_end"),
-                       F.coalesce("orders", F.lit(0)).cast("bigint").alias(count_name),
-                       F.try_divide(F.coalesce("orders", F.lit(0)).cast("double"), F.col("_n").cast("double")).alias("share")))
-    return out.orderBy("bin")
+    lo, hi, n = vals.agg(F.min("_x"), F.max("_x"), F.count("_x")).first()
+    spark = df.sparkSession
+    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    if n == 0:
+        return grid.select("bin", *[F.lit(None).cast("double").alias(c) for c in ("bin_start", "bin_end")],
+                           F.lit(0).cast("bigint").alias(count_name), F.lit(None).cast("double").alias("share"))
+    width = (hi - lo) / bins
+    b = F.lit(1) if hi == lo else F.least(F.floor((F.col("_x") - F.lit(lo)) / F.lit(width)).cast("int") + 1,
+                                          F.lit(bins))
+    counts = vals.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("_c"))
+    c = F.coalesce("_c", F.lit(0)).cast("bigint")
+    return (grid.join(F.broadcast(counts), "bin", "left")
+                .select("bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("bin_start"),
+                        (F.lit(lo) + F.col("bin") * F.lit(width)).alias("bin_end"),
+                        c.alias(count_name), (c / F.lit(float(n))).alias("share"))
+                .orderBy("bin"))
 
 
 def correlation_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:

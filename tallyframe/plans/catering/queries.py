@@ -74,12 +74,12 @@ def category_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def district_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per district: places, mean rating, median bill and the gaps to city-wide values."""
     places = _places(spark, tables_dir)
-    city = places.agg(F.avg("rating").alias("r"), F.median("middle_avg_bill").alias("b"))
+    city_rating, city_bill = places.agg(F.avg("rating"), F.median("middle_avg_bill")).first()
     out = places.groupBy("district").agg(F.count(F.lit(1)).alias("places"), F.avg("rating").alias("avg_rating"),
                                          F.median("middle_avg_bill").alias("median_bill"))
     return out.select("district", "places", "avg_rating", "median_bill",
-                      (F.col("avg_rating") - city.select("r").scalar()).alias("rating_gap"),
-                      (F.col("median_bill") - city.select("b").scalar()).alias("bill_gap"))
+                      (F.col("avg_rating") - F.lit(city_rating).cast("double")).alias("rating_gap"),
+                      (F.col("median_bill") - F.lit(city_bill).cast("double")).alias("bill_gap"))
 
 
 def district_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -169,15 +169,14 @@ def item_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_pair = paid.groupBy("item_id", "user_id").agg(F.count(F.lit(1)).alias("_n"))
     per_item = per_pair.groupBy("item_id").agg(F.sum("_n").cast("bigint").alias("purchases"),
                                                F.count("user_id").alias("buyers"))
-    all_purchases = paid.agg(F.count(F.lit(1))).scalar()
-    all_buyers = paid.agg(F.count_distinct("user_id")).scalar()
+    all_purchases, all_buyers = per_pair.agg(F.sum("_n"), F.count_distinct("user_id")).first()
     items = _t(spark, tables_dir, "game_items")
     out = items.join(per_item, "item_id", "left").select(
         "item_id", "item_name",
         F.coalesce("purchases", F.lit(0)).cast("bigint").alias("purchases"),
         F.coalesce("buyers", F.lit(0)).cast("bigint").alias("buyers"))
-    out = out.select("item_id", "item_name", "purchases", ratio(F.col("purchases"), all_purchases).alias("purchase_share"),
-                     "buyers", ratio(F.col("buyers"), all_buyers).alias("buyer_share"))
+    out = out.select("item_id", "item_name", "purchases", ratio(F.col("purchases"), F.lit(all_purchases)).alias("purchase_share"),
+                     "buyers", ratio(F.col("buyers"), F.lit(all_buyers)).alias("buyer_share"))
     return out.withColumn("rank", F.rank().over(Window.orderBy(F.desc("purchases"))).cast("int"))
 
 
@@ -185,21 +184,23 @@ def top_item_concentration(spark: SparkSession, tables_dir: str, k: int = 2) ->
     """Share of purchases, spend and distinct buyers covered by the top ``k`` items.
 
     The top items are chosen on the per-item aggregate (ties to the smaller
-    id); only those ``k`` ids are broadcast to find their buyers, since
-    per-item buyer shares cannot be added.
+    id) and only those ``k`` rows reach the driver; their distinct buyers
+    are then counted over the purchases of just those ids, since per-item
+    buyer shares cannot be added. ``k`` is a small report parameter.
     """
     paid = _paid(spark, tables_dir)
     per_item = paid.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_s"))
-    top = per_item.orderBy(F.desc("_n"), F.asc("item_id")).limit(k)
-    top_buyers = paid.join(F.broadcast(top.select("item_id")), "item_id", "left_semi")
-    totals = paid.agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"), F.count_distinct("user_id").alias("u"))
-    ranked = top.agg(F.sort_array(F.collect_list(F.struct(F.col("_n") * -1, F.col("item_id")))).alias("_r"),
-                     F.sum("_n").alias("_tn"), F.sum("_s").alias("_ts"))
-    return ranked.select(
-        F.transform("_r", lambda x: x["item_id"]).alias("items"),
-        ratio(F.col("_tn"), totals.select("n").scalar()).alias("purchase_share"),
-        F.try_divide(F.col("_ts"), totals.select("s").scalar()).alias("spend_share"),
-        ratio(top_buyers.agg(F.count_distinct("user_id")).scalar(), totals.select("u").scalar()).alias("buyer_share"))
+    top = per_item.orderBy(F.desc("_n"), F.asc("item_id")).limit(k).collect()
+    items = [r["item_id"] for r in top]
+    all_n, all_s, all_u = paid.agg(F.count(F.lit(1)), F.sum("amount"), F.count_distinct("user_id")).first()
+    top_u = paid.where(F.col("item_id").isin(items)).agg(F.count_distinct("user_id")).first()[0] if items else 0
+    spark = paid.sparkSession
+    row = spark.range(1).select(
+        F.array(*[F.lit(i).cast("bigint") for i in items]).cast("array<bigint>").alias("items"),
+        ratio(F.lit(sum(r["_n"] for r in top)), F.lit(all_n)).alias("purchase_share"),
+        F.try_divide(F.lit(sum(r["_s"] for r in top)).cast("double"), F.lit(all_s).cast("double")).alias("spend_share"),
+        ratio(F.lit(top_u), F.lit(all_u)).alias("buyer_share"))
+    return row
 
 
 # ---------------------------------------------------------------- segments

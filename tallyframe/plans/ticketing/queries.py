@@ -644,14 +644,14 @@ def regional_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events, orders, users and rouble revenue per region, with shares of all orders."""
     orders = _rouble_orders(spark, tables_dir, "event_id", "user_id")
     pre = orders.groupBy("event_id", "user_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("revenue_rub").alias("_rev"))
-    totals = pre.agg(F.sum("_n").alias("n"), F.sum("_rev").alias("rev"))
+    all_orders, all_revenue = pre.agg(F.sum("_n"), F.sum("_rev")).first()
     geo = _geo_lookup(spark, tables_dir, "region_name")
     out = pre.join(geo, "event_id", "left").groupBy("region_name").agg(
         F.count_distinct("event_id").alias("events"), F.sum("_n").cast("bigint").alias("orders"),
         F.count_distinct("user_id").alias("users"), F.sum("_rev").cast("decimal(28,2)").alias("revenue"))
     return out.select("region_name", "events", "orders", "users", "revenue",
-                      ratio(F.col("orders"), totals.select("n").scalar()).alias("orders_share"),
-                      ratio(F.col("revenue"), totals.select("rev").scalar()).alias("revenue_share"))
+                      ratio(F.col("orders"), F.lit(all_orders)).alias("orders_share"),
+                      ratio(F.col("revenue"), F.lit(all_revenue)).alias("revenue_share"))
 
 
 BASE_PERIOD = (dt.date(2024, 6, 1), dt.date(2024, 8, 31))
