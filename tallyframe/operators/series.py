@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import GRAINS, relative_change
+from tallyframe.functions.columns import GRAINS, period_start, relative_change
 
 _STEP = {"day": "1 day", "week": "7 days", "month": "1 month", "quarter": "3 months"}
 
@@ -64,3 +64,41 @@ def with_previous_change(df: DataFrame, period: str, measures: Sequence[str],
     for m in measures:
         df = df.withColumn(f"{m}{suffix}", relative_change(F.col(m), F.lag(m).over(w)))
     return df
+
+
+def _period_sequence(grain: Column, lo: Column, hi: Column) -> Column:
+    """Array of period starts from ``lo`` to ``hi`` stepping by ``grain``."""
+    n = (F.when(grain == "day", F.datediff(hi, lo))
+          .when(grain == "week", F.floor(F.datediff(hi, lo) / 7).cast("int"))
+          .when(grain == "month", F.months_between(hi, lo).cast("int"))
+          .otherwise(F.floor(F.months_between(hi, lo) / 3).cast("int")))
+    return F.transform(F.sequence(F.lit(0), n), lambda k: (
+        F.when(grain == "day", F.date_add(lo, k))
+         .when(grain == "week", F.date_add(lo, k * 7))
+         .when(grain == "month", F.add_months(lo, k))
+         .otherwise(F.add_months(lo, k * 3))))
+
+
+def rolled_up(daily: DataFrame, day: str, grains: Sequence[str], sums: dict[str, str],
+              zeros: dict[str, Column]) -> DataFrame:
+    """Additive daily measures summed per ``(grain, period)`` for several grains.
+
+    ``daily`` has one row per day (already aggregated), so expanding each
+    row once per grain is cheap; one grouped aggregation then serves all
+    grains. Each grain's span, from its first to its last period, is filled
+    with generated periods; empty ones get ``zeros``. ``sums`` maps each
+    measure to the type of its sum.
+    """
+    for g in grains:
+        if g not in GRAINS:
+            raise ValueError(f"grain must be one of {GRAINS}, got {g!r}")
+    periods = F.explode(F.array(*[F.struct(F.lit(g).alias("grain"), period_start(day, g).alias("period"))
+                                  for g in grains]))
+    long = daily.select(periods.alias("_p"), *sums).select("_p.grain", "_p.period", *sums)
+    agg = long.groupBy("grain", "period").agg(*[F.sum(c).cast(t).alias(c) for c, t in sums.items()])
+    span = agg.groupBy("grain").agg(F.min("period").alias("_lo"), F.max("period").alias("_hi"))
+    cal = span.select("grain", F.explode(_period_sequence(F.col("grain"), F.col("_lo"), F.col("_hi"))).alias("period"))
+    out = cal.join(agg, ["grain", "period"], "left")
+    for name, zero in zeros.items():
+        out = out.withColumn(name, F.coalesce(F.col(name), zero))
+    return out

@@ -119,23 +119,12 @@ def kpi_summary(spark: SparkSession, tables_dir: str, period=None, cities=None)
                       "walkers", "services")
 
 
-def _by_grain(daily: DataFrame, measures: dict[str, str], zeros: dict[str, Column], grains) -> DataFrame:
-    """Roll a daily additive series up to each grain and zero-fill each span."""
-    out = None
-    for grain in grains:
-        agg = daily.groupBy(period_start("day", grain).alias("period")).agg(
-            *[F.sum(c).cast(t).alias(c) for c, t in measures.items()])
-        filled = series.zero_filled(agg, "period", grain, zeros).withColumn("grain", F.lit(grain))
-        out = filled if out is None else out.unionByName(filled)
-    return out
-
-
 def service_dynamics(spark: SparkSession, tables_dir: str, grains=GRAINS) -> DataFrame:
     """Revenue and completed services per day, week, month and quarter."""
     daily = _walks(spark, tables_dir).groupBy(F.col("walk_date").alias("day")).agg(
         F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("services"))
-    out = _by_grain(daily, {"revenue": "decimal(28,2)", "services": "bigint"},
-                    {"revenue": F.lit(0).cast("decimal(28,2)"), "services": F.lit(0).cast("bigint")}, grains)
+    out = series.rolled_up(daily, "day", grains, {"revenue": "decimal(28,2)", "services": "bigint"},
+                           {"revenue": F.lit(0).cast("decimal(28,2)"), "services": F.lit(0).cast("bigint")})
     return out.select("grain", "period", "revenue", "services")
 
 
@@ -150,8 +139,8 @@ def demand_dynamics(spark: SparkSession, tables_dir: str, grains=GRAINS) -> Data
         F.count(F.lit(1)).alias("inquiries"), F.count_if(_orders(req)).alias("orders"),
         F.count_if(F.col("status") == "unclosed").alias("unclosed"))
     zero = F.lit(0).cast("bigint")
-    out = _by_grain(daily, {"inquiries": "bigint", "orders": "bigint", "unclosed": "bigint"},
-                    {"inquiries": zero, "orders": zero, "unclosed": zero}, grains)
+    out = series.rolled_up(daily, "day", grains, {"inquiries": "bigint", "orders": "bigint", "unclosed": "bigint"},
+                           {"inquiries": zero, "orders": zero, "unclosed": zero})
     return out.select("grain", "period", "inquiries", "orders", "unclosed",
                       ratio("unclosed", "orders").alias("unclosed_share"))
 

@@ -544,24 +544,17 @@ def weekly_mart_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_dynamics(spark: SparkSession, tables_dir: str, grains=("day", "week", "month")) -> DataFrame:
     """Orders, rouble revenue and average order value per period, with change.
 
-    Orders are aggregated per day once; coarser grains roll the daily rows
-    up, since counts and sums are additive. Empty periods inside the span
-    appear with zeros.
+    Orders are aggregated per day once; all grains roll the daily rows up
+    in one aggregation, since counts and sums are additive. Empty periods
+    inside each grain's span appear with zeros.
     """
     daily = _rouble_orders(spark, tables_dir).groupBy(F.col("created_dt_msk").alias("day")).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("revenue_rub").cast("decimal(28,2)").alias("revenue"))
-    out = None
-    for grain in grains:
-        agg = daily.groupBy(period_start("day", grain).alias("period")).agg(
-            F.sum("orders").cast("bigint").alias("orders"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
-        filled = series.zero_filled(agg, "period", grain, {
-            "orders": F.lit(0).cast("bigint"), "revenue": F.lit(0).cast("decimal(28,2)")})
-        filled = filled.withColumn("avg_order_value", ratio("revenue", "orders"))
-        filled = series.with_previous_change(filled, "period", ["orders", "revenue"])
-        filled = filled.select(F.lit(grain).alias("grain"), "period", "orders", "revenue", "avg_order_value",
-                               "orders_change", "revenue_change")
-        out = filled if out is None else out.unionByName(filled)
-    return out
+        F.count(F.lit(1)).alias("orders"), F.sum("revenue_rub").alias("revenue"))
+    out = series.rolled_up(daily, "day", grains, {"orders": "bigint", "revenue": "decimal(28,2)"},
+                           {"orders": F.lit(0).cast("bigint"), "revenue": F.lit(0).cast("decimal(28,2)")})
+    out = out.withColumn("avg_order_value", ratio("revenue", "orders"))
+    out = series.with_previous_change(out, "period", ["orders", "revenue"], keys=["grain"])
+    return out.select("grain", "period", "orders", "revenue", "avg_order_value", "orders_change", "revenue_change")
 
 
 def volume_price_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
