@@ -56,7 +56,8 @@ def median_fill(df: DataFrame, value: str, levels: Sequence[Sequence[str]],
     ``[["event_id", "currency_code"], ["currency_code"]]``. Each median is
     exact and interpolated between the two middle values; it is computed with
     partial aggregation per group and joined back on the group keys, so no
-    group's rows are ever gathered in one place. Adds ``out`` and
+    group's rows are ever gathered in one place. Each level is its own
+    aggregation: a coarser median cannot be derived from finer ones. Adds ``out`` and
     ``was_filled``.
     """
     filled = df

@@ -12,6 +12,19 @@ from tallyframe.functions.columns import GRAINS, period_start, relative_change
 _STEP = {"day": "1 day", "week": "7 days", "month": "1 month", "quarter": "3 months"}
 
 
+def materialize_small(df: DataFrame) -> DataFrame:
+    """Write a small aggregate to the cluster's checkpoint folder and read it back.
+
+    Filling gaps needs an aggregated series twice (for its span and for its
+    values); materialising it once means the fact rows below it are read and
+    shuffled a single time, and the lineage is cut. Without a checkpoint
+    folder the series is returned as it is and Spark may recompute it.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    return df.coalesce(1).checkpoint(eager=True)
+
+
 def period_calendar(agg: DataFrame, period: str, grain: str, keys: Sequence[str] = ()) -> DataFrame:
     """Every period start from the first to the last period present in ``agg``.
 
@@ -37,6 +50,7 @@ def period_calendar(agg: DataFrame, period: str, grain: str, keys: Sequence[str]
 def zero_filled(agg: DataFrame, period: str, grain: str, zeros: dict[str, Column],
                 keys: Sequence[str] = ()) -> DataFrame:
     """Left-join ``agg`` onto its calendar; missing measures become ``zeros``."""
+    agg = materialize_small(agg)
     cal = period_calendar(agg, period, grain, keys)
     join_on = [*keys, period]
     if keys:
@@ -95,7 +109,7 @@ def rolled_up(daily: DataFrame, day: str, grains: Sequence[str], sums: dict[str,
     periods = F.explode(F.array(*[F.struct(F.lit(g).alias("grain"), period_start(day, g).alias("period"))
                                   for g in grains]))
     long = daily.select(periods.alias("_p"), *sums).select("_p.grain", "_p.period", *sums)
-    agg = long.groupBy("grain", "period").agg(*[F.sum(c).cast(t).alias(c) for c, t in sums.items()])
+    agg = materialize_small(long.groupBy("grain", "period").agg(*[F.sum(c).cast(t).alias(c) for c, t in sums.items()]))
     span = agg.groupBy("grain").agg(F.min("period").alias("_lo"), F.max("period").alias("_hi"))
     cal = span.select("grain", F.explode(_period_sequence(F.col("grain"), F.col("_lo"), F.col("_hi"))).alias("period"))
     out = cal.join(agg, ["grain", "period"], "left")

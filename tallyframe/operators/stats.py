@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.stats import t_two_sided_p
@@ -136,21 +136,23 @@ def eta_squared(df: DataFrame, targets: Sequence[str], factors: Sequence[str]) -
     ``eta^2 = sum_g n_g (mean_g - mean)^2 / sum (x - mean)^2`` over rows with a
     non-NULL target; NULL if the total is 0. A NULL factor value is a group.
     Factors are unpivoted so that one grouped aggregation serves all
-    (target, factor) pairs; the between-group sum is then formed on the
-    small table of group means, and the total from the target's variance.
+    (target, factor) pairs, giving each group's count, mean and sum of
+    squared deviations; the total sum of squares is the within-group sums
+    plus the between-group sum, so the data is read once.
     """
     cols = [F.col(f).cast("string").alias(f) for f in factors]
     long = df.select(*[F.col(t).cast("double").alias(t) for t in targets], *cols).unpivot(
         list(targets), list(factors), "factor", "level")
     long = long.unpivot(["factor", "level"], list(targets), "target", "value").where(F.col("value").isNotNull())
     groups = long.groupBy("target", "factor", "level").agg(
-        F.count("value").alias("_ng"), F.avg("value").alias("_mg"))
-    total = long.groupBy("target", "factor").agg(
-        F.count("value").alias("n"), F.avg("value").alias("_m"),
-        (F.var_pop("value") * F.count("value")).alias("_sst"))
-    between = (groups.join(total, ["target", "factor"])
-                     .groupBy("target", "factor", "n", "_sst")
-                     .agg(F.count(F.lit(1)).alias("groups"),
-                          F.sum(F.col("_ng") * F.pow(F.col("_mg") - F.col("_m"), 2)).alias("_ssb")))
-    eta = F.when(F.col("_sst") > 0, F.least(F.col("_ssb") / F.col("_sst"), F.lit(1.0)))
+        F.count("value").alias("_ng"), F.avg("value").alias("_mg"), (F.var_pop("value") * F.count("value")).alias("_m2g"))
+    pair = Window.partitionBy("target", "factor")
+    groups = (groups.withColumn("n", F.sum("_ng").over(pair))
+                    .withColumn("_m", F.sum(F.col("_ng") * F.col("_mg")).over(pair) / F.col("n")))
+    between = groups.groupBy("target", "factor", "n").agg(
+        F.count(F.lit(1)).alias("groups"),
+        F.sum(F.col("_ng") * F.pow(F.col("_mg") - F.col("_m"), 2)).alias("_ssb"),
+        F.sum("_m2g").alias("_ssw"))
+    sst = F.col("_ssb") + F.col("_ssw")
+    eta = F.when(sst > 0, F.least(F.col("_ssb") / sst, F.lit(1.0)))
     return between.select("target", "factor", "n", "groups", eta.alias("eta_squared"))

@@ -155,13 +155,13 @@ def order_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def channel_pivot(spark: SparkSession, tables_dir: str, channels=CHANNELS) -> DataFrame:
     """Inquiries per month and channel as columns, with 'other' and a total.
 
-    The pivot values are given, so Spark needs no pass to discover them;
-    months without requests inside the span appear with zeros.
+    The pivot is one aggregation of conditional counts (the channel values
+    are given, so no pass discovers them); months without requests inside
+    the span appear with zeros.
     """
-    req = _t(spark, tables_dir, "walk_requests").withColumn("month", F.trunc(F.to_date("request_ts"), "month"))
-    wide = req.groupBy("month").pivot("channel", list(channels)).agg(F.count(F.lit(1)))
-    totals = req.groupBy("month").agg(F.count(F.lit(1)).alias("total"))
-    agg = wide.join(totals, "month")
+    req = _t(spark, tables_dir, "walk_requests")
+    agg = req.groupBy(F.trunc(F.to_date("request_ts"), "month").alias("month")).agg(
+        *[F.count_if(F.col("channel") == F.lit(c)).alias(c) for c in channels], F.count(F.lit(1)).alias("total"))
     zero = F.lit(0).cast("bigint")
     filled = series.zero_filled(agg, "month", "month", {c: zero for c in (*channels, "total")})
     other = F.col("total") - sum((F.col(c) for c in channels), F.lit(0).cast("bigint"))

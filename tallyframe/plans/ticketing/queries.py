@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import period_start, ratio, relative_change, season, share_rounded, week_start
+from tallyframe.functions.columns import ratio, relative_change, season, share_rounded, week_start
 from tallyframe.operators import cleaning, cohorts, currency, profiling, series, stats
 from tallyframe.operators.joins import broadcast_if_small
 from tallyframe.session import job_dir
