@@ -33,12 +33,16 @@ def prepare_places(raw: DataFrame) -> DataFrame:
     place and the row with the smallest place_id is kept; ``name`` keeps its
     case but is trimmed the same way. ``open_24h`` marks hours containing
     the round-the-clock marker; seat counts above 500 become NULL. Applying
-    it to its own output changes nothing. Near-duplicate groups are tiny, so
-    the ranking window never holds a large partition.
+    it to its own output changes nothing. The smallest id per place comes
+    from a hash aggregation (partial per partition, so even a very large
+    group is combined before the shuffle) and is kept with a semi join.
     """
     named = raw.withColumn("name", cleaning.normalize_text("name")).withColumn("name_norm", F.lower("name"))
-    first = Window.partitionBy("name_norm", "address").orderBy("place_id")
-    kept = named.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1)
+    first = named.groupBy("name_norm", "address").agg(F.min("place_id").alias("place_id"))
+    a, b = named.alias("a"), first.alias("b")
+    same = [F.col("a.place_id") == F.col("b.place_id"), F.col("a.name_norm").eqNullSafe(F.col("b.name_norm")),
+            F.col("a.address").eqNullSafe(F.col("b.address"))]
+    kept = a.join(b, same, "left_semi")
     return kept.select(
         "place_id", "name", "name_norm", "category", "address", "district", "hours",
         F.coalesce(F.col("hours").contains(ROUND_THE_CLOCK), F.lit(False)).alias("open_24h"),
