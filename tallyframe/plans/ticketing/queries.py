@@ -634,17 +634,24 @@ def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def regional_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events, orders, users and rouble revenue per region, with shares of all orders."""
+    """Events, orders, users and rouble revenue per region, with shares of all orders.
+
+    Orders are reduced per (event, user), which keeps both distinct counts
+    exact, before the geography lookup is joined. Event, city and region
+    keys are unique, so the join neither drops nor repeats orders and the
+    totals of all orders equal the sums over the regions: the shares come
+    from a window over the small region table, not from a second pass.
+    """
     orders = _rouble_orders(spark, tables_dir, "event_id", "user_id")
     pre = orders.groupBy("event_id", "user_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("revenue_rub").alias("_rev"))
-    all_orders, all_revenue = pre.agg(F.sum("_n"), F.sum("_rev")).first()
     geo = _geo_lookup(spark, tables_dir, "region_name")
     out = pre.join(geo, "event_id", "left").groupBy("region_name").agg(
         F.count_distinct("event_id").alias("events"), F.sum("_n").cast("bigint").alias("orders"),
         F.count_distinct("user_id").alias("users"), F.sum("_rev").cast("decimal(28,2)").alias("revenue"))
+    whole = Window.partitionBy()
     return out.select("region_name", "events", "orders", "users", "revenue",
-                      ratio(F.col("orders"), F.lit(all_orders)).alias("orders_share"),
-                      ratio(F.col("revenue"), F.lit(all_revenue)).alias("revenue_share"))
+                      ratio(F.col("orders"), F.sum("orders").over(whole)).alias("orders_share"),
+                      ratio(F.col("revenue"), F.sum("revenue").over(whole)).alias("revenue_share"))
 
 
 BASE_PERIOD = (dt.date(2024, 6, 1), dt.date(2024, 8, 31))
@@ -668,17 +675,27 @@ def regional_growth(spark: SparkSession, tables_dir: str, base=BASE_PERIOD, othe
 
 
 def partner_efficiency(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Each partner's share of events, orders and rouble revenue; flags weak revenue per event."""
+    """Each partner's share of events, orders and rouble revenue; flags weak revenue per event.
+
+    One aggregation with grouping sets gives the per-partner measures and
+    the distinct events over all orders (partners share events, so that
+    total is not a sum); the totals reach each partner row through a window
+    over the small result.
+    """
     orders = _rouble_orders(spark, tables_dir, "service_name", "event_id")
-    all_events = orders.agg(F.count_distinct("event_id")).scalar()
-    out = orders.groupBy("service_name").agg(
+    agg = orders.groupingSets([["service_name"], []], "service_name").agg(
         F.count_distinct("event_id").alias("events"), F.count(F.lit(1)).alias("orders"),
-        F.sum("revenue_rub").cast("decimal(28,2)").alias("revenue"))
+        F.sum("revenue_rub").cast("decimal(28,2)").alias("revenue"), F.grouping_id().alias("_gid"))
     whole = Window.partitionBy()
-    out = out.select("service_name", "events", "orders", "revenue",
-                     ratio(F.col("events"), all_events).alias("event_share"),
-                     ratio(F.col("orders"), F.sum("orders").over(whole)).alias("order_share"),
-                     ratio(F.col("revenue"), F.sum("revenue").over(whole)).alias("revenue_share"))
+
+    def total(c):
+        return F.max(F.when(F.col("_gid") == 1, F.col(c))).over(whole)
+
+    out = agg.select("_gid", "service_name", "events", "orders", "revenue",
+                     ratio(F.col("events"), total("events")).alias("event_share"),
+                     ratio(F.col("orders"), total("orders")).alias("order_share"),
+                     ratio(F.col("revenue"), total("revenue")).alias("revenue_share"))
+    out = out.where(F.col("_gid") == 0).drop("_gid")
     out = out.withColumn("efficiency", F.try_divide(F.col("revenue_share"), F.col("event_share")))
     return out.withColumn("flagged", F.col("efficiency") < F.lit(threshold))
 
