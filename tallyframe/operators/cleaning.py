@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,3 +73,47 @@ def median_fill(df: DataFrame, value: str, levels: Sequence[Sequence[str]],
     filled = filled.withColumn(out, F.coalesce(F.col(value).cast(cast), imputed.cast(cast)))
     filled = filled.withColumn("was_filled", F.col(value).isNull() & F.col(out).isNotNull())
     return filled.drop(*[f"_m{i}" for i in range(len(levels))])
+
+
+FILL_STATISTICS = {"mean": F.avg, "median": F.median, "mode": F.mode}
+
+
+def handle_missing(df: DataFrame, rules: Mapping[str, object], by: Sequence[str] = ()) -> DataFrame:
+    """Treat NULLs column by column.
+
+    Each rule is ``"drop"`` (remove rows where the column is NULL),
+    ``("constant", value)``, or ``"mean"``, ``"median"`` or ``"mode"`` of the
+    column's non-NULL values, within the groups of ``by`` when given (a NULL
+    group key is a group). Drops apply first and the statistics are taken
+    over the rows that remain. All statistics come from one aggregation; with
+    ``by`` it is joined back on the group keys, without it the single row of
+    statistics is fetched once and applied as literals. The mode breaks ties
+    by the smaller value.
+    """
+    drops = [c for c, r in rules.items() if r == "drop"]
+    out = df.na.drop(subset=drops) if drops else df
+    stats = {c: r for c, r in rules.items() if isinstance(r, str) and r in FILL_STATISTICS}
+    unknown = [c for c, r in rules.items()
+               if not (r == "drop" or c in stats or (isinstance(r, tuple) and len(r) == 2 and r[0] == "constant"))]
+    if unknown:
+        raise ValueError(f"unknown missing-value rules for {unknown}")
+    fills = {}
+    if stats:
+        def stat(c, r):
+            return (F.mode(c, deterministic=True) if r == "mode" else FILL_STATISTICS[r](c)).alias(f"_fill_{c}")
+        aggs = [stat(c, r) for c, r in stats.items()]
+        if by:
+            table = out.groupBy(*by).agg(*aggs)
+            a, b = out.alias("_a"), table.alias("_b")
+            cond = [F.col(f"_a.{k}").eqNullSafe(F.col(f"_b.{k}")) for k in by]
+            out = a.join(b, cond, "left").select("_a.*", *[F.col(f"_b._fill_{c}") for c in stats])
+            fills = {c: F.col(f"_fill_{c}") for c in stats}
+        else:
+            row = out.agg(*aggs).first()
+            fills = {c: F.lit(row[f"_fill_{c}"]) for c in stats}
+    for c, r in rules.items():
+        if isinstance(r, tuple):
+            fills[c] = F.lit(r[1])
+    kinds = dict(out.dtypes)
+    out = out.withColumns({c: F.coalesce(F.col(c), v.cast(kinds[c])) for c, v in fills.items()})
+    return out.drop(*[f"_fill_{c}" for c in stats if f"_fill_{c}" in out.columns])

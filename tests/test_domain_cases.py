@@ -145,3 +145,19 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_handle_missing_rules(spark):
+    from tallyframe.operators.cleaning import handle_missing
+    rows = [("g1", 1.0, "a", None, 5), ("g1", None, "a", 7, 6), ("g1", 3.0, "b", 1, None),
+            ("g2", None, None, 2, 1), ("g2", 10.0, "c", None, 2)]
+    df = spark.createDataFrame(rows, "g string, x double, s string, k int, d int")
+    rules = {"x": "mean", "s": "mode", "k": ("constant", 0), "d": "drop"}
+    grouped = {tuple(r) for r in handle_missing(df, rules, by=["g"]).collect()}
+    # the g1 row without d is dropped first, so the g1 mean is taken over 1.0 alone
+    assert grouped == {("g1", 1.0, "a", 0, 5), ("g1", 1.0, "a", 7, 6), ("g2", 10.0, "c", 2, 1),
+                       ("g2", 10.0, "c", 0, 2)}
+    whole = {tuple(r) for r in handle_missing(df, {"x": "median"}).collect()}
+    assert ("g1", 3.0, "a", 7, 6) in whole and ("g2", 3.0, None, 2, 1) in whole
+    with pytest.raises(ValueError):
+        handle_missing(df, {"x": "guess"})
