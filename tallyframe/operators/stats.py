@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.stats import t_two_sided_p
+from tallyframe.operators.joins import broadcast_if_small
 
 WELCH_COLUMNS = ["n_a", "n_b", "mean_a", "mean_b", "t", "dof", "p_value", "significant"]
 
@@ -68,17 +69,23 @@ def distribution_summary(df: DataFrame, value: str, by: str) -> DataFrame:
     return s.select(by, "n", "mean", "stddev", "q1", "median", "q3", "skewness", "kurtosis", "jb", "p_value")
 
 
-def equal_width_histogram(df: DataFrame, value: str, bins: int, count_name: str = "orders") -> DataFrame:
+def equal_width_histogram(df: DataFrame, value: str, bins: int, count_name: str = "orders",
+                          by: Sequence[str] = ()) -> DataFrame:
     """Counts and shares of ``value`` in ``bins`` equal-width bins over [min, max].
 
     Bin b covers [lo + (b-1)w, lo + bw); the maximum lands in the last bin and
     everything in bin 1 when min = max. All bins are returned, empty ones
-    with 0; the count column is named ``count_name``. The bounds are one
-    aggregated row fetched first; the bin counts are then a grouped
-    aggregation over the bin number, joined to the ``bins`` bin rows.
+    with 0; the count column is named ``count_name``. Without ``by`` the
+    bounds are one aggregated row fetched first; with ``by`` each group gets
+    its own bounds from a grouped aggregation that is joined back on the
+    group keys (broadcast only when the number of groups is small). The bin
+    counts are a grouped aggregation over (group, bin) joined to the
+    generated bin rows.
     """
     x = F.col(value).cast("double")
-    vals = df.select(x.alias("_x")).where(F.col("_x").isNotNull())
+    vals = df.select(*by, x.alias("_x")).where(F.col("_x").isNotNull())
+    if by:
+        return _grouped_histogram(vals, list(by), bins, count_name)
     lo, hi, n = vals.agg(F.min("_x"), F.max("_x"), F.count("_x")).first()
     spark = df.sparkSession
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
@@ -97,6 +104,26 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, count_name: str
                 .orderBy("bin"))
 
 
+def _grouped_histogram(vals: DataFrame, by: list[str], bins: int, count_name: str) -> DataFrame:
+    bounds = vals.groupBy(*by).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"), F.count("_x").alias("_n"))
+    bounds = broadcast_if_small(bounds)
+    a, b = vals.alias("_v"), bounds.alias("_b")
+    same = [F.col(f"_v.{k}").eqNullSafe(F.col(f"_b.{k}")) for k in by]
+    j = a.join(b, same).select(*[F.col(f"_v.{k}").alias(k) for k in by], "_x", "_lo", "_hi")
+    w = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
+    binned = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
+        F.least(F.floor((F.col("_x") - F.col("_lo")) / w).cast("int") + 1, F.lit(bins)))
+    counts = j.groupBy(*by, binned.alias("bin")).agg(F.count(F.lit(1)).alias("_c"))
+    grid = bounds.select(*by, "_lo", "_hi", "_n", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    g, c = grid.alias("_g"), counts.alias("_k")
+    on = [F.col(f"_g.{k}").eqNullSafe(F.col(f"_k.{k}")) for k in by] + [F.col("_g.bin") == F.col("_k.bin")]
+    cnt = F.coalesce(F.col("_k._c"), F.lit(0)).cast("bigint")
+    return g.join(c, on, "left").select(
+        *[F.col(f"_g.{k}").alias(k) for k in by], F.col("_g.bin").alias("bin"),
+        (F.col("_lo") + (F.col("_g.bin") - 1) * w).alias("bin_start"), (F.col("_lo") + F.col("_g.bin") * w).alias("bin_end"),
+        cnt.alias(count_name), (cnt / F.col("_n").cast("double")).alias("share"))
+
+
 def correlation_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of distinct ``columns``, in long form.
 

@@ -161,3 +161,13 @@ def test_handle_missing_rules(spark):
     assert ("g1", 3.0, "a", 7, 6) in whole and ("g2", 3.0, None, 2, 1) in whole
     with pytest.raises(ValueError):
         handle_missing(df, {"x": "guess"})
+
+
+def test_grouped_histogram_bins_each_group_on_its_own_range(spark):
+    from tallyframe.operators.stats import equal_width_histogram
+    df = spark.createDataFrame([("a", 0.0), ("a", 10.0), ("a", 10.0), ("b", 5.0), ("b", 5.0), ("c", None)],
+                               "g string, x double")
+    got = {(r["g"], r["bin"]): (r["bin_start"], r["orders"], r["share"])
+           for r in equal_width_histogram(df, "x", 2, by=["g"]).collect()}
+    assert got == {("a", 1): (0.0, 1, 1 / 3), ("a", 2): (5.0, 2, 2 / 3), ("b", 1): (5.0, 2, 1.0),
+                   ("b", 2): (5.0, 0, 0.0)}
