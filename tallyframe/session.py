@@ -17,16 +17,40 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Sizing for a large cluster reading tens of terabytes. Shuffles start with
+# many partitions that adaptive execution coalesces towards the advisory
+# size, so a stage never runs with partitions far larger than memory;
+# scans split files into 512 MB pieces; a partition five times the median
+# and above 512 MB counts as skewed and is split in joins; broadcasts wait
+# longer on a busy cluster.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.broadcastTimeout": "900",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
 OUTPUT_DIR_CONF = "spark.tallyframe.outputDir"
 
 
 def build_session(master: str | None = None, app_name: str = "tallyframe",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the library's defaults applied."""
+                  conf: dict[str, str] | None = None, profile: str = "default") -> SparkSession:
+    """Create or reuse a session with the library's defaults applied.
+
+    ``profile="cluster"`` adds :data:`CLUSTER_CONF` for large data; explicit
+    ``conf`` entries win over both.
+    """
+    if profile not in ("default", "cluster"):
+        raise ValueError("profile must be 'default' or 'cluster'")
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    base = {**DEFAULT_CONF, **(CLUSTER_CONF if profile == "cluster" else {})}
+    for key, value in {**base, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
