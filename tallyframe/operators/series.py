@@ -8,21 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import GRAINS, period_start, relative_change
+from tallyframe.sources import store
 
 _STEP = {"day": "1 day", "week": "7 days", "month": "1 month", "quarter": "3 months"}
 
 
 def materialize_small(df: DataFrame) -> DataFrame:
-    """Write a small aggregate to the cluster's checkpoint folder and read it back.
+    """Materialise a small aggregated series once (see :func:`store.materialize`).
 
-    Filling gaps needs an aggregated series twice (for its span and for its
-    values); materialising it once means the fact rows below it are read and
-    shuffled a single time, and the lineage is cut. Without a checkpoint
-    folder the series is returned as it is and Spark may recompute it.
+    Filling gaps needs the series twice (for its span and for its values);
+    materialising it means the fact rows below it are read and shuffled a
+    single time.
     """
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        return df
-    return df.coalesce(1).checkpoint(eager=True)
+    return store.materialize(df, partitions=1)
 
 
 def period_calendar(agg: DataFrame, period: str, grain: str, keys: Sequence[str] = ()) -> DataFrame:

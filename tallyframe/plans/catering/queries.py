@@ -57,8 +57,8 @@ def _places(spark, tables_dir) -> DataFrame:
 def places_prepare_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepare the place list and commit it as a table; a rerun commits the same rows."""
     path = job_dir(spark, "catering_places", tables_dir)
-    store.commit_table(_places(spark, tables_dir), path)
-    return store.read_committed(spark, path).select(*PLACE_COLUMNS)
+    version = store.commit_table(_places(spark, tables_dir), path)
+    return store.read_version(spark, path, version).select(*PLACE_COLUMNS)
 
 
 def category_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,8 +70,8 @@ def purchases_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                               _t(spark, tables_dir, "game_items"), table_rows(spark, tables_dir, "game_players"),
                               table_rows(spark, tables_dir, "game_items"))
     tagged = tagged.withColumn("status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
-    store.commit_table(tagged, path, partition_by=["status"])
-    return store.read_committed(spark, path).where(F.col("status") == "clean").select(*PURCHASE_COLUMNS)
+    version = store.commit_table(tagged, path, partition_by=["status"])
+    return store.read_version(spark, path, version).where(F.col("status") == "clean").select(*PURCHASE_COLUMNS)
 
 
 # ---------------------------------------------------------------- overview and payers

@@ -93,8 +93,8 @@ def visits_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("_date").alias("walk_date"), F.col("walk_date").alias("raw_walk_date"), F.col("price").alias("raw_price"),
         "reason", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")).alias("status"))
     path = job_dir(spark, "walk_visits", tables_dir)
-    store.commit_table(table, path, partition_by=["status"])
-    return store.read_committed(spark, path).where(F.col("status") == "clean").select(*WALK_COLUMNS)
+    version = store.commit_table(table, path, partition_by=["status"])
+    return store.read_version(spark, path, version).where(F.col("status") == "clean").select(*WALK_COLUMNS)
 
 
 # ---------------------------------------------------------------- KPIs and trends

@@ -433,12 +433,13 @@ def clean_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = job_dir(spark, "ticket_orders", tables_dir)
     tagged = tagged_orders(_t(spark, tables_dir, "ticket_purchases")).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
-    store.commit_table(tagged, path, partition_by=["status"])
-    return read_clean_orders(spark, path)
+    version = store.commit_table(tagged, path, partition_by=["status"])
+    return read_clean_orders(spark, path, version)
 
 
-def read_clean_orders(spark: SparkSession, path: str) -> DataFrame:
-    table = store.read_committed(spark, path)
+def read_clean_orders(spark: SparkSession, path: str, version: str | None = None) -> DataFrame:
+    """The clean part of a committed order table (the newest version by default)."""
+    table = store.read_committed(spark, path) if version is None else store.read_version(spark, path, version)
     return table.where(F.col("status") == "clean").select(*ORDER_COLUMNS)
 
 
@@ -456,9 +457,10 @@ def upsert_orders(spark: SparkSession, path: str, batch: DataFrame) -> str:
     leaves the previous version in force, and repeating a merge gives the
     same table (replacing a row by itself changes nothing). Stored rows are
     kept with a left anti join against the batch keys; a small batch's keys
-    are broadcast, a large one is shuffle-joined.
+    are broadcast, a large one is shuffle-joined. The batch is materialised
+    once, since its size, its keys and its rows are each read.
     """
-    batch = batch.select(*ORDER_COLUMNS).dropDuplicates(["order_id"])
+    batch = store.materialize(batch.select(*ORDER_COLUMNS).dropDuplicates(["order_id"]))
     version = store.latest_version(spark, path)
     if version is None:
         merged = batch
@@ -484,8 +486,8 @@ def upsert_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch = clean_orders(raw.where(~(F.col("created_dt_msk") < F.lit(UPSERT_SPLIT))
                                    | F.col("created_dt_msk").isNull()))
     store.commit_table(stored, path)
-    upsert_orders(spark, path, batch)
-    return store.read_committed(spark, path, SCHEMAS["ticket_purchases"]).select(*ORDER_COLUMNS)
+    version = upsert_orders(spark, path, batch)
+    return store.read_version(spark, path, version, SCHEMAS["ticket_purchases"]).select(*ORDER_COLUMNS)
 
 
 def csv_import_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -524,8 +526,8 @@ def prepared_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     geo = _geo_lookup(spark, tables_dir, "event_type_main", "city_name", "region_name")
     prepared = prepare_orders(orders, _t(spark, tables_dir, "fx_rates"), geo)
     path = job_dir(spark, "ticket_prepared_orders", tables_dir)
-    store.commit_table(prepared, path)
-    return store.read_committed(spark, path).select(*PREPARED_COLUMNS)
+    version = store.commit_table(prepared, path)
+    return store.read_version(spark, path, version).select(*PREPARED_COLUMNS)
 
 
 def weekly_mart_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,10 +62,30 @@ def read_committed(spark: SparkSession, path: str, schema: T.StructType | None =
     version = latest_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"no committed version of {path}")
+    return read_version(spark, path, version, schema)
+
+
+def read_version(spark: SparkSession, path: str, version: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read one committed version of the table at ``path``."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(f"{path}/v_{version}")
 
 
+def materialize(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Compute ``df`` once into the cluster's checkpoint folder and read it from there.
+
+    Use it for an intermediate result that several later steps read: the
+    work below it then runs a single time and the lineage is cut, so a lost
+    executor does not send Spark back to the source. Without a checkpoint
+    folder ``df`` is returned unchanged (and may be recomputed).
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    if partitions is not None:
+        df = df.coalesce(partitions)
+    return df.checkpoint(eager=True)
+
+
 def publish_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only its partitions."""
     (df.write.mode("overwrite")
