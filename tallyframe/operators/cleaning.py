@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REASON = "reason"
@@ -29,17 +29,24 @@ def tag_rows(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
 def dedupe_tagged(tagged: DataFrame, key: str) -> DataFrame:
     """Drop rows repeated in full; among good rows keep one row per ``key``.
 
-    ``tagged`` carries a ``reason`` column (NULL for a good row). Rows are
-    hash-partitioned on ``key`` once; exact repeats are removed by a hash
-    aggregation and, should two different good rows share a key, the first
-    in the order of all columns is kept, so reruns give the same table. Bad
-    rows are all kept. One scan, one shuffle.
+    ``tagged`` carries a ``reason`` column (NULL for a good row). Should two
+    different good rows share a key, the first in the order of all columns
+    (NULLs first) is kept, so reruns give the same table. Bad rows are all
+    kept, each distinct row once.
+
+    Plan: one grouped aggregation. Good rows group on ``key`` alone and keep
+    the smallest row; bad rows group on their whole content, which removes
+    exact repeats. Partial results are combined before the shuffle, so a key
+    that holds a large share of all rows sends one row per map task rather
+    than every copy, and distinct bad rows spread over tasks by content
+    rather than by key. No window sorts a whole key's rows in one task.
     """
-    distinct = tagged.repartition(key).dropDuplicates()
-    others = [F.asc_nulls_first(c) for c in tagged.columns if c not in (key, REASON)]
-    first = Window.partitionBy(key, F.col(REASON).isNull()).orderBy(*others)
-    ranked = distinct.withColumn("_rn", F.row_number().over(first))
-    return ranked.where(F.col(REASON).isNotNull() | (F.col("_rn") == 1)).drop("_rn")
+    others = [c for c in tagged.columns if c not in (key, REASON)]
+    row = F.struct(*[F.col(c) for c in others], F.col(REASON))
+    group = F.when(F.col(REASON).isNotNull(), row)
+    picked = tagged.groupBy(F.col(key), group.alias("_group")).agg(F.min(row).alias("_row"))
+    fields = {c: F.col("_row").getField(c) for c in [*others, REASON]}
+    return picked.select(*[F.col(key) if c == key else fields[c].alias(c) for c in tagged.columns])
 
 
 def normalize_text(c) -> Column:

@@ -171,3 +171,27 @@ def test_grouped_histogram_bins_each_group_on_its_own_range(spark):
            for r in equal_width_histogram(df, "x", 2, by=["g"]).collect()}
     assert got == {("a", 1): (0.0, 1, 1 / 3), ("a", 2): (5.0, 2, 2 / 3), ("b", 1): (5.0, 2, 1.0),
                    ("b", 2): (5.0, 0, 0.0)}
+
+
+def test_dedupe_keeps_first_good_row_per_key_and_each_distinct_bad_row(spark):
+    from tallyframe.operators.cleaning import dedupe_tagged
+
+    # Made-up rows: key 1 is hot (most rows), with copies, differing good rows
+    # (NULLs sort first) and many distinct bad rows; key NULL is a group too.
+    rows = ([(1, "b", 3, None)] * 200 + [(1, "a", 2, None), (1, None, 9, None), (1, "a", 1, None)]
+            + [(1, f"x{i % 40}", i % 40, "bad_value") for i in range(400)]
+            + [(2, "z", None, None), (2, "z", None, None), (2, "z", 0, None), (None, "n", 1, None),
+               (None, "m", 1, None), (3, None, None, "bad_key"), (3, None, None, "bad_key")])
+    df = spark.createDataFrame(rows, "k long, s string, v int, reason string").repartition(7)
+    got = [tuple(r) for r in dedupe_tagged(df, "k").collect()]
+
+    def order(r):
+        return tuple((x is not None, x) for x in r)
+
+    good: dict = {}
+    for r in rows:
+        if r[3] is None and (r[0] not in good or order(r[1:]) < order(good[r[0]][1:])):
+            good[r[0]] = r
+    want = sorted(set(good.values()) | {r for r in rows if r[3] is not None}, key=order)
+    assert sorted(got, key=order) == want
+    assert len([r for r in got if r[0] == 1 and r[3] is None]) == 1
