@@ -42,12 +42,13 @@ def tagged_purchases(purchases: DataFrame, players: DataFrame, items: DataFrame,
     """Distinct purchase rows with ``reason`` (NULL for good), one good row per transaction.
 
     A row is bad when its amount is NULL or negative, or its user or item is
-    unknown. Zero amounts are valid.
+    unknown. Zero amounts are valid. ``player_rows`` and ``item_rows`` bound
+    the key lookups for the broadcast check (they are counted otherwise).
     """
     user_keys = broadcast_if_small(players.select("user_id").where(F.col("user_id").isNotNull())
-                                          .distinct().withColumn("_known_user", F.lit(True)))
+                                          .distinct().withColumn("_known_user", F.lit(True)), rows=player_rows)
     item_keys = broadcast_if_small(items.select("item_id").where(F.col("item_id").isNotNull())
-                                        .distinct().withColumn("_known_item", F.lit(True)))
+                                        .distinct().withColumn("_known_item", F.lit(True)), rows=item_rows)
     checked = (purchases.select(*PURCHASE_COLUMNS)
                         .join(user_keys, "user_id", "left").join(item_keys, "item_id", "left"))
     rules = [("null_amount", F.col("amount").isNull()),

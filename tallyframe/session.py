@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -60,11 +61,17 @@ def output_root(spark: SparkSession) -> str:
 
     Uses ``spark.tallyframe.outputDir`` when set, else the cluster's
     ``spark.checkpoint.dir``. Both must name storage every executor can
-    reach (HDFS, object store); a machine-local folder is only fit for tests.
+    reach (HDFS, object store). Only a single-machine session (``local``
+    master) with neither set gets a fresh folder of its own, made once and
+    recorded in the session; on a cluster the missing setting is an error,
+    since a machine-local folder is not shared by the executors.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="tallyframe-")
+        spark.conf.set(OUTPUT_DIR_CONF, root)
     if not root:
         raise ValueError(
             "no output folder: set spark.checkpoint.dir or spark.tallyframe.outputDir")
