@@ -48,3 +48,20 @@ def test_small_lookups_are_broadcast(spark):
     from tallyframe.plans.ticketing import queries as q
     plan = q.top_regions(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_dedupe_combines_before_the_shuffle(spark):
+    from tallyframe.plans.ticketing import queries as q
+    from tallyframe.sources.tables import read_table
+    tagged = q.tagged_orders(read_table(spark, data_dir("sf0.01"), "ticket_purchases"))
+    plan = tagged._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
+    assert plan.index("partial_min") > plan.index("Exchange hashpartitioning(order_id")
+
+
+def test_retention_windows_only_per_user_weeks(spark):
+    from tallyframe.plans.ticketing import queries as q
+    plan = q.cohort_retention(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    # distinct (user, week) pairs are aggregated map-side before any window sees them
+    first_window = plan.rindex("Window [")
+    assert "HashAggregate" in plan[first_window:]
