@@ -206,27 +206,29 @@ def top_item_concentration(spark: SparkSession, tables_dir: str, k: int = 2) ->
 
 # ---------------------------------------------------------------- segments
 
-def race_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per race: players, buyers, buyer share, payers among buyers, purchases and spend per buyer.
-
-    Purchases are reduced to one row per user, joined to the players by
-    user id (purchases of unknown users drop out), aggregated per race id
-    and only then joined to the race names.
+def segment_totals(players: DataFrame, paid: DataFrame, segment: str) -> DataFrame:
+    """Per value of the player column ``segment``: players, buyers, payer buyers, purchases, spend.
+
+    ``paid`` holds purchases with a positive amount. They are first reduced
+    to one row per user (partial aggregation before the shuffle, so a user
+    with a large share of all purchases costs one row per task), then joined
+    to the players by user id on both sides unique, so the join cannot fan
+    out; purchases of unknown users drop out. The sums stay additive, so a
+    coarser segment can be rolled up from them.
     """
-    per_user = _paid(spark, tables_dir).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_s"))
-    players = _t(spark, tables_dir, "game_players").select("user_id", "payer", "race_id")
-    joined = players.join(per_user, "user_id", "left")
+    per_user = paid.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_s"))
+    joined = players.select("user_id", "payer", segment).join(per_user, "user_id", "left")
     buyer = F.col("_n") > 0
-    per_race = joined.groupBy("race_id").agg(
+    return joined.groupBy(segment).agg(
         F.count(F.lit(1)).alias("players"), F.count_if(buyer).alias("buyers"),
         F.count_if(buyer & F.col("payer")).alias("_payer_buyers"),
         F.sum("_n").alias("_purchases"), F.sum("_s").alias("_spend"))
-    races = broadcast_if_small(_t(spark, tables_dir, "game_races"), rows=table_rows(spark, tables_dir, "game_races"))
-    by_name = per_race.join(races, "race_id", "left").groupBy("race_name").agg(
-        *[F.sum(c).alias(c) for c in ("players", "buyers", "_payer_buyers", "_purchases", "_spend")])
-    return by_name.select(
-        "race_name", F.col("players").cast("bigint").alias("players"), F.col("buyers").cast("bigint").alias("buyers"),
+
+
+def activity_measures(totals: DataFrame, label: str) -> DataFrame:
+    """Shares and per-buyer measures from :func:`segment_totals`; NULL on a zero divisor."""
+    return totals.select(
+        label, F.col("players").cast("bigint").alias("players"), F.col("buyers").cast("bigint").alias("buyers"),
         ratio("buyers", "players").alias("buyer_share"),
         ratio("_payer_buyers", "buyers").alias("payer_share_buyers"),
         ratio("_purchases", "buyers").alias("purchases_per_buyer"),
@@ -234,6 +236,25 @@ def race_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.try_divide(F.col("_spend"), F.col("buyers").cast("double")).alias("spend_per_buyer"))
 
 
+def race_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per race: players, buyers, buyer share, payers among buyers, purchases and spend per buyer.
+
+    Totals are taken per race id and only then joined to the race names (a
+    name shared by two ids merges their totals).
+    """
+    per_race = segment_totals(_t(spark, tables_dir, "game_players"), _paid(spark, tables_dir), "race_id")
+    races = broadcast_if_small(_t(spark, tables_dir, "game_races"), rows=table_rows(spark, tables_dir, "game_races"))
+    by_name = per_race.join(races, "race_id", "left").groupBy("race_name").agg(
+        *[F.sum(c).alias(c) for c in ("players", "buyers", "_payer_buyers", "_purchases", "_spend")])
+    return activity_measures(by_name, "race_name")
+
+
+def class_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The measures of :func:`race_activity` per character class id (there is no class name table)."""
+    per_class = segment_totals(_t(spark, tables_dir, "game_players"), _paid(spark, tables_dir), "class_id")
+    return activity_measures(per_class, "class_id")
+
+
 def race_uplift(spark: SparkSession, tables_dir: str, metric: str = "spend_per_buyer") -> DataFrame:
     """Each race's metric relative to the race with the lowest value (ties by name)."""
     act = race_activity(spark, tables_dir).select("race_name", F.col(metric).alias("value"))

@@ -195,3 +195,21 @@ def test_dedupe_keeps_first_good_row_per_key_and_each_distinct_bad_row(spark):
     want = sorted(set(good.values()) | {r for r in rows if r[3] is not None}, key=order)
     assert sorted(got, key=order) == want
     assert len([r for r in got if r[0] == 1 and r[3] is None]) == 1
+
+
+def test_class_activity_counts_buyers_per_class(spark, tables):
+    write, folder = tables
+    # made-up players: class 1 has a payer buyer and a non-buyer, class NULL one buyer
+    write("game_players", [(1, True, 1, 1, "x", 1, D(2024, 1, 1)), (2, False, 1, 1, "x", 1, D(2024, 1, 1)),
+                           (3, False, 2, None, "y", 1, D(2024, 1, 1))])
+    # user 1 buys often (a hot buyer); zero amounts and unknown user 9 do not count
+    write("game_purchases", [purchase(i, 1, 10, 2.0) for i in range(1, 31)]
+          + [purchase(40, 2, 10, 0.0), purchase(41, 3, 11, 5.0), purchase(42, 9, 11, 7.0)])
+    got = {r["class_id"]: r for r in game.class_activity(spark, folder).collect()}
+    assert set(got) == {1, None}
+    one = got[1]
+    assert (one["players"], one["buyers"]) == (2, 1)
+    assert one["buyer_share"] == pytest.approx(0.5) and one["payer_share_buyers"] == pytest.approx(1.0)
+    assert one["purchases_per_buyer"] == pytest.approx(30) and one["spend_per_buyer"] == pytest.approx(60.0)
+    assert one["avg_purchase"] == pytest.approx(2.0)
+    assert (got[None]["buyers"], got[None]["payer_share_buyers"]) == (1, 0.0)
