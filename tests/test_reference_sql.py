@@ -43,3 +43,21 @@ def test_matches_reference_sql(spark, duck_cache, domain, name, folder):
     tables = data_dir(folder)
     result = getattr(queries, name)(spark, tables)
     assert_same_rows(result, duck_cache(tables).execute(reference_sql(domain, name)))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_kpi_summary_period_and_city_filters(spark, duck_cache, folder):
+    import datetime as dt
+
+    from tallyframe.plans.service import queries as service
+    tables = data_dir(folder)
+    con = duck_cache(tables)
+    city = con.execute("SELECT min(city) FROM walk_requests").fetchall()[0][0]
+    period = (dt.date(2025, 3, 1), dt.date(2025, 8, 31))
+    sql = reference_sql("service", "kpi_summary").replace(
+        "FROM walks GROUP BY ROLLUP (city)",
+        "FROM walks WHERE walk_date BETWEEN DATE '2025-03-01' AND DATE '2025-08-31' AND city = $city "
+        "GROUP BY ROLLUP (city)")
+    assert sql != reference_sql("service", "kpi_summary")
+    result = service.kpi_summary(spark, tables, period=period, cities=[city])
+    assert_same_rows(result, con.execute(sql, {"city": city}))
