@@ -70,13 +70,17 @@ def distribution_summary(df: DataFrame, value: str, by: str) -> DataFrame:
 
 
 def equal_width_histogram(df: DataFrame, value: str, bins: int, count_name: str = "orders",
-                          by: Sequence[str] = ()) -> DataFrame:
+                          by: Sequence[str] = (), bounds_source: DataFrame | None = None) -> DataFrame:
     """Counts and shares of ``value`` in ``bins`` equal-width bins over [min, max].
 
     Bin b covers [lo + (b-1)w, lo + bw); the maximum lands in the last bin and
     everything in bin 1 when min = max. All bins are returned, empty ones
     with 0; the count column is named ``count_name``. Without ``by`` the
-    bounds are one aggregated row fetched first; with ``by`` each group gets
+    bounds are one aggregated row fetched first and the share's denominator
+    is the total of the bin counts. ``bounds_source``, when given, is a
+    cheaper DataFrame whose ``value`` has the same minimum and maximum as in
+    ``df`` (for instance the rows before exact repeats are removed, which
+    saves that pass a shuffle); the bounds are read from it. With ``by`` each group gets
     its own bounds from a grouped aggregation that is joined back on the
     group keys (broadcast only when the number of groups is small). The bin
     counts are a grouped aggregation over (group, bin) joined to the
@@ -86,10 +90,11 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, count_name: str
     vals = df.select(*by, x.alias("_x")).where(F.col("_x").isNotNull())
     if by:
         return _grouped_histogram(vals, list(by), bins, count_name)
-    lo, hi, n = vals.agg(F.min("_x"), F.max("_x"), F.count("_x")).first()
+    src = vals if bounds_source is None else bounds_source.select(x.alias("_x"))
+    lo, hi = src.agg(F.min("_x"), F.max("_x")).first()
     spark = df.sparkSession
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    if n == 0:
+    if lo is None:
         return grid.select("bin", *[F.lit(None).cast("double").alias(c) for c in ("bin_start", "bin_end")],
                            F.lit(0).cast("bigint").alias(count_name), F.lit(None).cast("double").alias("share"))
     width = (hi - lo) / bins
@@ -97,10 +102,12 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, count_name: str
                                           F.lit(bins))
     counts = vals.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("_c"))
     c = F.coalesce("_c", F.lit(0)).cast("bigint")
+    # ``bins`` rows only: the window over all of them is a small local sum
+    total = F.sum(c).over(Window.partitionBy())
     return (grid.join(F.broadcast(counts), "bin", "left")
                 .select("bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("bin_start"),
                         (F.lit(lo) + F.col("bin") * F.lit(width)).alias("bin_end"),
-                        c.alias(count_name), (c / F.lit(float(n))).alias("share"))
+                        c.alias(count_name), F.try_divide(c.cast("double"), total.cast("double")).alias("share"))
                 .orderBy("bin"))
 
 

@@ -59,7 +59,7 @@ def order_rules():
     ]
 
 
-def clean_orders(purchases: DataFrame, columns=None) -> DataFrame:
+def clean_orders(purchases: DataFrame, columns=None, distinct: bool = True) -> DataFrame:
     """Good orders, one row per ``order_id``, with ``columns`` (default all 13).
 
     A row is bad when its revenue is NULL, its ticket count negative, its
@@ -68,13 +68,15 @@ def clean_orders(purchases: DataFrame, columns=None) -> DataFrame:
     valid. Rows that share an order_id are copies of one order, so removing
     repeated rows of the kept columns (which include order_id) leaves one
     row per order. That is a hash aggregation with map-side partial results,
-    and only the kept columns are shuffled.
+    and only the kept columns are shuffled. ``distinct=False`` skips it, for
+    statistics that copies cannot change (minimum, maximum, distinct counts).
     """
     keep = list(columns or ORDER_COLUMNS)
     if "order_id" not in keep:
         keep = ["order_id", *keep]
     tagged = cleaning.tag_rows(purchases.select(*ORDER_COLUMNS), order_rules())
-    return tagged.where(F.col(cleaning.REASON).isNull()).select(*keep).dropDuplicates()
+    good = tagged.where(F.col(cleaning.REASON).isNull()).select(*keep)
+    return good.dropDuplicates() if distinct else good
 
 
 def tagged_orders(purchases: DataFrame) -> DataFrame:
@@ -83,11 +85,11 @@ def tagged_orders(purchases: DataFrame) -> DataFrame:
     return cleaning.dedupe_tagged(tagged, "order_id")
 
 
-def _rouble_orders(spark, tables_dir, *columns) -> DataFrame:
+def _rouble_orders(spark, tables_dir, *columns, distinct: bool = True) -> DataFrame:
     """Clean orders with ``columns`` and ``revenue_rub``; orders without a rate are left out."""
     keep = ["currency_code", "created_dt_msk", "revenue", *[c for c in columns if c not in
                                                            ("currency_code", "created_dt_msk", "revenue")]]
-    orders = clean_orders(_t(spark, tables_dir, "ticket_purchases"), keep)
+    orders = clean_orders(_t(spark, tables_dir, "ticket_purchases"), keep, distinct=distinct)
     conv = currency.convert_currency(orders, _t(spark, tables_dir, "fx_rates"))
     return conv.where(F.col("rate_used").isNotNull())
 
@@ -714,8 +716,15 @@ def revenue_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
-    """Equal-width histogram of rouble order revenue."""
-    return stats.equal_width_histogram(_rouble_orders(spark, tables_dir), "revenue_rub", bins)
+    """Equal-width histogram of rouble order revenue.
+
+    The bin bounds are the minimum and maximum revenue, which copies of an
+    order cannot change, so they are read from the clean rows before
+    de-duplication (a scan without a shuffle); only the counts pass
+    de-duplicates.
+    """
+    return stats.equal_width_histogram(_rouble_orders(spark, tables_dir), "revenue_rub", bins,
+                                       bounds_source=_rouble_orders(spark, tables_dir, distinct=False))
 
 
 def device_revenue_test(spark: SparkSession, tables_dir: str) -> DataFrame:
