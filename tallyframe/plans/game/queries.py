@@ -14,11 +14,13 @@ shuffle-joined when large.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import ratio
-from tallyframe.operators import cleaning, profiling
+from tallyframe.operators import cleaning, profiling, ranking
 from tallyframe.operators.joins import broadcast_if_small
 from tallyframe.session import job_dir
 from tallyframe.sources import store
@@ -164,7 +166,9 @@ def item_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per item (unsold ones with 0): purchases, buyers, their shares and the rank.
 
     Purchases are reduced per (item, user) first, which spreads the dominant
-    items over many users; buyer shares of different items overlap.
+    items over many users; buyer shares of different items overlap. The rank
+    is taken over the distinct purchase counts rather than by sorting all
+    items in one task.
     """
     paid = _paid(spark, tables_dir)
     per_pair = paid.groupBy("item_id", "user_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -178,7 +182,10 @@ def item_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("buyers", F.lit(0)).cast("bigint").alias("buyers"))
     out = out.select("item_id", "item_name", "purchases", ratio(F.col("purchases"), F.lit(all_purchases)).alias("purchase_share"),
                      "buyers", ratio(F.col("buyers"), F.lit(all_buyers)).alias("buyer_share"))
-    return out.withColumn("rank", F.rank().over(Window.orderBy(F.desc("purchases"))).cast("int"))
+    # k distinct positive purchase counts add up to at least k(k+1)/2 purchases,
+    # so with the unsold items' 0 there are at most isqrt(2P) + 1 distinct values
+    bound = math.isqrt(2 * table_rows(spark, tables_dir, "game_purchases")) + 1
+    return ranking.rank_desc(out, "purchases", "rank", distinct_bound=bound)
 
 
 def top_item_concentration(spark: SparkSession, tables_dir: str, k: int = 2) -> DataFrame:

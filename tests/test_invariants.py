@@ -74,3 +74,16 @@ def test_dedupe_is_idempotent(spark, rows):
     assert sorted(map(tuple, once.collect()), key=key) == sorted(map(tuple, twice.collect()), key=key)
     good_keys = [r["k"] for r in once.collect() if r["reason"] is None]
     assert len(good_keys) == len(set(good_keys))
+
+
+def test_rank_desc_matches_rank_by_brute_force(spark):
+    from tallyframe.operators.ranking import rank_desc
+
+    # made-up values: one value shared by many rows, ties, NULLs
+    values = [5] * 40 + [7, 7, 3, None, None, 0, 9] + list(range(20))
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int").repartition(5)
+    got = {r["id"]: r["rank"] for r in rank_desc(df, "v", distinct_bound=len(values)).collect()}
+    present = [v for v in values if v is not None]
+    for i, v in enumerate(values):
+        ahead = len(present) if v is None else sum(1 for w in present if w > v)
+        assert got[i] == ahead + 1

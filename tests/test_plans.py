@@ -65,3 +65,35 @@ def test_retention_windows_only_per_user_weeks(spark):
     # distinct (user, week) pairs are aggregated map-side before any window sees them
     first_window = plan.rindex("Window [")
     assert "HashAggregate" in plan[first_window:]
+
+
+AGGREGATES = ("HashAggregateExec", "SortAggregateExec", "ObjectHashAggregateExec")
+
+
+def _children(node):
+    seq = node.children()
+    return [seq.apply(i) for i in range(seq.size())]
+
+
+def _reaches_raw_scan(node) -> bool:
+    """True when some path from ``node`` down to a Parquet scan passes no aggregation."""
+    name = node.getClass().getSimpleName()
+    if name in AGGREGATES:
+        return False
+    if name == "FileSourceScanExec":
+        return True
+    return any(_reaches_raw_scan(c) for c in _children(node))
+
+
+def _windows(node):
+    if node.getClass().getSimpleName() == "WindowExec":
+        yield node
+    for c in _children(node):
+        yield from _windows(c)
+
+
+@pytest.mark.parametrize("domain,name,fn", REPORTS, ids=[f"{d}.{n}" for d, n, _ in REPORTS])
+def test_windows_read_aggregated_rows_only(spark, domain, name, fn):
+    plan = fn(spark, data_dir("sf0.01"))._jdf.queryExecution().sparkPlan()
+    for window in _windows(plan):
+        assert not _reaches_raw_scan(window), f"{domain}.{name} windows over unaggregated scan rows"
