@@ -60,21 +60,39 @@ def median_fill(df: DataFrame, value: str, levels: Sequence[Sequence[str]],
     """Fill NULL ``value`` with the median of the first grouping that has one.
 
     ``levels`` lists groupings from the most to the least specific, e.g.
-    ``[["event_id", "currency_code"], ["currency_code"]]``. Each median is
-    exact and interpolated between the two middle values; it is computed with
-    partial aggregation per group and joined back on the group keys, so no
-    group's rows are ever gathered in one place. Each level is its own
-    aggregation: a coarser median cannot be derived from finer ones. Adds ``out`` and
+    ``[["event_id", "currency_code"], ["currency_code"]]``; a row whose key
+    of a level has a NULL takes no median from that level. Each median is
+    exact and interpolated between the two middle values, computed with
+    partial aggregation per group (a coarser median cannot be derived from
+    finer ones, so each level is its own aggregation). Adds ``out`` and
     ``was_filled``.
+
+    Plan: when every level's keys are among the first level's (the usual
+    case), the medians of all levels are attached to the table of distinct
+    first-level keys, which joins aggregates to aggregates, and the rows are
+    joined once, on the first level's keys. Rows are then shuffled once, not
+    once per level, and never on a coarse key such as a currency that a
+    large share of rows has. Otherwise each level is joined to the rows in
+    turn.
     """
-    filled = df
-    fallbacks = []
-    for i, keys in enumerate(levels):
-        med = F.median(F.col(value).cast("double"))
-        stats = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(med.alias(f"_m{i}"))
-        filled = filled.join(stats, on=list(keys), how="left")
-        fallbacks.append(F.col(f"_m{i}"))
-    imputed = F.coalesce(*fallbacks)
+    medians = [df.where(F.col(value).isNotNull()).groupBy(*keys)
+                 .agg(F.median(F.col(value).cast("double")).alias(f"_m{i}"))
+               for i, keys in enumerate(levels)]
+    fine = list(levels[0])
+    if all(set(keys) <= set(fine) for keys in levels):
+        lookup = df.select(*fine).distinct()
+        for keys, med in zip(levels, medians):
+            a, b = lookup.alias("_l"), med.alias("_s")
+            lookup = a.join(b, [F.col(f"_l.{k}") == F.col(f"_s.{k}") for k in keys], "left").select(
+                "_l.*", *[F.col(f"_s.{c}") for c in med.columns if c not in keys])
+        a, b = df.alias("_d"), lookup.alias("_k")
+        filled = a.join(b, [F.col(f"_d.{k}").eqNullSafe(F.col(f"_k.{k}")) for k in fine], "left").select(
+            "_d.*", *[F.col(f"_k._m{i}") for i in range(len(levels))])
+    else:
+        filled = df
+        for keys, med in zip(levels, medians):
+            filled = filled.join(med, on=list(keys), how="left")
+    imputed = F.coalesce(*[F.col(f"_m{i}") for i in range(len(levels))])
     if scale is not None:
         imputed = F.round(imputed.cast("decimal(38,6)"), scale)
     filled = filled.withColumn(out, F.coalesce(F.col(value).cast(cast), imputed.cast(cast)))
