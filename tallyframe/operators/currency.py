@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.joins import BROADCAST_MAX_ROWS
+from tallyframe.operators.joins import broadcast_if_small
 
 
 def daily_rates(rates: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -35,7 +35,7 @@ def daily_rates(rates: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def convert_currency(df: DataFrame, rates: DataFrame, amount: str = "revenue",
                      currency: str = "currency_code", date: str = "created_dt_msk",
-                     target: str = "rub", out: str = "revenue_rub") -> DataFrame:
+                     target: str = "rub", out: str = "revenue_rub", rate_rows: int | None = None) -> DataFrame:
     """Add ``rate_used`` and ``out`` = ``amount`` x rate / nominal, 2 places.
 
     Amounts in ``target`` pass through with rate 1. Other currencies use the
@@ -44,14 +44,20 @@ def convert_currency(df: DataFrame, rates: DataFrame, amount: str = "revenue",
 
     This is an as-of join expressed as two equi-joins against broadcast
     lookups, so the fact table is never shuffled or sorted by currency (one
-    currency usually holds nearly all rows).
+    currency usually holds nearly all rows). ``rate_rows``, the row count of
+    the rate table, bounds the per-currency lookup; without it the lookup is
+    counted.
     """
     calendar, latest = daily_rates(rates)
     calendar = calendar.toDF("_fx_currency", "_fx_day", "_fx_rate")
     latest = latest.toDF("_fx_currency_last", "_fx_last_day", "_fx_last_rate")
-    if calendar.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
-        # ``latest`` has one row per currency, never more than the calendar
-        calendar, latest = F.broadcast(calendar), F.broadcast(latest)
+    # Both lookups are built from the rate table alone, so counting them never
+    # touches the facts. Each is checked on its own: ``latest`` has one row per
+    # currency and stays broadcast even when the daily calendar is too large,
+    # since a shuffle join keyed by currency alone would send nearly all rows
+    # (one currency) to one task.
+    calendar = broadcast_if_small(calendar)
+    latest = broadcast_if_small(latest, rows=rate_rows)
     joined = (df.join(calendar, (F.col(currency) == F.col("_fx_currency")) & (F.col(date) == F.col("_fx_day")), "left")
                 .join(latest, F.col(currency) == F.col("_fx_currency_last"), "left"))
     rate = (F.when(F.col(currency) == F.lit(target), F.lit(1).cast("decimal(18,6)"))

@@ -90,7 +90,8 @@ def _rouble_orders(spark, tables_dir, *columns, distinct: bool = True) -> DataFr
     keep = ["currency_code", "created_dt_msk", "revenue", *[c for c in columns if c not in
                                                            ("currency_code", "created_dt_msk", "revenue")]]
     orders = clean_orders(_t(spark, tables_dir, "ticket_purchases"), keep, distinct=distinct)
-    conv = currency.convert_currency(orders, _t(spark, tables_dir, "fx_rates"))
+    conv = currency.convert_currency(orders, _t(spark, tables_dir, "fx_rates"),
+                                     rate_rows=table_rows(spark, tables_dir, "fx_rates"))
     return conv.where(F.col("rate_used").isNotNull())
 
 
@@ -335,7 +336,8 @@ def cohort_retention_iso_week(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def revenue_in_roubles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order's revenue in roubles at the latest rate on or before its date."""
-    conv = currency.convert_currency(_t(spark, tables_dir, "ticket_purchases"), _t(spark, tables_dir, "fx_rates"))
+    conv = currency.convert_currency(_t(spark, tables_dir, "ticket_purchases"), _t(spark, tables_dir, "fx_rates"),
+                                     rate_rows=table_rows(spark, tables_dir, "fx_rates"))
     return conv.select("order_id", "currency_code", "created_dt_msk", "revenue", "rate_used", "revenue_rub")
 
 
@@ -511,9 +513,9 @@ PREPARED_COLUMNS = ["order_id", "user_id", "created_dt_msk", "created_ts_msk", "
                     "is_weekend", "season", "revenue_per_ticket"]
 
 
-def prepare_orders(orders: DataFrame, rates: DataFrame, geo: DataFrame) -> DataFrame:
+def prepare_orders(orders: DataFrame, rates: DataFrame, geo: DataFrame, rate_rows: int | None = None) -> DataFrame:
     """Clean orders converted to roubles, joined to the event geography lookup, with features."""
-    conv = currency.convert_currency(orders, rates)
+    conv = currency.convert_currency(orders, rates, rate_rows=rate_rows)
     joined = conv.join(geo.select("event_id", "event_type_main", "city_name", "region_name"), "event_id", "left")
     return add_order_features(joined).select(*PREPARED_COLUMNS)
 
@@ -526,7 +528,7 @@ def prepared_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     orders = clean_orders_job(spark, tables_dir)
     geo = _geo_lookup(spark, tables_dir, "event_type_main", "city_name", "region_name")
-    prepared = prepare_orders(orders, _t(spark, tables_dir, "fx_rates"), geo)
+    prepared = prepare_orders(orders, _t(spark, tables_dir, "fx_rates"), geo, table_rows(spark, tables_dir, "fx_rates"))
     path = job_dir(spark, "ticket_prepared_orders", tables_dir)
     version = store.commit_table(prepared, path)
     return store.read_version(spark, path, version).select(*PREPARED_COLUMNS)
