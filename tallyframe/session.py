@@ -16,6 +16,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # intermediate results cut with checkpoint() are removed by Spark once
+    # nothing refers to them, so the shared checkpoint folder does not grow
+    # with every run
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 # Sizing for a large cluster reading tens of terabytes. Shuffles start with
