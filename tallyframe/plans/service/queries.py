@@ -152,20 +152,21 @@ def order_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("share", ratio(F.col("orders"), F.sum("orders").over(Window.partitionBy())))
 
 
-def channel_pivot(spark: SparkSession, tables_dir: str, channels=CHANNELS) -> DataFrame:
-    """Inquiries per month and channel as columns, with 'other' and a total.
+def channel_pivot(spark: SparkSession, tables_dir: str, channels=CHANNELS, grain: str = "month") -> DataFrame:
+    """Inquiries per period and channel as columns, with 'other' and a total.
 
-    The pivot is one aggregation of conditional counts (the channel values
-    are given, so no pass discovers them); months without requests inside
-    the span appear with zeros.
+    ``grain`` is day, week (Monday start), month or quarter; the period
+    column is named after it. The pivot is one aggregation of conditional
+    counts (the channel values are given, so no pass discovers them);
+    periods without requests inside the span appear with zeros.
     """
     req = _t(spark, tables_dir, "walk_requests")
-    agg = req.groupBy(F.trunc(F.to_date("request_ts"), "month").alias("month")).agg(
+    agg = req.groupBy(period_start(F.to_date("request_ts"), grain).alias(grain)).agg(
         *[F.count_if(F.col("channel") == F.lit(c)).alias(c) for c in channels], F.count(F.lit(1)).alias("total"))
     zero = F.lit(0).cast("bigint")
-    filled = series.zero_filled(agg, "month", "month", {c: zero for c in (*channels, "total")})
+    filled = series.zero_filled(agg, grain, grain, {c: zero for c in (*channels, "total")})
     other = F.col("total") - sum((F.col(c) for c in channels), F.lit(0).cast("bigint"))
-    return filled.select("month", *[F.col(c).cast("bigint").alias(c) for c in channels],
+    return filled.select(grain, *[F.col(c).cast("bigint").alias(c) for c in channels],
                          other.cast("bigint").alias("other"), F.col("total").cast("bigint").alias("total"))
 
 

@@ -87,3 +87,15 @@ def test_rank_desc_matches_rank_by_brute_force(spark):
     for i, v in enumerate(values):
         ahead = len(present) if v is None else sum(1 for w in present if w > v)
         assert got[i] == ahead + 1
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_channel_pivot_grains_count_every_request_once(spark, duck_cache, folder):
+    tables = data_dir(folder)
+    requests = duck_cache(tables).execute("SELECT count(*) FROM walk_requests WHERE request_ts IS NOT NULL").fetchall()[0][0]
+    weekly = service.channel_pivot(spark, tables, grain="week").collect()
+    assert weekly and all(r["week"].weekday() == 0 for r in weekly)
+    for grain in ("week", "month", "quarter"):
+        rows = weekly if grain == "week" else service.channel_pivot(spark, tables, grain=grain).collect()
+        assert sum(r["total"] for r in rows) == requests
+        assert all(r["other"] >= 0 for r in rows)
