@@ -223,13 +223,17 @@ def understaffed_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.rank().over(Window.orderBy(F.desc_nulls_last("unclosed_rate"))).cast("int").alias("rank"))
 
 
-def worker_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per walker and month: walks, active days, walks per active day and minutes."""
+def worker_load(spark: SparkSession, tables_dir: str, grain: str = "month") -> DataFrame:
+    """Per walker and period: walks, active days, walks per active day and minutes.
+
+    ``grain`` is day, week (Monday start), month or quarter; the period
+    column is named after it.
+    """
     walks = _walks(spark, tables_dir).where(F.col("walker_id").isNotNull())
-    out = walks.groupBy("walker_id", F.trunc("walk_date", "month").alias("month")).agg(
+    out = walks.groupBy("walker_id", period_start("walk_date", grain).alias(grain)).agg(
         F.count(F.lit(1)).alias("walks"), F.count_distinct("walk_date").alias("active_days"),
         F.sum("duration_min").cast("bigint").alias("minutes"))
-    return out.select("walker_id", "month", "walks", "active_days", ratio("walks", "active_days").alias("walks_per_day"),
+    return out.select("walker_id", grain, "walks", "active_days", ratio("walks", "active_days").alias("walks_per_day"),
                       "minutes")
 
 

@@ -99,3 +99,16 @@ def test_channel_pivot_grains_count_every_request_once(spark, duck_cache, folder
         rows = weekly if grain == "week" else service.channel_pivot(spark, tables, grain=grain).collect()
         assert sum(r["total"] for r in rows) == requests
         assert all(r["other"] >= 0 for r in rows)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_worker_load_grains_agree(spark, folder):
+    tables = data_dir(folder)
+    totals = {}
+    for grain in ("day", "week", "month", "quarter"):
+        rows = service.worker_load(spark, tables, grain=grain).collect()
+        assert all(1 <= r["active_days"] <= r["walks"] for r in rows)
+        if grain == "day":
+            assert all(r["active_days"] == 1 for r in rows)
+        totals[grain] = (sum(r["walks"] for r in rows), sum(r["minutes"] or 0 for r in rows))
+    assert len(set(totals.values())) == 1
