@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import ratio, relative_change, season, share_rounded, week_start
+from tallyframe.functions.columns import period_start, ratio, relative_change, season, share_rounded, week_start
 from tallyframe.operators import cleaning, cohorts, currency, profiling, series, stats
 from tallyframe.operators.joins import broadcast_if_small
 from tallyframe.session import job_dir
@@ -563,9 +563,9 @@ def sales_dynamics(spark: SparkSession, tables_dir: str, grains=("day", "week",
     return out.select("grain", "period", "orders", "revenue", "avg_order_value", "orders_change", "revenue_change")
 
 
-def volume_price_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weeks whose orders rose while average order value fell from the week before."""
-    weekly = sales_dynamics(spark, tables_dir, grains=("week",))
+def volume_price_divergence(spark: SparkSession, tables_dir: str, grain: str = "week") -> DataFrame:
+    """Periods (weeks by default) whose orders rose while average order value fell from the period before."""
+    weekly = sales_dynamics(spark, tables_dir, grains=(grain,))
     weekly = weekly.withColumn("prev_avg_order_value", F.lag("avg_order_value").over(Window.orderBy("period")))
     return (weekly.where((F.col("orders_change") > 0) & F.col("prev_avg_order_value").isNotNull()
                          & (F.col("avg_order_value") < F.col("prev_avg_order_value")))
@@ -590,18 +590,22 @@ def seasonal_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select("dimension", "season", "value", "orders", ratio(F.col("orders"), total).alias("share"))
 
 
-def category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly orders per event type over the full month grid, with growth."""
+def category_trend(spark: SparkSession, tables_dir: str, grain: str = "month") -> DataFrame:
+    """Orders per event type and period over the full period grid, with growth.
+
+    ``grain`` is day, week, month (default) or quarter; the period column is
+    named after it.
+    """
     orders = clean_orders(_t(spark, tables_dir, "ticket_purchases"), ["event_id", "created_dt_msk"])
-    per_event = orders.groupBy("event_id", F.trunc("created_dt_msk", "month").alias("month")).agg(
+    per_event = orders.groupBy("event_id", period_start("created_dt_msk", grain).alias(grain)).agg(
         F.count(F.lit(1)).alias("_n"))
     ev = _events(spark, tables_dir, "event_type_main")
-    agg = (per_event.join(ev, "event_id", "left").groupBy("event_type_main", "month")
+    agg = (per_event.join(ev, "event_id", "left").groupBy("event_type_main", grain)
                     .agg(F.sum("_n").cast("bigint").alias("orders")))
-    grid = series.zero_filled(agg, "month", "month", {"orders": F.lit(0).cast("bigint")}, keys=["event_type_main"])
-    w = Window.partitionBy("event_type_main").orderBy("month")
+    grid = series.zero_filled(agg, grain, grain, {"orders": F.lit(0).cast("bigint")}, keys=["event_type_main"])
+    w = Window.partitionBy("event_type_main").orderBy(grain)
     return grid.withColumn("growth", relative_change(F.col("orders"), F.lag("orders").over(w))).select(
-        "event_type_main", "month", "orders", "growth")
+        "event_type_main", grain, "orders", "growth")
 
 
 def average_check_shift(spark: SparkSession, tables_dir: str, base: str = "summer",
@@ -631,10 +635,14 @@ def average_check_shift(spark: SparkSession, tables_dir: str, base: str = "summe
                       change("ticket_revenue_other", "ticket_revenue_base").alias("ticket_revenue_change"))
 
 
-def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily active buyers, orders and orders per active buyer."""
+def user_activity(spark: SparkSession, tables_dir: str, grain: str = "day") -> DataFrame:
+    """Active buyers, orders and orders per active buyer per day (or ``grain``).
+
+    The period column is named after the grain. Active buyers are distinct
+    per period, so each grain counts them afresh rather than adding days.
+    """
     orders = clean_orders(_t(spark, tables_dir, "ticket_purchases"), ["user_id", "created_dt_msk"])
-    return (orders.groupBy(F.col("created_dt_msk").alias("day")).agg(
+    return (orders.groupBy(period_start("created_dt_msk", grain).alias(grain)).agg(
                 F.count_distinct("user_id").alias("active_users"), F.count(F.lit(1)).alias("orders"))
                   .withColumn("orders_per_user", ratio("orders", "active_users")))
 

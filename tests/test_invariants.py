@@ -112,3 +112,19 @@ def test_worker_load_grains_agree(spark, folder):
             assert all(r["active_days"] == 1 for r in rows)
         totals[grain] = (sum(r["walks"] for r in rows), sum(r["minutes"] or 0 for r in rows))
     assert len(set(totals.values())) == 1
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_ticket_grains_keep_orders(spark, folder):
+    tables = data_dir(folder)
+    daily = ticketing.user_activity(spark, tables).collect()
+    monthly = ticketing.user_activity(spark, tables, grain="month").collect()
+    assert sum(r["orders"] for r in daily) == sum(r["orders"] for r in monthly)
+    # a buyer active on several days of a month counts once in that month
+    assert sum(r["active_users"] for r in monthly) <= sum(r["active_users"] for r in daily)
+    trend_m = ticketing.category_trend(spark, tables).collect()
+    trend_q = ticketing.category_trend(spark, tables, grain="quarter").collect()
+    assert sum(r["orders"] for r in trend_m) == sum(r["orders"] for r in trend_q)
+    assert all(r["quarter"].month in (1, 4, 7, 10) and r["quarter"].day == 1 for r in trend_q)
+    monthly_div = ticketing.volume_price_divergence(spark, tables, grain="month").collect()
+    assert all(r["orders_change"] > 0 and r["avg_order_value"] < r["prev_avg_order_value"] for r in monthly_div)
