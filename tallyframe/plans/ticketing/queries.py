@@ -573,19 +573,37 @@ def volume_price_divergence(spark: SparkSession, tables_dir: str, grain: str = "
                   .orderBy("period"))
 
 
-def seasonal_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders per season and event type or age limit, with the share in the season."""
-    orders = clean_orders(_t(spark, tables_dir, "ticket_purchases"), ["event_id", "created_dt_msk", "age_limit"])
+EVENT_DIMENSIONS = ("event_name_code", "event_type_main", "event_type_description", "city_id", "organizers")
+
+
+def seasonal_mix(spark: SparkSession, tables_dir: str, dims=("age_limit", "event_type_main")) -> DataFrame:
+    """Orders per season and value of each dimension, with the share in the season.
+
+    A dimension is an order column (such as ``age_limit``) or an event
+    column (such as ``event_type_main``); values are reported as text. Event
+    dimensions are counted per (event, season) first and then joined to the
+    event lookup, so an event with many orders is one row in that join.
+    """
+    unknown = [d for d in dims if d not in ORDER_COLUMNS and d not in EVENT_DIMENSIONS]
+    if unknown:
+        raise ValueError(f"unknown dimensions {unknown}")
+    order_dims = [d for d in dims if d in ORDER_COLUMNS and d != "event_id"]
+    event_dims = [d for d in dims if d not in order_dims]
+    orders = clean_orders(_t(spark, tables_dir, "ticket_purchases"), ["event_id", "created_dt_msk", *order_dims])
     orders = orders.withColumn("season", season("created_dt_msk"))
-    by_age = orders.groupBy("season", F.col("age_limit").cast("string").alias("value")).agg(
-        F.count(F.lit(1)).alias("orders")).withColumn("dimension", F.lit("age_limit"))
-    per_event = orders.groupBy("event_id", "season").agg(F.count(F.lit(1)).alias("_n"))
-    ev = _events(spark, tables_dir, "event_type_main")
-    by_type = (per_event.join(ev, "event_id", "left")
-                        .groupBy("season", F.col("event_type_main").alias("value"))
-                        .agg(F.sum("_n").cast("bigint").alias("orders"))
-                        .withColumn("dimension", F.lit("event_type_main")))
-    both = by_age.unionByName(by_type)
+    parts = [orders.groupBy("season", F.col(d).cast("string").alias("value"))
+                   .agg(F.count(F.lit(1)).alias("orders")).withColumn("dimension", F.lit(d))
+             for d in order_dims]
+    if event_dims:
+        per_event = orders.groupBy("event_id", "season").agg(F.count(F.lit(1)).alias("_n"))
+        joined = per_event.join(_events(spark, tables_dir, *[d for d in event_dims if d != "event_id"]),
+                                "event_id", "left")
+        parts += [joined.groupBy("season", F.col(d).cast("string").alias("value"))
+                        .agg(F.sum("_n").cast("bigint").alias("orders")).withColumn("dimension", F.lit(d))
+                  for d in event_dims]
+    both = parts[0]
+    for part in parts[1:]:
+        both = both.unionByName(part)
     total = F.sum("orders").over(Window.partitionBy("dimension", "season"))
     return both.select("dimension", "season", "value", "orders", ratio(F.col("orders"), total).alias("share"))
 

@@ -128,3 +128,15 @@ def test_ticket_grains_keep_orders(spark, folder):
     assert all(r["quarter"].month in (1, 4, 7, 10) and r["quarter"].day == 1 for r in trend_q)
     monthly_div = ticketing.volume_price_divergence(spark, tables, grain="month").collect()
     assert all(r["orders_change"] > 0 and r["avg_order_value"] < r["prev_avg_order_value"] for r in monthly_div)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_seasonal_mix_other_dimensions_share_each_season(spark, folder):
+    rows = ticketing.seasonal_mix(spark, data_dir(folder), dims=("device_type_canonical", "organizers")).collect()
+    assert {r["dimension"] for r in rows} == {"device_type_canonical", "organizers"}
+    per = defaultdict(float)
+    for r in rows:
+        per[(r["dimension"], r["season"])] += r["share"]
+    assert all(v == pytest.approx(1.0) for v in per.values())
+    with pytest.raises(ValueError):
+        ticketing.seasonal_mix(spark, data_dir(folder), dims=("no_such_column",))
