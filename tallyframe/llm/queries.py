@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyframe.llm import bpe, mixing, quality_rules
+from tallyframe.llm import bpe, mixing, personal_data, quality_rules, toxicity
 from tallyframe.sources.tables import table_path
 
 
@@ -25,3 +26,27 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of every document's BPE encoding and its decoding."""
     return bpe.digest_documents(_table(spark, tables_dir, "documents"), bpe.read_vocabulary())
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels; the rest measures it."""
+    documents = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.train(documents, _table(spark, tables_dir, "labels").where(~held_out))
+    return (toxicity.score(documents, model)
+            .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                    (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses, card and phone numbers in every document, as counts and spans."""
+    documents = _table(spark, tables_dir, "documents")
+    found = personal_data.find(documents, personal_data.learn(documents))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))

@@ -19,8 +19,10 @@ import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# every ASCII byte that is neither a letter nor a digit
+NOT_WORD = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -60,6 +62,15 @@ class Words(NamedTuple):
     ends: np.ndarray
     data: np.ndarray      # the texts' bytes, one after the other
     bounds: np.ndarray    # where each text starts in ``data``, and the end
+    sums: np.ndarray      # running sums behind the hashes
+
+    def hash_spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of any stretches of bytes, the same as for words of these bytes."""
+        return mix((self.sums[ends] - self.sums[starts]) * _powers(len(self.data))[1][starts])
+
+    def rows(self) -> np.ndarray:
+        """For each word, its text's place within the chunk."""
+        return np.repeat(np.arange(len(self.counts)), self.counts)
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,11 +81,12 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8), offsets
 
 
-def word_chunks(column: pa.Array, lower: bool = False) -> Iterator[Words]:
+def word_chunks(column: pa.Array, lower: bool = False, separators: np.ndarray = SPACE) -> Iterator[Words]:
     """Hash the words of every text, about a megabyte of text at a time.
 
     A text is never divided: one longer than a megabyte makes a chunk of its
-    own. ``lower`` folds the letters A to Z.
+    own. ``lower`` folds the letters A to Z; ``separators`` says of each byte
+    value whether it parts words.
     """
     if not len(column):
         return
@@ -83,25 +95,26 @@ def word_chunks(column: pa.Array, lower: bool = False) -> Iterator[Words]:
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1)
         end = min(end, len(column))
-        yield _hash_words(data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row], row, lower)
+        yield _hash_words(data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row], row, lower, separators)
         row = end
 
 
-def _hash_words(data: np.ndarray, bounds: np.ndarray, first: int, lower: bool) -> Words:
+def _hash_words(data: np.ndarray, bounds: np.ndarray, first: int, lower: bool,
+                separators: np.ndarray) -> Words:
     word = np.zeros(len(data) + 2, dtype=bool)
-    word[1:-1] = ~_SPACE[data]
+    word[1:-1] = ~separators[data]
     opens = word[1:-1] & ~word[:-2]
     closes = word[1:-1] & ~word[2:]
     inner = bounds[(bounds > 0) & (bounds < len(data))]   # a text's end also ends its last word
     opens[inner] |= word[inner + 1]
     closes[inner - 1] |= word[inner]
     starts, last = np.flatnonzero(opens), np.flatnonzero(closes)
-    power, inverse = _powers(len(data))
+    power = _powers(len(data))[0]
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((_BYTE_VALUE_LOWER if lower else _BYTE_VALUE)[data] * power[:len(data)], out=sums[1:])
-    hashes = mix((sums[last + 1] - sums[starts]) * inverse[starts])
     counts = np.diff(np.searchsorted(starts, bounds))
-    return Words(first, counts, hashes, starts, last + 1, data, bounds)
+    found = Words(first, counts, starts, starts, last + 1, data, bounds, sums)
+    return found._replace(hashes=found.hash_spans(starts, last + 1))
 
 
 def hash_word(word: str) -> int:
