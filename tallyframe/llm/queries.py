@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import bpe, mixing, personal_data, quality_rules, toxicity
+from tallyframe.llm import bpe, language_model, mixing, personal_data, quality_rules, toxicity
 from tallyframe.sources.tables import table_path
 
 
@@ -50,3 +50,13 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document by a model of six sevenths of them."""
+    documents = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = language_model.train(documents.where(~held_out))
+    return (language_model.score(documents, model)
+            .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                    "base_score", "score", "perplexity"))
