@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import bpe, language_model, mixing, personal_data, quality_rules, toxicity
+from tallyframe.llm import bpe, language_model, mixing, page_text, personal_data, quality_rules, toxicity
 from tallyframe.sources.tables import table_path
 
 
@@ -60,3 +60,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (language_model.score(documents, model)
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                     "base_score", "score", "perplexity"))
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, tables_dir, "pages")
+    return page_text.extract(pages, page_text.learn_weights(pages))
