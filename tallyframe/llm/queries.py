@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import bpe, language_model, mixing, page_text, personal_data, quality_rules, toxicity
+from tallyframe.llm import bpe, language_model, mixing, near_copies, page_text, personal_data, quality_rules, toxicity
 from tallyframe.sources.tables import table_path
 
 
@@ -66,3 +66,8 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = _table(spark, tables_dir, "pages")
     return page_text.extract(pages, page_text.learn_weights(pages))
+
+
+def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document the class of its copies and near copies, at similarity 0.8."""
+    return near_copies.classes(_table(spark, tables_dir, "documents"), threshold=0.8)
