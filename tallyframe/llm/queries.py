@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import bpe, language_model, mixing, near_copies, page_text, personal_data, quality_rules, toxicity
+from tallyframe.llm import bpe, language_model, mixing, near_copies, page_text, personal_data, quality_rules, site_quality, toxicity
 from tallyframe.sources.tables import table_path
 
 
@@ -71,3 +71,10 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document the class of its copies and near copies, at similarity 0.8."""
     return near_copies.classes(_table(spark, tables_dir, "documents"), threshold=0.8)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each document is of good quality, from its text and its source."""
+    documents = _table(spark, tables_dir, "documents")
+    model = site_quality.train(documents, _table(spark, tables_dir, "labels"))
+    return site_quality.assess(documents, model).select("doc_id", "text_score", "site_score", "score", "kept")
