@@ -87,9 +87,10 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY_FILE) -> b
 
 
 def encode_documents(documents: DataFrame, rank_file: bytes) -> DataFrame:
-    """Encode every text: ``doc_id``, ``token_ids`` and the bytes they decode to.
+    """Encode every text: ``doc_id`` and ``token_ids``.
 
-    A null text counts as empty and has no tokens. Repeated rows give
+    Every encoding is decoded again, and one that does not give back its text
+    stops the job. A null text counts as empty and has no tokens. Repeated rows give
     repeated rows.
     """
     ranks = documents.sparkSession.sparkContext.broadcast(rank_file)
@@ -98,13 +99,14 @@ def encode_documents(documents: DataFrame, rank_file: bytes) -> DataFrame:
         codec = _codec(ranks.value)
         for batch in batches:
             for part in _slices(batch):
-                ids = [codec.encode(text or "") for text in part.column(1).to_pylist()]
+                texts = [text or "" for text in part.column(1).to_pylist()]
+                ids = [codec.encode(text) for text in texts]
+                if any(codec.decode(i) != text.encode() for i, text in zip(ids, texts)):
+                    raise ValueError("tokens do not decode to their text")
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(ids, pa.list_(pa.int32())),
-                     pa.array([codec.decode(i) for i in ids], pa.binary())],
-                    names=["doc_id", "token_ids", "decoded"])
+                    [part.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "token_ids"])
 
-    return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, token_ids array<int>, decoded binary")
+    return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, token_ids array<int>")
 
 
 def digest_documents(documents: DataFrame, rank_file: bytes) -> DataFrame:

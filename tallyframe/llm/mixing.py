@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators.joins import broadcast_if_small
 from tallyframe.sources.store import materialize
 
 SPACES = " \t\n\u000b\f\r"
@@ -52,26 +53,20 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
                          .otherwise(F.least(F.col("_limit"), common * F.col("_weight"))).alias("target"))
 
 
-def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
-        max_epochs: float = 2, seed: int = 17) -> DataFrame:
-    """Say of every document how many of its words the mix takes.
+def _sized(documents: DataFrame, seed: int) -> DataFrame:
+    """Add each document's words, ``_size``, and the hash bucket it is dealt into."""
+    return (documents.withColumn("_size", word_count(F.col("text")))
+            .withColumn("_bucket", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BUCKETS))))
 
-    The mix holds ``share`` times all words (at most ``max_epochs`` times, as
-    no source gives more). Returns ``doc_id``, ``source``, ``size``,
-    ``source_size``, ``target`` and ``taken``: whole repetitions of the
-    document and a part of one. Each source deals its documents into hash
-    buckets; the buckets that still fit are taken once more in whole, and of
-    the single bucket at the edge each document gives the same fraction, so
-    that a source's taken words differ from its target by rounding only. No
-    task orders the documents of a source.
 
-    A null or empty text has size 0 and gives nothing; documents without a
-    source make a source of their own; repeated rows count as rows.
+def _source_plan(docs: DataFrame, weights: Sequence[float], share: float, max_epochs: float) -> DataFrame:
+    """Per source: its target, whole repetitions, and the bucket at the edge of the last one.
+
+    Each source deals its documents into hash buckets. The buckets that still
+    fit are taken once more in whole, and of the single bucket at the edge each
+    document gives the same part. So no task orders the documents of a source.
     """
-    docs = materialize(documents.select(
-        "doc_id", "source", word_count(F.col("text")).alias("size"),
-        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BUCKETS)).alias("_bucket")))
-    buckets = docs.groupBy("source", "_bucket").agg(F.sum("size").alias("_words"))
+    buckets = docs.groupBy("source", "_bucket").agg(F.sum("_size").alias("_words"))
     sizes = buckets.groupBy("source").agg(F.sum("_words").alias("source_size"))
     targets = (source_targets(sizes, weights, min(share, max_epochs), max_epochs)
                .withColumn("_epochs", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
@@ -84,10 +79,51 @@ def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
              .where((F.col("_before") < F.col("_rest")) & (F.col("_before") + F.col("_words") >= F.col("_rest")))
              .select("b.source", F.col("_bucket").alias("_edge"),
                      ((F.col("_rest") - F.col("_before")) / F.col("_words")).alias("_part")))
-    plan = (targets.alias("t").join(edges.alias("b"), same_source, "left")
-            .select("t.source", "source_size", "target", "_whole", "_edge", "_part"))
+    return (targets.alias("t").join(edges.alias("b"), same_source, "left")
+            .select(F.col("t.source").alias("_source"), "source_size", "target", "_whole", "_edge", "_part"))
+
+
+def _with_taken(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add the words that the mix takes from each sized document, ``_taken``."""
     extra = (F.when(F.col("_edge").isNull() | (F.col("_bucket") > F.col("_edge")), 0.0)
              .when(F.col("_bucket") < F.col("_edge"), 1.0).otherwise(F.col("_part")))
-    return (docs.alias("b").join(plan.alias("t"), same_source)
-            .select("doc_id", "b.source", "size", "source_size", "target",
-                    (F.col("_whole") * F.col("size") + F.round(extra * F.col("size"))).cast("long").alias("taken")))
+    taken = (F.col("_whole") * F.col("_size") + F.round(extra * F.col("_size"))).cast("long")
+    return docs.join(plan, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_taken", taken)
+
+
+def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
+        max_epochs: float = 2, seed: int = 17) -> DataFrame:
+    """Say of every document how many of its words the mix takes.
+
+    The mix holds ``share`` times all words (at most ``max_epochs`` times, as
+    no source gives more). Returns ``doc_id``, ``source``, ``size``,
+    ``source_size``, ``target`` and ``taken``: whole repetitions of the
+    document and a part of one. A source's taken words differ from its target
+    by rounding only.
+
+    A null or empty text has size 0 and gives nothing; documents without a
+    source make a source of their own; repeated rows count as rows.
+    """
+    docs = materialize(_sized(documents.select("doc_id", "source", "text"), seed).drop("text"))
+    return (_with_taken(docs, _source_plan(docs, weights, share, max_epochs))
+            .select("doc_id", "source", F.col("_size").alias("size"), "source_size", "target", F.col("_taken").alias("taken")))
+
+
+def mixed_documents(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
+                    max_epochs: float = 2, seed: int = 17) -> DataFrame:
+    """The mix itself: every document as often as the mix takes it, with all its columns.
+
+    A document taken in part gives its first words, joined by single spaces.
+    Documents of which nothing is taken, empty ones among them, are left out.
+    """
+    docs = _sized(documents, seed)
+    plan = materialize(_source_plan(materialize(docs.select("source", "_size", "_bucket")), weights, share, max_epochs))
+    words = F.split(F.btrim("text", F.lit(SPACES)), f"[{SPACES}]+")
+    rest = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
+    text = F.when(rest >= F.col("_size"), F.col("text")).otherwise(F.array_join(F.slice(words, 1, rest.cast("int")), " "))
+    copies = (_with_taken(docs, broadcast_if_small(plan)).where("_taken > 0")
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
+              .withColumn("text", text))
+    if "n_chars" in documents.columns:
+        copies = copies.withColumn("n_chars", F.length("text").cast("long"))
+    return copies.select(*documents.columns)

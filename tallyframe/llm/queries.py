@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import bpe, language_model, mixing, near_copies, page_text, personal_data, quality_rules, site_quality, toxicity
+from tallyframe.llm import bpe, language_model, mixing, near_copies, page_text, personal_data, posting_lists, quality_rules, site_quality, toxicity
 from tallyframe.sources.tables import table_path
 
 
@@ -78,3 +78,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents")
     model = site_quality.train(documents, _table(spark, tables_dir, "labels"))
     return site_quality.assess(documents, model).select("doc_id", "text_score", "site_score", "score", "kept")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth."""
+    return posting_lists.nearest(_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0", k=20)

@@ -35,7 +35,7 @@ def test_documents(documents, whole):
     encoded = {r.doc_id: r for r in encode_documents(rows, read_vocabulary()).collect()}
     for i, text in enumerate(texts):
         ids = whole.encode_ordinary(text or "")
-        assert encoded[i].token_ids == ids and bytes(encoded[i].decoded) == (text or "").encode()
+        assert encoded[i].token_ids == ids
         assert digests[i].n_tokens == len(ids)
         assert digests[i].ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert digests[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
