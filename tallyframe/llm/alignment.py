@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
-CELLS = 1 << 16
+CELLS = 1 << 16      # of all bands that advance together
+WORDS = 1 << 20      # of all sequences held side by side
 
 
 def similar(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -25,9 +28,7 @@ def similar(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -
         fits = open_pairs[gap[open_pairs] <= band]
         if len(fits):
             order = fits[np.argsort(size[fits], kind="stable")]
-            step = max(1, CELLS // (2 * band + 1))
-            for k in range(0, len(order), step):
-                part = order[k:k + step]
+            for part in _batches(order, size, CELLS // (2 * band + 1)):
                 distance = _banded([left[i] for i in part], [right[i] for i in part], band)
                 found[part] = distance <= allowed[part]
         open_pairs = open_pairs[~found[open_pairs] & ((allowed[open_pairs] > band) | (gap[open_pairs] > band))]
@@ -37,6 +38,17 @@ def similar(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -
     return found
 
 
+def _batches(order: np.ndarray, size: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """Runs of pairs sorted by size, few enough of the long ones to bound the memory."""
+    start = 0
+    while start < len(order):
+        end = start + 1
+        while end < len(order) and end - start < most and (end - start + 1) * size[order[end]] <= WORDS:
+            end += 1
+        yield order[start:end]
+        start = end
+
+
 def _shared(a: np.ndarray, b: np.ndarray) -> int:
     """Words that two sequences have in common, repetitions counted."""
     keys, n = np.unique(a, return_counts=True)
