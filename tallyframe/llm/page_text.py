@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.sampling import bounded_sample
+
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -182,8 +184,8 @@ def learn_weights(pages: DataFrame, max_pages: int = 5_000, seed: int = 7) -> We
     content over its share of what is outside. Words score at least a little
     above zero, tags at most zero.
     """
-    labelled = (pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select("page_id", "html")
-                .orderBy(F.xxhash64("page_id", F.lit(seed)), "page_id").limit(max_pages).select("html"))
+    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select("page_id", "html")
+    labelled = bounded_sample(marked, "page_id", max_pages, seed).select("html")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside, outside = Counter(), Counter()

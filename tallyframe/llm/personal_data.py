@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.sampling import bounded_sample
+
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -137,8 +139,8 @@ def learn(documents: DataFrame, max_documents: int = 20_000, seed: int = 3) -> F
     ``max_documents`` documents with a digit or an at sign, chosen by a seeded
     hash. Pair potentials say how much more often two labels meet than by chance.
     """
-    share = documents.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text")
-    sample = share.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_documents).select("text")
+    telling = documents.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text")
+    sample = bounded_sample(telling, "doc_id", max_documents, seed).select("text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()

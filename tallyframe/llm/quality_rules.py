@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.sampling import computed_once
+
 SPACES = " \t\n\u000b\f\r"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 8
@@ -100,7 +102,7 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
             .withColumn("n_symbols", F.regexp_count("_text", F.lit(SYMBOLS)).cast("long"))
             .withColumn("_n_lines", F.size("_lines"))
             .withColumn("n_dup_lines", (F.col("_n_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-            .select("doc_id", F.col("n_words").cast("long").alias("n_words"),
+            .select("doc_id", computed_once(F.col("n_words").cast("long")).alias("n_words"),
                     "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     _ratio(F.col("word_chars"), F.col("n_words")).alias("mean_word_length"),
                     _ratio(F.col("n_symbols"), F.col("n_words")).alias("symbol_share"),

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm import logistic
+from tallyframe.llm.sampling import bounded_sample, computed_once
 from tallyframe.operators.joins import broadcast_if_small
 
 SPACES = " \t\n\u000b\f\r"
@@ -40,7 +41,7 @@ def with_features(documents: DataFrame) -> DataFrame:
             .withColumn("_words", F.split("_body", f"[{SPACES}]+"))
             .withColumn("_lines", F.split("_body", "\n+"))
             .withColumn("_n", F.size("_words"))
-            .withColumn("_features", F.array(*features))
+            .withColumn("_features", computed_once(F.array(*features)))
             .drop("_body", "_words", "_lines", "_n"))
 
 
@@ -68,8 +69,8 @@ def train(documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000, s
     At most ``max_labelled`` labels are used, chosen by a seeded hash. Without
     labels every text counts as even.
     """
-    chosen = (labels.where(F.col("quality").isNotNull()).select("doc_id", "quality").dropDuplicates(["doc_id"])
-              .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_labelled))
+    chosen = bounded_sample(labels.where(F.col("quality").isNotNull()), "doc_id", max_labelled, seed)
+    chosen = chosen.select("doc_id", "quality").dropDuplicates(["doc_id"])
     rows = (with_features(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
             .select(F.col("_features").alias("x"), F.col("quality").cast("double").alias("y")).collect())
     if not rows:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm import logistic
+from tallyframe.llm.sampling import bounded_sample
 from tallyframe.llm.words import NOT_WORD, Words, mix, word_chunks
 
 PREFIX_BYTES = (4, 5, 6)
@@ -138,8 +139,8 @@ def train(documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000, s
     count once. Without toxic labels nothing is telling, and every document
     gets the same low score.
     """
-    chosen = (labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic").dropDuplicates(["doc_id"])
-              .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_labelled))
+    chosen = bounded_sample(labels.where(F.col("toxic").isNotNull()), "doc_id", max_labelled, seed)
+    chosen = chosen.select("doc_id", "toxic").dropDuplicates(["doc_id"])
     sample = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
               .select(F.col("toxic").cast("int").alias("toxic"), "text").checkpoint())
     totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
