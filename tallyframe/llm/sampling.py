@@ -22,7 +22,7 @@ def computed_once(column: Column) -> Column:
 
     Spark moves a filter toward the scan by writing out every column it uses.
     A costly column then runs once more, within an array function even once for
-    each element. It moves no filter past a random number, such as this one,
-    which changes nothing.
+    each element. It moves no filter past a value that depends on the task, such
+    as this condition, which always holds.
     """
-    return F.when(F.rand() >= 0, column)
+    return F.when(F.spark_partition_id() >= 0, column)

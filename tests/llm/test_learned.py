@@ -75,7 +75,7 @@ def test_sparse_sites_follow_the_others(documents, spark):
 
 def test_personal_data(documents):
     texts = ["write to jo.doe+x@mail.example.org. or a@b", "at 10.0.0.1 and 300.1.1.1 and 1.2.3.4.5",
-             "card 4539 1488 0343 6467 or 4539148803436468", "call +1 (212) 555-0187 now", None, "", "é +44 20 7946 0958"]
+             "card 4539 1488 0343 6467 or 45391488034364680000", "call +1 (212) 555-0187 now", None, "", "é +44 20 7946 0958"]
     many = [(i, texts[i % 7]) for i in range(700)]
     both = "call +1 (212) 555-0187 4539148803436467 now"    # reads as one number of 27 digits
     many += [(1000 + i, "pay by 4539148803436467 today") for i in range(50)] + [(2000, both)]
