@@ -20,16 +20,15 @@ def daily_rates(rates: DataFrame) -> tuple[DataFrame, DataFrame]:
     cheap, and both outputs can be broadcast.
     """
     quotes = (rates.dropDuplicates(["currency_code", "rate_date"])
-                   .select("currency_code", "rate_date",
-                           (F.col("rate") / F.col("nominal")).cast("decimal(18,6)").alias("rate_used")))
+                   .select("currency_code", "rate_date", F.struct("rate", "nominal").alias("quote")))
     w = Window.partitionBy("currency_code").orderBy("rate_date")
     spans = quotes.withColumn("next_date", F.lead("rate_date").over(w))
     calendar = spans.select(
         "currency_code",
         F.explode(F.sequence("rate_date", F.coalesce(F.date_sub("next_date", 1), F.col("rate_date")))).alias("rate_day"),
-        "rate_used")
+        "quote")
     latest = spans.where(F.col("next_date").isNull()).select(
-        "currency_code", F.col("rate_date").alias("last_rate_date"), F.col("rate_used").alias("last_rate"))
+        "currency_code", F.col("rate_date").alias("last_rate_date"), F.col("quote").alias("last_quote"))
     return calendar, latest
 
 
@@ -38,6 +37,9 @@ def convert_currency(df: DataFrame, rates: DataFrame, amount: str = "revenue",
                      target: str = "rub", out: str = "revenue_rub", rate_rows: int | None = None) -> DataFrame:
     """Add ``rate_used`` and ``out`` = ``amount`` x rate / nominal, 2 places.
 
+    The amount is rounded once, at the end; ``rate_used`` shows the rate of one
+    unit to 6 places and takes no part in it.
+
     Amounts in ``target`` pass through with rate 1. Other currencies use the
     quote of the same currency with the greatest date on or before ``date``;
     without one both columns are NULL. Currency codes match exactly.
@@ -49,8 +51,8 @@ def convert_currency(df: DataFrame, rates: DataFrame, amount: str = "revenue",
     counted.
     """
     calendar, latest = daily_rates(rates)
-    calendar = calendar.toDF("_fx_currency", "_fx_day", "_fx_rate")
-    latest = latest.toDF("_fx_currency_last", "_fx_last_day", "_fx_last_rate")
+    calendar = calendar.toDF("_fx_currency", "_fx_day", "_fx_quote")
+    latest = latest.toDF("_fx_currency_last", "_fx_last_day", "_fx_last_quote")
     # Both lookups are built from the rate table alone, so counting them never
     # touches the facts. Each is checked on its own: ``latest`` has one row per
     # currency and stays broadcast even when the daily calendar is too large,
@@ -60,9 +62,12 @@ def convert_currency(df: DataFrame, rates: DataFrame, amount: str = "revenue",
     latest = broadcast_if_small(latest, rows=rate_rows)
     joined = (df.join(calendar, (F.col(currency) == F.col("_fx_currency")) & (F.col(date) == F.col("_fx_day")), "left")
                 .join(latest, F.col(currency) == F.col("_fx_currency_last"), "left"))
-    rate = (F.when(F.col(currency) == F.lit(target), F.lit(1).cast("decimal(18,6)"))
-             .when(F.col("_fx_rate").isNotNull(), F.col("_fx_rate"))
-             .when(F.col(date) > F.col("_fx_last_day"), F.col("_fx_last_rate")))
-    return (joined.withColumn("rate_used", rate)
-                  .withColumn(out, F.round(F.col(amount) * F.col("rate_used"), 2).cast("decimal(18,2)"))
-                  .drop("_fx_currency", "_fx_day", "_fx_rate", "_fx_currency_last", "_fx_last_day", "_fx_last_rate"))
+    home = F.col(currency) == F.lit(target)
+    quote = F.coalesce(F.col("_fx_quote"), F.when(F.col(date) > F.col("_fx_last_day"), F.col("_fx_last_quote")))
+    rate, nominal = F.col("_fx_used.rate"), F.col("_fx_used.nominal")
+    converted = F.round(F.col(amount) * rate / nominal, 2).cast("decimal(18,2)")
+    return (joined.withColumn("_fx_used", quote)
+                  .withColumn("rate_used", F.when(home, F.lit(1)).otherwise(rate / nominal).cast("decimal(18,6)"))
+                  .withColumn(out, F.when(home, F.col(amount).cast("decimal(18,2)")).otherwise(converted))
+                  .drop("_fx_currency", "_fx_day", "_fx_quote", "_fx_currency_last", "_fx_last_day", "_fx_last_quote",
+                        "_fx_used"))

@@ -20,7 +20,7 @@ def materialize_small(df: DataFrame) -> DataFrame:
     materialising it means the fact rows below it are read and shuffled a
     single time.
     """
-    return store.materialize(df, partitions=1)
+    return store.materialize(df)
 
 
 def period_calendar(agg: DataFrame, period: str, grain: str, keys: Sequence[str] = ()) -> DataFrame:

@@ -262,10 +262,17 @@ def class_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity_measures(per_class, "class_id")
 
 
-def race_uplift(spark: SparkSession, tables_dir: str, metric: str = "spend_per_buyer") -> DataFrame:
-    """Each race's metric relative to the race with the lowest value (ties by name)."""
+def race_uplift(spark: SparkSession, tables_dir: str, metric: str = "spend_per_buyer",
+                baseline: str | None = None) -> DataFrame:
+    """Each race's metric relative to the ``baseline`` race's.
+
+    Without a baseline it is the race with the lowest value, ties by name. An
+    unknown baseline leaves ``baseline_value`` and ``uplift`` NULL.
+    """
     act = race_activity(spark, tables_dir).select("race_name", F.col(metric).alias("value"))
     first = Window.orderBy(F.asc_nulls_last("value"), F.asc_nulls_last("race_name")).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
-    out = act.withColumn("baseline_value", F.first("value").over(first))
+    chosen = (F.first("value") if baseline is None
+              else F.max(F.when(F.col("race_name") == baseline, F.col("value"))))
+    out = act.withColumn("baseline_value", chosen.over(first))
     return out.withColumn("uplift", F.try_divide(F.col("value"), F.col("baseline_value")) - F.lit(1.0))

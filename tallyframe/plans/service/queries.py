@@ -10,6 +10,7 @@ come from a spreadsheet export (``walk_visits``) with text dates and prices;
 
 from __future__ import annotations
 
+import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,10 +43,11 @@ def parse_money(text: Column) -> Column:
     """Roubles written with a decimal comma and spaced thousands, as decimal(18,2).
 
     All white space (including no-break spaces) is removed first; the rest
-    must be digits with at most two decimals after a comma, else NULL.
+    must be digits with at most two decimals after a comma, else NULL. So is
+    an amount too long for the type.
     """
     bare = F.regexp_replace(text, r"[\s\u00a0\u202f]", "")
-    return F.when(bare.rlike(_MONEY_TEXT), F.regexp_replace(bare, ",", ".").cast("decimal(18,2)"))
+    return F.when(bare.rlike(_MONEY_TEXT), F.regexp_replace(bare, ",", ".").try_cast("decimal(18,2)"))
 
 
 def tagged_walks(visits: DataFrame, requests: DataFrame, request_rows: int | None = None) -> DataFrame:
@@ -119,6 +121,46 @@ def kpi_summary(spark: SparkSession, tables_dir: str, period=None, cities=None)
                       "walkers", "services")
 
 
+def kpi_summary_period(spark: SparkSession, tables_dir: str, first_day: dt.date = dt.date(2025, 1, 1),
+                       last_day: dt.date = dt.date(2026, 5, 31), cities=None) -> DataFrame:
+    """The KPIs of :func:`kpi_summary` for walks from ``first_day`` to ``last_day`` in ``cities``.
+
+    The row for all chosen cities together, with city NULL, is there even if
+    no walk matches.
+    """
+    walks = _walks(spark, tables_dir).where(F.col("walk_date").between(F.lit(first_day), F.lit(last_day)))
+    if cities is not None:
+        walks = walks.where(F.col("city").isin(*cities))
+    measures = [F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+                F.count_distinct("client_id").alias("clients"), F.count_distinct("request_id").alias("orders_served"),
+                F.count_distinct("walker_id").alias("walkers"), F.count(F.lit(1)).alias("services")]
+    per_city = walks.where(F.col("city").isNotNull()).groupBy("city").agg(*measures)
+    together = walks.agg(*measures).withColumn("city", F.lit(None).cast("string"))
+    return per_city.unionByName(together).select(
+        "city", "revenue", "clients", "orders_served", ratio("revenue", "orders_served").alias("avg_check"),
+        "walkers", "services")
+
+
+def fulfilment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders against recorded walks: what is missing, what is unexpected, and the wait for the first walk.
+
+    One row per request that was ordered or has a walk. ``wait_days`` is
+    negative if the first walk is dated before the request. Walks are summed
+    per request before the join, so a long order adds one row to it.
+    """
+    walks = _walks(spark, tables_dir).groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("_walks"), F.sum("revenue").alias("_revenue"), F.min("walk_date").alias("first_walk"))
+    walked = F.col("_walks").isNotNull()
+    outcome = (F.when(F.col("status") == "completed", F.when(walked, "served").otherwise("missing_walks"))
+                .otherwise(F.when(walked, "unexpected_walks").otherwise("not_served")))
+    return (_t(spark, tables_dir, "walk_requests").join(walks, "request_id", "left")
+            .where((F.col("status") != "inquiry") | walked)
+            .select("request_id", "city", "district", "order_type", "status",
+                    F.coalesce("_walks", F.lit(0)).cast("bigint").alias("walks"),
+                    F.coalesce("_revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue"), "first_walk",
+                    F.datediff("first_walk", F.to_date("request_ts")).alias("wait_days"), outcome.alias("outcome")))
+
+
 def service_dynamics(spark: SparkSession, tables_dir: str, grains=GRAINS) -> DataFrame:
     """Revenue and completed services per day, week, month and quarter."""
     daily = _walks(spark, tables_dir).groupBy(F.col("walk_date").alias("day")).agg(

@@ -74,15 +74,24 @@ def clean_orders(purchases: DataFrame, columns=None, distinct: bool = True) -> D
     keep = list(columns or ORDER_COLUMNS)
     if "order_id" not in keep:
         keep = ["order_id", *keep]
-    tagged = cleaning.tag_rows(purchases.select(*ORDER_COLUMNS), order_rules())
+    c = F.col
+    # the rules on single columns once more, in a form that Parquet can skip row groups by
+    within = purchases.where(
+        c("revenue").isNotNull() & c("currency_code").isin(*CURRENCIES)
+        & (c("created_dt_msk").isNull() | c("created_dt_msk").between(F.lit(STUDY_START), F.lit(STUDY_END)))
+        & (c("tickets_count").isNull() | (c("tickets_count") >= 0)))
+    tagged = cleaning.tag_rows(within.select(*ORDER_COLUMNS), order_rules())
     good = tagged.where(F.col(cleaning.REASON).isNull()).select(*keep)
     return good.dropDuplicates() if distinct else good
 
 
 def tagged_orders(purchases: DataFrame) -> DataFrame:
-    """All distinct rows with ``reason`` (NULL for good), one good row per order."""
-    tagged = cleaning.tag_rows(purchases.select(*ORDER_COLUMNS), order_rules())
-    return cleaning.dedupe_tagged(tagged, "order_id")
+    """All distinct rows with ``reason`` (NULL for good), one good row per order.
+
+    Rows that share an order_id are copies, so removing repeated rows is
+    enough; it hashes rows and sorts none.
+    """
+    return cleaning.tag_rows(purchases.select(*ORDER_COLUMNS).dropDuplicates(), order_rules())
 
 
 def _rouble_orders(spark, tables_dir, *columns, distinct: bool = True) -> DataFrame:
@@ -502,8 +511,7 @@ def csv_import_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     path = job_dir(spark, "ticket_orders_csv", tables_dir) + f"/run-{store.new_run_id()}"
     write_delimited(_t(spark, tables_dir, "ticket_purchases"), f"{path}/export")
-    data, rejects = read_delimited(spark, f"{path}/export", SCHEMAS["ticket_purchases"])
-    rejects.write.parquet(f"{path}/rejects")
+    data, _ = read_delimited(spark, f"{path}/export", SCHEMAS["ticket_purchases"], rejects_path=f"{path}/rejects")
     return data
 
 

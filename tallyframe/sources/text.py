@@ -21,32 +21,51 @@ TEXT_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "nullValue": "",
-    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
+# An empty field is NULL and a quoted empty one an empty string. The reader
+# marks the latter with a control character, as it would make it NULL too.
+EMPTY_MARK = "\u0001"
+# A file whose fields may hold line breaks is read by one task, so files stay small.
+ROWS_PER_FILE = 500_000
+
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write ``df`` as header-led delimited text; NULL is an empty field."""
-    df.write.options(**TEXT_OPTIONS).option("sep", sep).option("quoteAll", "false").csv(path)
+    """Write ``df`` as header-led delimited text; NULL is an empty field, an empty string a quoted one."""
+    (df.write.options(**TEXT_OPTIONS).option("emptyValue", '""').option("sep", sep)
+       .option("maxRecordsPerFile", ROWS_PER_FILE).csv(path))
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
-                   sep: str = ",") -> tuple[DataFrame, DataFrame]:
+                   sep: str = ",", rejects_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Read delimited text with ``schema``; return ``(rows, rejected_lines)``.
 
+    Text fields come back as they were written, with their spaces, quotes,
+    backslashes and line breaks. With ``rejects_path`` the rejected lines are
+    written there as Parquet and read back, so that any query can be asked of
+    them, a mere count included; Spark refuses that on the text itself.
+
     ``rows`` has exactly the schema's columns. ``rejected_lines`` holds the
     raw text of rows with a field that did not parse (those fields are NULL
     in ``rows``) and all its fields as parsed.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
     raw = (spark.read.options(**TEXT_OPTIONS).option("sep", sep)
+                .option("multiLine", "true").option("emptyValue", EMPTY_MARK)
                 .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
                 .option("enforceSchema", "false")
                 .schema(with_corrupt).csv(path))
     names = [f.name for f in schema.fields]
-    rows = raw.select(*names)
+    values = [F.when(F.col(f.name) == EMPTY_MARK, "").otherwise(F.col(f.name)).alias(f.name)
+              if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
+    rows = raw.select(*values)
     # Every parsed field is kept beside the raw line: the reader only parses
     # the columns a query reads, so reading them all is what makes a bad
     # field in any column show up as a rejected row.
-    rejected = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"), *names)
+    rejected = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"), *values)
+    if rejects_path is not None:
+        rejected.write.parquet(rejects_path)
+        rejected = spark.read.parquet(rejects_path)
     return rows, rejected

@@ -55,8 +55,33 @@ def test_dedupe_combines_before_the_shuffle(spark):
     from tallyframe.sources.tables import read_table
     tagged = q.tagged_orders(read_table(spark, data_dir("sf0.01"), "ticket_purchases"))
     plan = tagged._jdf.queryExecution().executedPlan().toString()
-    assert "Window" not in plan
-    assert plan.index("partial_min") > plan.index("Exchange hashpartitioning(order_id")
+    assert "Window" not in plan and "SortAggregate" not in plan
+    # the plan prints the last step first: one hash aggregation on either side of the shuffle
+    assert plan.index("HashAggregate") < plan.index("Exchange hashpartitioning(") < plan.rindex("HashAggregate")
+
+
+PERIOD_REPORTS = ("sales_dynamics", "volume_price_divergence", "seasonal_mix", "category_trend", "average_check_shift",
+                  "user_activity", "regional_profile", "regional_growth", "partner_efficiency", "order_intervals_report",
+                  "revenue_distribution", "revenue_histogram", "device_revenue_test", "device_order_counts_test",
+                  "device_interval_test")
+
+
+@pytest.mark.parametrize("name", PERIOD_REPORTS)
+def test_cleaning_rules_reach_the_scan(spark, name):
+    from tallyframe.plans.ticketing import queries as q
+    from tallyframe.sources.tables import read_table
+    folder = data_dir("sf0.01")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in
+                 (getattr(q, name)(spark, folder), q.clean_orders(read_table(spark, folder, "ticket_purchases")))]
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    # a report that materialises its facts no longer shows their scan; the shared cleaning step does
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line and "ticket_purchases" in line]
+    assert scans
+    for scan in scans:
+        assert "IsNotNull(revenue)" in scan and "GreaterThanOrEqual(created_dt_msk" in scan
 
 
 def test_retention_windows_only_per_user_weeks(spark):
