@@ -137,7 +137,7 @@ def digest_documents(documents: DataFrame, rank_file: bytes) -> DataFrame:
         digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
-def _slices(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
-    """Pieces of a batch, so that only a few hundred texts' tokens are held at once."""
+def _slices(batch: pa.RecordBatch, rows: int = 128) -> Iterator[pa.RecordBatch]:
+    """Pieces of a batch, so that only some hundred texts' tokens are held at once."""
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)
