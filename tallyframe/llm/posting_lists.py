@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 LIST_SIZE = 256             # vectors that a posting list should have, replicas not counted
 MAX_CENTRES = 16_384        # beyond this many lists the lists grow instead, and are split into blocks
 BLOCK_ROWS = 4096           # vectors of a list that one task compares at once
-SAMPLE_BYTES = 128 << 20    # of the sample that the centres are found on
+SAMPLE_BYTES = 32 << 20     # of the sample that the centres are found on
 NEIGHBOURS = 24             # links of each centre in the graph
 STEPS = 8                   # centres that a walk visits at once
 ENTRIES = 16                # centres where every walk through the graph begins
@@ -111,7 +111,8 @@ def find_centres(vectors: DataFrame, seed: int = 1) -> Centres | None:
         return None
     limit = max(SAMPLE_BYTES // (8 * row.dim), 1000)
     sample = vectors.orderBy(F.xxhash64("vector", F.lit(seed))).limit(limit) if row.n > limit else vectors
-    points = np.array([r.vector for r in sample.select("vector").collect()], dtype=np.float64)
+    column = sample.select("vector").toArrow().column(0).combine_chunks()
+    points = column.flatten().to_numpy().reshape(-1, row.dim)
     longest = float(np.sqrt(row.longest))
     lists = min(max(row.n // LIST_SIZE, 1), MAX_CENTRES)
     centres = Centres(points[:1], np.zeros((1, 1), np.intp), longest)
