@@ -43,7 +43,7 @@ _POWERS: list[np.ndarray] = []
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each."""
     if not _POWERS or len(_POWERS[0]) < n:
-        size, powers = max(n, CHUNK_BYTES + 1), []
+        size, powers = 1 << n.bit_length(), []
         for base in (_BASE, pow(_BASE, -1, 1 << 64)):
             factors = np.full(size, base, dtype=np.uint64)
             factors[0] = 1
@@ -81,11 +81,11 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8), offsets
 
 
-def word_chunks(column: pa.Array, lower: bool = False, separators: np.ndarray = SPACE) -> Iterator[Words]:
-    """Hash the words of every text, about a megabyte of text at a time.
+def word_chunks(column: pa.Array, lower: bool = False, separators: np.ndarray = SPACE,
+                chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
+    """Hash the words of every text, about ``chunk_bytes`` of text at a time.
 
-    A text is never divided: one longer than a megabyte makes a chunk of its
-    own. ``lower`` folds the letters A to Z; ``separators`` says of each byte
+    A text is never divided: one that is longer makes a chunk of its own. ``lower`` folds the letters A to Z; ``separators`` says of each byte
     value whether it parts words.
     """
     if not len(column):
@@ -93,7 +93,7 @@ def word_chunks(column: pa.Array, lower: bool = False, separators: np.ndarray =
     data, offsets = text_buffers(column)
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + chunk_bytes, side="right")) - 1)
         end = min(end, len(column))
         yield _hash_words(data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row], row, lower, separators)
         row = end
