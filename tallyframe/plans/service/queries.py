@@ -11,6 +11,7 @@ come from a spreadsheet export (``walk_visits``) with text dates and prices;
 from __future__ import annotations
 
 import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
