@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.operators.quantiles import exact_quantiles, same_keys
+
 REASON = "reason"
 
 
@@ -60,44 +62,35 @@ def median_fill(df: DataFrame, value: str, levels: Sequence[Sequence[str]],
     """Fill NULL ``value`` with the median of the first grouping that has one.
 
     ``levels`` lists groupings from the most to the least specific, e.g.
-    ``[["event_id", "currency_code"], ["currency_code"]]``; a row whose key
-    of a level has a NULL takes no median from that level. Each median is
-    exact and interpolated between the two middle values, computed with
-    partial aggregation per group (a coarser median cannot be derived from
-    finer ones, so each level is its own aggregation). Adds ``out`` and
-    ``was_filled``.
-
-    Plan: when every level's keys are among the first level's (the usual
-    case), the medians of all levels are attached to the table of distinct
-    first-level keys, which joins aggregates to aggregates, and the rows are
-    joined once, on the first level's keys. Rows are then shuffled once, not
-    once per level, and never on a coarse key such as a currency that a
-    large share of rows has. Otherwise each level is joined to the rows in
-    turn.
+    ``[["event_id", "currency_code"], ["currency_code"]]``; an empty grouping
+    stands for the whole table. A row whose key of a level has a NULL takes no
+    median from that level. Medians are exact and interpolated between the two
+    middle values. Adds ``out`` and ``was_filled``.
+
+    Only rows with a NULL are joined, on the columns of all levels together
+    and never on a coarse key alone; the others pass straight through.
+    Medians are taken only for groups in which a value is missing. ``df`` is
+    read several times: materialise it first if it is costly.
     """
-    medians = [df.where(F.col(value).isNotNull()).groupBy(*keys)
-                 .agg(F.median(F.col(value).cast("double")).alias(f"_m{i}"))
-               for i, keys in enumerate(levels)]
-    fine = list(levels[0])
-    if all(set(keys) <= set(fine) for keys in levels):
-        lookup = df.select(*fine).distinct()
-        for keys, med in zip(levels, medians):
-            a, b = lookup.alias("_l"), med.alias("_s")
-            lookup = a.join(b, [F.col(f"_l.{k}") == F.col(f"_s.{k}") for k in keys], "left").select(
-                "_l.*", *[F.col(f"_s.{c}") for c in med.columns if c not in keys])
-        a, b = df.alias("_d"), lookup.alias("_k")
-        filled = a.join(b, [F.col(f"_d.{k}").eqNullSafe(F.col(f"_k.{k}")) for k in fine], "left").select(
-            "_d.*", *[F.col(f"_k._m{i}") for i in range(len(levels))])
-    else:
-        filled = df
-        for keys, med in zip(levels, medians):
-            filled = filled.join(med, on=list(keys), how="left")
+    given, missing = df.where(F.col(value).isNotNull()), df.where(F.col(value).isNull())
+    fine = list(dict.fromkeys(k for keys in levels for k in keys))
+    lookup = missing.select(*fine).distinct() if fine else df.sparkSession.range(1)
+    for i, keys in enumerate(levels):
+        if not keys:
+            whole = exact_quantiles(given, value, [], [0.5]).select(F.col("quantiles")[0])
+            lookup = lookup.withColumn(f"_m{i}", whole.scalar())
+            continue
+        of_groups = given.join(lookup.select(*keys).distinct(), list(keys), "left_semi")
+        medians = exact_quantiles(of_groups, value, keys, [0.5]).select(*keys, F.col("quantiles")[0].alias(f"_m{i}"))
+        known = [F.col(f"l.{k}") == F.col(f"m.{k}") for k in keys]
+        lookup = lookup.alias("l").join(medians.alias("m"), known, "left").select("l.*", f"_m{i}")
     imputed = F.coalesce(*[F.col(f"_m{i}") for i in range(len(levels))])
     if scale is not None:
         imputed = F.round(imputed.cast("decimal(38,6)"), scale)
-    filled = filled.withColumn(out, F.coalesce(F.col(value).cast(cast), imputed.cast(cast)))
-    filled = filled.withColumn("was_filled", F.col(value).isNull() & F.col(out).isNotNull())
-    return filled.drop(*[f"_m{i}" for i in range(len(levels))])
+    filled = (missing.alias("d").join(lookup.alias("k"), same_keys("d", "k", fine), "left")
+              .select("d.*", imputed.cast(cast).alias(out)))
+    return (given.withColumns({out: F.col(value).cast(cast), "was_filled": F.lit(False)})
+            .unionByName(filled.withColumn("was_filled", F.col(out).isNotNull())))
 
 
 FILL_STATISTICS = {"mean": F.avg, "median": F.median, "mode": F.mode}

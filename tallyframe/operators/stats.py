@@ -15,33 +15,49 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.stats import t_two_sided_p
 from tallyframe.operators.joins import broadcast_if_small
+from tallyframe.operators.quantiles import exact_quantiles, same_keys
 
 WELCH_COLUMNS = ["n_a", "n_b", "mean_a", "mean_b", "t", "dof", "p_value", "significant"]
 
 
-def welch_t_test(df: DataFrame, value: str, group: str, a, b, alpha: float = 0.05) -> DataFrame:
+def welch_figures(samples: DataFrame, alpha: float = 0.05, alternative: str = "two-sided") -> DataFrame:
+    """Add ``t``, ``dof``, ``p_value`` and ``significant`` to rows that describe two samples each.
+
+    A row holds ``n_a``, ``mean_a``, ``var_a`` (sample variance) and the same
+    of b. With ``v = var / n``: ``t = (mean_a - mean_b) / sqrt(v_a + v_b)`` and
+    ``dof = (v_a + v_b)^2 / (v_a^2/(n_a-1) + v_b^2/(n_b-1))``. The p-value is
+    the chance of a t as far from 0 (``two-sided``), at least as large
+    (``greater``) or at most as large (``less``). All four are NULL when a
+    side has fewer than two values or both variances are 0.
+    """
+    if alternative not in ("two-sided", "greater", "less"):
+        raise ValueError(f"unknown alternative {alternative!r}")
+    va, vb = F.col("var_a") / F.col("n_a"), F.col("var_b") / F.col("n_b")
+    ok = (F.col("n_a") >= 2) & (F.col("n_b") >= 2) & ((F.col("var_a") > 0) | (F.col("var_b") > 0))
+    out = samples.withColumns({
+        "t": F.when(ok, (F.col("mean_a") - F.col("mean_b")) / F.sqrt(va + vb)),
+        "dof": F.when(ok, F.pow(va + vb, 2) / (F.pow(va, 2) / (F.col("n_a") - 1) + F.pow(vb, 2) / (F.col("n_b") - 1)))})
+    p = t_two_sided_p("t", "dof")
+    if alternative != "two-sided":
+        expected = F.col("t") >= 0 if alternative == "greater" else F.col("t") <= 0
+        p = F.when(expected, p / 2).otherwise(1 - p / 2)
+    return out.withColumn("p_value", p).withColumn("significant", F.col("p_value") < F.lit(alpha))
+
+
+def welch_t_test(df: DataFrame, value: str, group: str, a, b, alpha: float = 0.05,
+                 alternative: str = "two-sided", by: Sequence[str] = ()) -> DataFrame:
     """Welch's two-sample t-test of ``value`` between ``group == a`` and ``group == b``.
 
-    With ``v = s^2 / n``: ``t = (mean_a - mean_b) / sqrt(v_a + v_b)`` and
-    ``dof = (v_a + v_b)^2 / (v_a^2/(n_a-1) + v_b^2/(n_b-1))``; the p-value is
-    two-sided from Student's t. ``t``, ``dof``, ``p_value`` and
-    ``significant`` are NULL when a side has fewer than two values or both
-    variances are 0. One aggregation pass; NULL values are dropped.
+    One row, or with ``by`` one for each of its groups that has a value on
+    either side. See :func:`welch_figures` for the figures. One aggregation
+    pass; NULL values are dropped.
     """
     x = F.col(value).cast("double")
-    ga, gb = F.col(group) == F.lit(a), F.col(group) == F.lit(b)
-    xa, xb = F.when(ga, x), F.when(gb, x)
-    s = df.agg(F.count(xa).alias("n_a"), F.count(xb).alias("n_b"),
-               F.avg(xa).alias("mean_a"), F.avg(xb).alias("mean_b"),
-               F.var_samp(xa).alias("_var_a"), F.var_samp(xb).alias("_var_b"))
-    va = F.col("_var_a") / F.col("n_a")
-    vb = F.col("_var_b") / F.col("n_b")
-    ok = (F.col("n_a") >= 2) & (F.col("n_b") >= 2) & ((F.col("_var_a") > 0) | (F.col("_var_b") > 0))
-    s = (s.withColumn("t", F.when(ok, (F.col("mean_a") - F.col("mean_b")) / F.sqrt(va + vb)))
-          .withColumn("dof", F.when(ok, F.pow(va + vb, 2) / (F.pow(va, 2) / (F.col("n_a") - 1)
-                                                             + F.pow(vb, 2) / (F.col("n_b") - 1)))))
-    s = s.withColumn("p_value", t_two_sided_p("t", "dof"))
-    return s.withColumn("significant", F.col("p_value") < F.lit(alpha)).select(*WELCH_COLUMNS)
+    xa, xb = F.when(F.col(group) == F.lit(a), x), F.when(F.col(group) == F.lit(b), x)
+    samples = df.where(F.col(group).isin(a, b) & x.isNotNull()).groupBy(*by).agg(
+        F.count(xa).alias("n_a"), F.count(xb).alias("n_b"), F.avg(xa).alias("mean_a"), F.avg(xb).alias("mean_b"),
+        F.var_samp(xa).alias("var_a"), F.var_samp(xb).alias("var_b"))
+    return welch_figures(samples, alpha, alternative).select(*by, *WELCH_COLUMNS)
 
 
 def distribution_summary(df: DataFrame, value: str, by: str) -> DataFrame:
@@ -51,17 +67,18 @@ def distribution_summary(df: DataFrame, value: str, by: str) -> DataFrame:
     Skewness ``S = m3 / m2^1.5`` and kurtosis ``K = m4 / m2^2 - 3`` use
     population moments; ``jb = n/6 (S^2 + K^2/4)`` and ``p = exp(-jb/2)``.
     Moments are NULL for fewer than two values or zero variance. Quartiles
-    are exact, interpolated percentiles.
+    are exact and interpolated. ``df`` is read twice.
     """
     x = F.col(value).cast("double")
+    quartiles = exact_quantiles(df, value, [by], [0.25, 0.5, 0.75])
     s = (df.where(x.isNotNull()).groupBy(by)
            .agg(F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("stddev"),
                 F.var_pop(x).alias("_m2"),
-                F.percentile(x, [0.25, 0.5, 0.75]).alias("_q"),
                 F.skewness(x).alias("_s"), F.kurtosis(x).alias("_k")))
+    s = s.alias("s").join(quartiles.alias("q"), same_keys("s", "q", [by]), "left").select("s.*", "quantiles")
     ok = (F.col("n") >= 2) & (F.col("_m2") > 0)
-    s = (s.withColumn("q1", F.col("_q")[0]).withColumn("median", F.col("_q")[1])
-          .withColumn("q3", F.col("_q")[2])
+    s = (s.withColumn("q1", F.col("quantiles")[0]).withColumn("median", F.col("quantiles")[1])
+          .withColumn("q3", F.col("quantiles")[2])
           .withColumn("skewness", F.when(ok, F.col("_s")))
           .withColumn("kurtosis", F.when(ok, F.col("_k")))
           .withColumn("jb", F.col("n") / 6.0 * (F.pow("skewness", 2) + F.pow("kurtosis", 2) / 4.0))

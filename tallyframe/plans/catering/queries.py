@@ -25,8 +25,8 @@ MAX_SEATS = 500
 PRICE_EDGES = (500, 1000, 2000, 4000)
 
 
-def prepare_places(raw: DataFrame) -> DataFrame:
-    """Typed, de-duplicated places.
+def prepare_places(raw: DataFrame, *more: str) -> DataFrame:
+    """Typed, de-duplicated places, with ``more`` columns of the kept rows as they are.
 
     ``name_norm`` is the name trimmed, with inner white space collapsed and
     lower-cased (Unicode-aware). Rows with equal (name_norm, address) are one
@@ -47,7 +47,7 @@ def prepare_places(raw: DataFrame) -> DataFrame:
         "place_id", "name", "name_norm", "category", "address", "district", "hours",
         F.coalesce(F.col("hours").contains(ROUND_THE_CLOCK), F.lit(False)).alias("open_24h"),
         "rating", "middle_avg_bill", "chain",
-        F.when(F.col("seats") <= MAX_SEATS, F.col("seats")).cast("int").alias("seats"), "lat", "lng")
+        F.when(F.col("seats") <= MAX_SEATS, F.col("seats")).cast("int").alias("seats"), "lat", "lng", *more)
 
 
 def _places(spark, tables_dir) -> DataFrame:
@@ -130,7 +130,46 @@ def rating_histogram(spark: SparkSession, tables_dir: str, bins: int = 20) -> Da
 
 def seats_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fill missing seats with the median of the category and district, else of the category."""
-    places = _places(spark, tables_dir).select("place_id", "category", "district", "seats")
+    places = store.materialize(_places(spark, tables_dir).select("place_id", "category", "district", "seats"))
     out = cleaning.median_fill(places, "seats", [["category", "district"], ["category"]],
                                out="seats_filled", scale=0, cast="int")
     return out.select("place_id", "category", "district", "seats", "seats_filled", "was_filled")
+
+
+FILLABLE = ["hours", "price", "middle_avg_bill", "seats"]
+
+
+def complete_places(places: DataFrame) -> DataFrame:
+    """Replace every missing value of prepared places; ``filled`` lists the columns that were.
+
+    Missing hours become 'unknown', a missing price class the commonest one of
+    the category (ties: the smallest), else of all places. A missing bill or
+    seat count becomes the median of the category and district, else of the
+    category, else of all places. All are taken from values that were given. A
+    column without any value stays NULL.
+    """
+    places = store.materialize(places.select("place_id", "name", "category", "district", *FILLABLE))
+    prices = places.where("price is not null").groupBy("category", "price").agg(F.count("*").alias("_n"))
+    totals = prices.groupBy("price").agg(F.sum("_n").alias("_n"))
+    commonest = F.min(F.struct(-F.col("_n"), "price"))["price"]
+    of_category = prices.groupBy("category").agg(commonest.alias("_price"))
+    out = (places.alias("p").join(of_category.alias("c"), F.col("p.category") == F.col("c.category"), "left")
+           .select("p.*", "_price"))
+    out = out.withColumns({"_hours": F.coalesce("hours", F.lit("unknown")),
+                           "_price": F.coalesce("price", "_price", totals.agg(commonest).scalar())})
+    levels = [["category", "district"], ["category"], []]
+    for column, scale, kind in (("middle_avg_bill", None, "double"), ("seats", 0, "int")):
+        out = store.materialize(
+            cleaning.median_fill(out, column, levels, out=f"_{column}", scale=scale, cast=kind).drop("was_filled"))
+    changed = F.array(*[F.when(F.col(c).isNull() & F.col(f"_{c}").isNotNull(), F.lit(c)) for c in FILLABLE])
+    return out.select("place_id", "name", "category", "district", *[F.col(f"_{c}").alias(c) for c in FILLABLE],
+                      F.array_compact(changed).alias("filled"))
+
+
+def places_complete_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the complete place table, and beside it how many values of each column were filled."""
+    path = job_dir(spark, "catering_places_complete", tables_dir)
+    version = store.commit_table(complete_places(prepare_places(read_table(spark, tables_dir, "catering_places"), "price")), path)
+    complete = store.read_version(spark, path, version)
+    store.commit_table(complete.agg(*[F.count_if(F.array_contains("filled", c)).alias(c) for c in FILLABLE]), f"{path}_filled")
+    return complete

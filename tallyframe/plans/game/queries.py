@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import ratio
-from tallyframe.operators import cleaning, profiling, ranking
+from tallyframe.functions.stats import chi_square_tail
+from tallyframe.operators import cleaning, profiling, ranking, stats
 from tallyframe.operators.joins import broadcast_if_small
+from tallyframe.operators.quantiles import exact_quantiles
 from tallyframe.session import job_dir
 from tallyframe.sources import store
 from tallyframe.sources.tables import SCHEMAS, read_table, table_rows
@@ -133,10 +135,13 @@ def payer_share_by_dimension(spark: SparkSession, tables_dir: str,
 def purchase_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, sum, extremes, mean, exact median and sample deviation of cost, zeros included."""
     a = F.col("amount")
-    return _t(spark, tables_dir, "game_purchases").where(a.isNotNull()).agg(
+    purchases = _t(spark, tables_dir, "game_purchases").where(a.isNotNull())
+    figures = purchases.agg(
         F.count(a).alias("purchases"), F.sum(a).alias("total_amount"), F.min(a).alias("min_amount"),
-        F.max(a).alias("max_amount"), F.avg(a).alias("avg_amount"), F.median(a).alias("median_amount"),
-        F.stddev_samp(a).alias("stddev_amount"))
+        F.max(a).alias("max_amount"), F.avg(a).alias("avg_amount"), F.stddev_samp(a).alias("stddev_amount"))
+    median = exact_quantiles(purchases, "amount", [], [0.5]).select(F.col("quantiles")[0]).scalar()
+    return figures.select("purchases", "total_amount", "min_amount", "max_amount", "avg_amount",
+                          median.alias("median_amount"), "stddev_amount")
 
 
 def purchase_median_approx(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -276,3 +281,58 @@ def race_uplift(spark: SparkSession, tables_dir: str, metric: str = "spend_per_b
               else F.max(F.when(F.col("race_name") == baseline, F.col("value"))))
     out = act.withColumn("baseline_value", chosen.over(first))
     return out.withColumn("uplift", F.try_divide(F.col("value"), F.col("baseline_value")) - F.lit(1.0))
+
+
+def race_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare spending between every two races, each serving once as the baseline.
+
+    Three metrics: spend and purchases per buyer, and the amount of a
+    purchase. Each pair has its means, the uplift over the baseline and a
+    Welch test of the difference. Players of an unknown race form one of their
+    own, and races of equal name are one.
+    """
+    races = broadcast_if_small(_t(spark, tables_dir, "game_races"), rows=table_rows(spark, tables_dir, "game_races"))
+    players = _t(spark, tables_dir, "game_players").join(races, "race_id", "left").select("user_id", "race_name")
+    bought = _paid(spark, tables_dir).select("user_id", "amount").join(players, "user_id")
+    per_buyer = bought.groupBy("user_id", "race_name").agg(F.sum("amount").alias("spend_per_buyer"),
+                                                           F.count("*").cast("double").alias("purchases_per_buyer"))
+
+    def samples(values: DataFrame, column: str, metric: str) -> DataFrame:
+        return values.groupBy("race_name").agg(F.lit(metric).alias("metric"), F.count(column).alias("n"),
+                                               F.avg(column).alias("mean"), F.var_samp(column).alias("var"))
+
+    each = store.materialize(samples(per_buyer, "spend_per_buyer", "spend_per_buyer")
+                             .unionByName(samples(per_buyer, "purchases_per_buyer", "purchases_per_buyer"))
+                             .unionByName(samples(bought, "amount", "avg_purchase")))
+    side = {x: each.select("metric", *[F.col(c).alias(f"{c}_{x}") for c in ("race_name", "n", "mean", "var")]) for x in "ab"}
+    pairs = side["a"].join(side["b"], "metric").where(~F.col("race_name_a").eqNullSafe(F.col("race_name_b")))
+    return stats.welch_figures(pairs).select(
+        "metric", F.col("race_name_a").alias("race_name"), F.col("race_name_b").alias("baseline_race"),
+        F.col("mean_a").alias("value"), F.col("mean_b").alias("baseline_value"),
+        (F.try_divide("mean_a", "mean_b") - 1).alias("uplift"), "t", "dof", "p_value", "significant")
+
+
+def payment_independence(spark: SparkSession, tables_dir: str,
+                         dimensions=("race_id", "class_id", "country_code")) -> DataFrame:
+    """Chi-square tests of whether a player's race, class or country influences paying and buying.
+
+    Players are counted per dimension value and outcome; Cramer's V tells how
+    strong the influence is, from 0 to 1. The test is NULL for a single group
+    or if all players share the outcome.
+    """
+    buyers = _paid(spark, tables_dir).select("user_id").distinct().withColumn("buyer", F.lit(True))
+    players = _t(spark, tables_dir, "game_players").join(buyers, "user_id", "left").select(
+        "payer", "buyer", *[F.col(d).cast("string").alias(d) for d in dimensions])
+    groups = (players.unpivot(["payer", "buyer"], list(dimensions), "dimension", "value").groupBy("dimension", "value")
+              .agg(F.count("*").alias("_n"), F.count_if("payer").alias("payer"), F.count_if("buyer").alias("buyer"))
+              .unpivot(["dimension", "value", "_n"], ["payer", "buyer"], "outcome", "_yes"))
+    whole = Window.partitionBy("outcome", "dimension")
+    groups = groups.withColumn("_rate", F.sum("_yes").over(whole) / F.sum("_n").over(whole))
+    expected = F.col("_n") * F.col("_rate")
+    tests = groups.groupBy("outcome", "dimension").agg(
+        F.sum("_n").alias("players"), F.count("*").alias("groups"),
+        F.sum(F.try_divide(F.pow(F.col("_yes") - expected, F.lit(2.0)), expected * (1 - F.col("_rate")))).alias("chi2"))
+    tests = (tests.withColumn("chi2", F.when(F.col("groups") > 1, F.col("chi2"))).withColumn("dof", F.col("groups") - 1)
+             .withColumn("p_value", F.when(F.col("chi2").isNotNull(), chi_square_tail("chi2", "dof"))))
+    return tests.select("outcome", "dimension", "players", "groups", "chi2", "dof", "p_value",
+                        (F.col("p_value") < 0.05).alias("significant"), F.sqrt(F.col("chi2") / F.col("players")).alias("cramers_v"))

@@ -11,6 +11,7 @@ come from a spreadsheet export (``walk_visits``) with text dates and prices;
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -286,40 +287,29 @@ MART_COLUMNS = ["grain", "period", "city", "revenue", "services", "clients", "wa
                 "unclosed"]
 
 
-def _periods(date: Column) -> Column:
-    """One (grain, period) struct per grain for a date, for exploding."""
-    return F.explode(F.array(*[F.struct(F.lit(g).alias("grain"), period_start(date, g).alias("period"))
-                                for g in GRAINS]))
-
-
 def dashboard_mart(walks: DataFrame, requests: DataFrame) -> DataFrame:
     """Service and demand measures per grain, period and city (NULL city = all).
 
-    Each row is expanded once per grain and aggregated with grouping sets
-    ``(grain, period, city)`` and ``(grain, period)``, so distinct clients and
-    walkers are recomputed at the all-cities level rather than summed. The
-    walk and request aggregates are then outer-joined.
+    Walks and requests are first added up per day and city, and clients and
+    walkers reduced to one row per day and city. Only these rows are repeated
+    for the grains. Distinct clients and walkers are counted anew at every
+    level rather than added up.
     """
-    w = walks.select(_periods(F.col("walk_date")).alias("p"), "city", "revenue", "client_id", "walker_id").select(
-        "p.grain", "p.period", "city", "revenue", "client_id", "walker_id")
-    wagg = w.groupingSets([["grain", "period", "city"], ["grain", "period"]], "grain", "period", "city").agg(
-        F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.count(F.lit(1)).alias("services"),
-        F.count_distinct("client_id").alias("clients"), F.count_distinct("walker_id").alias("walkers"))
-    r = requests.select(_periods(F.to_date("request_ts")).alias("p"), "city", "status").select(
-        "p.grain", "p.period", "city", "status")
-    ragg = r.groupingSets([["grain", "period", "city"], ["grain", "period"]], "grain", "period", "city").agg(
-        F.count(F.lit(1)).alias("inquiries"), F.count_if(F.col("status") != "inquiry").alias("orders"),
-        F.count_if(F.col("status") == "unclosed").alias("unclosed"))
-    a, b = wagg.alias("a"), ragg.alias("b")
-    cond = [F.col("a.grain") == F.col("b.grain"), F.col("a.period") == F.col("b.period"),
-            F.col("a.city").eqNullSafe(F.col("b.city"))]
-    j = a.join(b, cond, "full")
-    zero = F.lit(0).cast("bigint")
-    return j.select(F.coalesce("a.grain", "b.grain").alias("grain"), F.coalesce("a.period", "b.period").alias("period"),
-                    F.when(F.col("a.grain").isNotNull(), F.col("a.city")).otherwise(F.col("b.city")).alias("city"),
-                    F.coalesce("revenue", F.lit(0).cast("decimal(28,2)")).alias("revenue"),
-                    *[F.coalesce(c, zero).alias(c) for c in ("services", "clients", "walkers", "inquiries", "orders",
-                                                             "unclosed")])
+    walks = store.materialize(walks.select(F.col("walk_date").alias("day"), "city", "revenue", "client_id", "walker_id"))
+    parts = [
+        walks.groupBy("day", "city").agg(F.sum("revenue").alias("revenue"), F.count("*").alias("services")),
+        walks.select("day", "city", "client_id").distinct(),
+        walks.select("day", "city", "walker_id").distinct(),
+        requests.groupBy(F.to_date("request_ts").alias("day"), "city").agg(
+            F.count("*").alias("inquiries"), F.count_if(F.col("status") != "inquiry").alias("orders"),
+            F.count_if(F.col("status") == "unclosed").alias("unclosed"))]
+    days = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    periods = F.inline(F.array(*[F.struct(F.lit(g).alias("grain"), period_start("day", g).alias("period")) for g in GRAINS]))
+    added = {c: F.coalesce(F.sum(c), F.lit(0)) for c in ("services", "inquiries", "orders", "unclosed")}
+    return days.select("*", periods).groupingSets([["grain", "period", "city"], ["grain", "period"]], "grain", "period", "city").agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+        F.count_distinct("client_id").alias("clients"), F.count_distinct("walker_id").alias("walkers"),
+        *[total.alias(c) for c, total in added.items()]).select(*MART_COLUMNS)
 
 
 def dashboard_mart_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -461,27 +461,21 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return table.where(F.col("status") == "quarantine").select(*ORDER_COLUMNS, "reason")
 
 
-def upsert_orders(spark: SparkSession, path: str, batch: DataFrame) -> str:
+MERGES_KEPT = 20
+
+
+def upsert_orders(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Merge ``batch`` into the committed order table at ``path`` by order_id.
 
     A batch order replaces the stored row with the same id, new ids are
-    added and stored ids absent from the batch stay. The merged table is
-    committed as a new version in one step, so a merge stopped part-way
-    leaves the previous version in force, and repeating a merge gives the
-    same table (replacing a row by itself changes nothing). Stored rows are
-    kept with a left anti join against the batch keys; a small batch's keys
-    are broadcast, a large one is shuffle-joined. The batch is materialised
-    once, since its size, its keys and its rows are each read.
+    added and stored ids absent from the batch stay. Only the batch is
+    written; reading the table puts the merges together, and every
+    ``MERGES_KEPT`` merges they are written as one. A merge is committed in one
+    step, so one stopped part-way changes nothing, and repeating a merge gives
+    the same table (replacing a row by itself changes nothing).
     """
-    batch = store.materialize(batch.select(*ORDER_COLUMNS).dropDuplicates(["order_id"]))
-    version = store.latest_version(spark, path)
-    if version is None:
-        merged = batch
-    else:
-        stored = store.read_committed(spark, path, SCHEMAS["ticket_purchases"])
-        keys = broadcast_if_small(batch.select("order_id"))
-        merged = stored.join(keys, "order_id", "left_anti").unionByName(batch)
-    return store.commit_table(merged, path)
+    store.commit_table(batch.select(*ORDER_COLUMNS).dropDuplicates(["order_id"]), path, merge_on="order_id")
+    store.fold_versions(spark, path, most=MERGES_KEPT)
 
 
 UPSERT_SPLIT = dt.date(2024, 9, 1)
@@ -499,8 +493,8 @@ def upsert_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch = clean_orders(raw.where(~(F.col("created_dt_msk") < F.lit(UPSERT_SPLIT))
                                    | F.col("created_dt_msk").isNull()))
     store.commit_table(stored, path)
-    version = upsert_orders(spark, path, batch)
-    return store.read_version(spark, path, version, SCHEMAS["ticket_purchases"]).select(*ORDER_COLUMNS)
+    upsert_orders(spark, path, batch)
+    return store.read_committed(spark, path, SCHEMAS["ticket_purchases"]).select(*ORDER_COLUMNS)
 
 
 def csv_import_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -748,7 +742,8 @@ def order_intervals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moments, quartiles and a Jarque-Bera check of rouble revenue per device."""
-    return stats.distribution_summary(_rouble_orders(spark, tables_dir, "device_type_canonical"), "revenue_rub", "device_type_canonical")
+    orders = store.materialize(_rouble_orders(spark, tables_dir, "device_type_canonical").select("device_type_canonical", "revenue_rub"))
+    return stats.distribution_summary(orders, "revenue_rub", "device_type_canonical")
 
 
 def revenue_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
@@ -799,3 +794,27 @@ def device_interval_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     users = single_device_users(clean_orders(_t(spark, tables_dir, "ticket_purchases"), SINGLE_DEVICE_COLUMNS))
     users = users.where(F.col("orders") >= 2)
     return stats.welch_t_test(users, "mean_interval_days", "device_type_canonical", "mobile", "desktop")
+
+
+def device_tests_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region: do mobile users order more than desktop users, and do their order intervals differ?
+
+    Users seen on several devices, in whatever region, are left out. Orders
+    are tested one-sided, mean days between a user's orders two-sided. Orders
+    of unknown regions form a region of their own.
+    """
+    orders = clean_orders(_t(spark, tables_dir, "ticket_purchases"), ["event_id", *SINGLE_DEVICE_COLUMNS])
+    device, when = F.col("device_type_canonical"), F.col("created_ts_msk")
+    users = (orders.join(_geo_lookup(spark, tables_dir, "region_name"), "event_id", "left")
+             .groupBy("user_id", "region_name", device)
+             .agg(F.count("*").alias("orders"), F.timestamp_diff("MICROSECOND", F.min(when), F.max(when)).alias("_span")))
+    of_user = Window.partitionBy("user_id")
+    users = users.withColumns({"_first": F.min(device).over(of_user), "_last": F.max(device).over(of_user)})
+    users = store.materialize(users.where("_first = _last").select(
+        "region_name", device, "orders",
+        F.when(F.col("orders") > 1, F.col("_span") / 86400e6 / (F.col("orders") - 1)).alias("interval_days")))
+    tests = [stats.welch_t_test(users, measure, "device_type_canonical", "mobile", "desktop", by=["region_name"],
+                                alternative=alternative)
+             .withColumns({"measure": F.lit(measure), "alternative": F.lit(alternative)})
+             for measure, alternative in (("orders", "greater"), ("interval_days", "two-sided"))]
+    return tests[0].unionByName(tests[1]).select("measure", "region_name", "alternative", *stats.WELCH_COLUMNS)
