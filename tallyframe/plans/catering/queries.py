@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import ratio
-from tallyframe.operators import cleaning, stats
+from tallyframe.operators import cleaning, regression, stats
 from tallyframe.session import job_dir
 from tallyframe.sources import store
 from tallyframe.sources.tables import read_table
@@ -173,3 +173,14 @@ def places_complete_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     complete = store.read_version(spark, path, version)
     store.commit_table(complete.agg(*[F.count_if(F.array_contains("filled", c)).alias(c) for c in FILLABLE]), f"{path}_filled")
     return complete
+
+
+def rating_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Effect on the rating of category, district, chain membership and bill, the others held equal.
+
+    The bill counts in thousands of roubles; places without one are left out.
+    """
+    places = _places(spark, tables_dir).select(
+        "rating", "category", "district", F.coalesce(F.col("chain") == 1, F.lit(False)).cast("int").alias("chain"),
+        (F.col("middle_avg_bill") / 1000).alias("middle_avg_bill"))
+    return regression.least_squares(places, "rating", ["category", "district"], "chain", "middle_avg_bill")
