@@ -60,7 +60,8 @@ def tagged_purchases(purchases: DataFrame, players: DataFrame, items: DataFrame,
              ("unknown_user", F.col("_known_user").isNull()),
              ("unknown_item", F.col("_known_item").isNull())]
     tagged = cleaning.tag_rows(checked, rules).select(*PURCHASE_COLUMNS, cleaning.REASON)
-    return cleaning.dedupe_tagged(tagged, "transaction_id")
+    # rows that share a transaction_id are copies, so removing repeated rows leaves one of each
+    return tagged.dropDuplicates()
 
 
 def purchases_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
