@@ -3,9 +3,10 @@
 A bounded sample of the vectors is divided again and again into clusters of
 like size; their centres head the posting lists. Every vector is listed under
 its nearest centre and, near a boundary, under others that are almost as near.
-A query visits the lists whose centre is within a fixed ratio of the nearest
-one's distance. Centres are found by walking a graph of neighbours that every
-task holds in memory.
+A query visits the lists whose centre is within a ratio of the nearest one's
+distance, up to a number of lists. Both follow from the table itself: the true
+neighbours of some queries show how far the others must look. Centres are found
+by walking a graph of neighbours that every task holds in memory.
 
 The measure is the largest inner product. One more component makes all vectors
 equally long, and then the largest product is also the shortest distance.
@@ -23,7 +24,10 @@ from pyspark.sql import functions as F
 
 LIST_SIZE = 256             # vectors that a posting list should have, replicas not counted
 MAX_CENTRES = 16_384        # beyond this many lists the lists grow instead, and are split into blocks
-BLOCK_ROWS = 4096           # vectors of a list that one task compares at once
+BLOCK_ROWS = 4096           # vectors of a list that stay together
+CELLS = 64                  # groups of blocks that tasks compare, at least
+CELL_ROWS = 65_536          # vectors that a cell should have at most
+TRIALS = 256                # queries whose true neighbours tell how many lists to visit
 SAMPLE_BYTES = 32 << 20     # of the sample that the centres are found on
 NEIGHBOURS = 24             # links of each centre in the graph
 STEPS = 8                   # centres that a walk visits at once
@@ -50,10 +54,16 @@ class Centres:
 
         All points walk the graph together: each follows the links of its best
         centres not yet visited, and keeps the ``beam`` nearest found, until
-        these have all been visited.
+        these have all been visited. Where that would look at as many centres
+        as there are, each point is compared with all of them instead.
         """
         n = len(self.points)
         beam = min(beam, n)
+        if beam * self.links.shape[1] >= n:
+            far = self.all_distances(points)
+            ids = np.argpartition(far, beam - 1, axis=1)[:, :beam]
+            ids = np.take_along_axis(ids, np.argsort(np.take_along_axis(far, ids, 1), axis=1, kind="stable"), 1)
+            return ids, np.take_along_axis(far, ids, 1)
         start = np.linspace(0, n - 1, min(max(ENTRIES, beam), n)).astype(np.intp)
         ids = np.repeat(start[None, :], len(points), axis=0)
         far = self._distances(points, ids)
@@ -69,6 +79,11 @@ class Centres:
             ids[open_rows], far[open_rows], visited[open_rows] = merged
         return ids, np.sqrt(np.maximum(far, 0))
 
+    def all_distances(self, points: np.ndarray) -> np.ndarray:
+        """Distance of each point from every centre."""
+        far = (points**2).sum(axis=1)[:, None] - 2 * points @ self.points.T + (self.points**2).sum(axis=1)
+        return np.sqrt(np.maximum(far, 0))
+
     def _distances(self, points: np.ndarray, ids: np.ndarray) -> np.ndarray:
         near = self.points[ids]
         return ((near - points[:, None, :]) ** 2).sum(axis=2)
@@ -144,15 +159,20 @@ def _graph(points: np.ndarray) -> np.ndarray:
     return np.hstack([near, back])
 
 
-def _listed(vectors: DataFrame, centres: Centres, query: bool, ratio: float, most: int, beam: int) -> DataFrame:
-    """A row for every list that a vector belongs in or, as a query, visits."""
+def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix."""
+    whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return whole.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _listed(vectors: DataFrame, centres: Centres, ratio: float, most: int) -> DataFrame:
+    """A row for every list that a vector belongs in."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for k in range(0, whole.num_rows, 512):
                 batch = whole.slice(k, 512)
-                points = np.stack(batch.column(1).to_numpy(zero_copy_only=False)).astype(np.float64)
-                ids, far = centres.search(centres.extended(points, query), beam)
+                ids, far = centres.search(centres.extended(_matrix(batch.column(1)), query=False), 32)
                 row, place = np.nonzero((far <= far[:, :1] * ratio + 1e-12)[:, :most])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[row, place].astype(np.int32)), batch.column(0).take(pa.array(row)),
@@ -161,27 +181,122 @@ def _listed(vectors: DataFrame, centres: Centres, query: bool, ratio: float, mos
     return vectors.select("id", "vector").mapInArrow(run, "list int, id long, vector array<double>")
 
 
+def _best(row: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` best different ids of each row."""
+    order = np.lexsort((ids, row))
+    row, ids, scores = row[order], ids[order], scores[order]
+    new = np.ones(len(row), dtype=bool)
+    new[1:] = (row[1:] != row[:-1]) | (ids[1:] != ids[:-1])
+    row, ids, scores = row[new], ids[new], scores[new]
+    order = np.lexsort((ids, -scores, row))
+    row, ids, scores = row[order], ids[order], scores[order]
+    first = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[first], ids[first], scores[first]
+
+
+def _top(points: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Places, ids and scores of the ``k`` vectors with the largest products for each point."""
+    scores = points @ vectors.T
+    best = np.argpartition(-scores, min(k, len(ids)) - 1, axis=1)[:, :k]
+    return np.repeat(np.arange(len(points)), best.shape[1]), ids[best].ravel(), np.take_along_axis(scores, best, 1).ravel()
+
+
+def _reach(vectors: DataFrame, listed: DataFrame, queries: DataFrame, centres: Centres, k: int,
+           recall: float) -> tuple[int, float]:
+    """How many lists, and up to which ratio of distances, queries must visit to find their neighbours.
+
+    Some queries are compared with all vectors. Where their true neighbours
+    are listed tells both bounds; each may lose half of what ``recall`` allows.
+    """
+    trial = queries.orderBy(F.xxhash64("id")).limit(TRIALS).select("id", "vector").toArrow()
+    if not trial.num_rows:
+        return 1, 1.0
+    own, points = trial.column("id").to_numpy(), _matrix(trial.column("vector"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        for batch in batches:
+            if batch.num_rows:
+                new = _top(points, _matrix(batch.column(1)), batch.column(0).to_numpy(), k + 1)
+                held = _best(*(np.concatenate(pair) for pair in zip(held, new)), k + 1)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in held], names=["trial", "id", "score"])
+
+    place = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("score"), "id"))
+    true = (vectors.select("id", "vector").mapInArrow(run, "trial long, id long, score double")
+            .withColumn("_place", place).where(F.col("_place") <= k + 1).select("trial", "id"))
+    where = listed.select("id", "list").join(F.broadcast(true), "id").select("trial", "id", "list").toArrow()
+    row, ids, lists = (where.column(x).to_numpy() for x in ("trial", "id", "list"))
+    row, ids, lists = (x[ids != own[row]] for x in (row, ids, lists))
+    if not len(row):
+        return 1, 1.0
+    far = centres.all_distances(centres.extended(points, query=True))
+    rank = np.argsort(np.argsort(far, axis=1), axis=1)[row, lists]
+    ratio = (far / np.maximum(far.min(axis=1, keepdims=True), 1e-12))[row, lists]
+    _, pair = np.unique(np.stack([row, ids]), axis=1, return_inverse=True)
+    share, needed = 1 - (1 - recall) / 2, []
+    for values in (rank + 1, ratio):
+        least = np.full(pair.max() + 1, np.inf)     # a neighbour is found in the first of its lists
+        np.minimum.at(least, pair.ravel(), values)
+        needed.append(np.quantile(least, share, method="higher"))
+    return int(needed[0]), float(needed[1])
+
+
+def _visits(queries: DataFrame, centres: Centres, ratio: float, most: int, first: np.ndarray, blocks: np.ndarray,
+            cells: int) -> DataFrame:
+    """For every query and every cell that it visits, the lists to look at there."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for k in range(0, whole.num_rows, 128):
+                batch = whole.slice(k, 128)
+                ids, far = centres.search(centres.extended(_matrix(batch.column(1)), query=True), most + 16)
+                row, place = np.nonzero((far <= far[:, :1] * ratio + 1e-12)[:, :most])
+                lists = ids[row, place]
+                times = np.minimum(blocks[lists], cells)
+                block = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                row, lists = np.repeat(row, times), np.repeat(lists, times)
+                cell = (first[lists] + block) % cells
+                order = np.lexsort((cell, row))
+                row, cell, lists = row[order], cell[order], lists[order]
+                starts = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (cell[1:] != cell[:-1])])[:len(row)])
+                of = pa.array(row[starts])
+                bounds = pa.array(np.append(starts, len(row)).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(cell[starts].astype(np.int32)), batch.column(0).take(of), batch.column(1).take(of),
+                     pa.ListArray.from_arrays(bounds, pa.array(lists.astype(np.int32)))],
+                    names=["cell", "id", "vector", "lists"])
+
+    return queries.select("id", "vector").mapInArrow(run, "cell int, id long, vector array<double>, lists array<int>")
+
+
 def _compare(k: int):
-    """Best ``k`` vectors of a block for each query that visits it."""
+    """Best ``k`` vectors of a cell for each query, from the lists that the query visits."""
     def run(key: tuple, listed: pa.Table, asking: pa.Table) -> pa.Table:
-        found = {"query": [], "id": [], "score": []}
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if listed.num_rows and asking.num_rows:
-            ids = listed.column("id").to_numpy()
-            vectors = np.stack(listed.column("vector").to_numpy())
+            listed = listed.sort_by("list")
+            ids, vectors = listed.column("id").to_numpy(), _matrix(listed.column("vector"))
+            heads, starts = np.unique(listed.column("list").to_numpy(), return_index=True)
+            ends = np.append(starts[1:], len(ids))
             for start in range(0, asking.num_rows, 1024):
                 part = asking.slice(start, 1024)
-                scores = np.stack(part.column("vector").to_numpy()) @ vectors.T
-                best = np.argpartition(-scores, min(k, len(ids)) - 1, axis=1)[:, :k]
-                found["query"].append(np.repeat(part.column("id").to_numpy(), best.shape[1]))
-                found["id"].append(ids[best].ravel())
-                found["score"].append(np.take_along_axis(scores, best, 1).ravel())
-        return pa.table({n: np.concatenate(v) if v else np.zeros(0, np.float64 if n == "score" else np.int64)
-                         for n, v in found.items()})
+                points, lists = _matrix(part.column("vector")), part.column("lists").combine_chunks()
+                row, visited = np.repeat(np.arange(len(points)), lists.value_lengths()), lists.flatten().to_numpy()
+                hits = []
+                for head, a, b in zip(heads, starts, ends):
+                    rows = row[visited == head]
+                    if len(rows):
+                        place, near, score = _top(points[rows], vectors[a:b], ids[a:b], k)
+                        hits.append((rows[place], near, score))
+                if hits:
+                    place, near, score = _best(*map(np.concatenate, zip(*hits)), k)
+                    found.append((part.column("id").to_numpy()[place], near, score))
+        return pa.table(dict(zip(("query", "id", "score"), map(np.concatenate, zip(*found)))))
     return run
 
 
 def nearest(vectors: DataFrame, is_query: str, k: int = 20, list_ratio: float = 1.1, max_replicas: int = 4,
-            query_ratio: float = 1.35, max_lists: int = 96) -> DataFrame:
+            query_ratio: float = 1.35, min_lists: int = 96, recall: float = 0.99) -> DataFrame:
     """The ``k`` rows with the largest inner product for each query row.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` is a condition
@@ -191,6 +306,10 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, list_ratio: float =
     that are null, zero, or of another length than most, or that hold a null
     or non-finite number, take no part. A repeated row counts once.
 
+    A query visits up to ``min_lists`` lists within ``query_ratio`` of the
+    nearest one's distance, or as many more and as much farther as it takes to
+    find the share ``recall`` of the true neighbours, measured on this table.
+
     Equal vectors are indexed and searched once and share the answer, so many
     copies of one vector make no long list.
     """
@@ -209,14 +328,22 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, list_ratio: float =
     centres = find_centres(different)
     if centres is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    listed = _listed(different, centres, False, list_ratio, max_replicas, 32).checkpoint()
-    blocks = listed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    listed = _listed(different, centres, list_ratio, max_replicas).checkpoint()
     queries = different.join(asked.select(F.col("query").alias("id")).distinct(), "id", "left_semi")
-    visits = (_listed(queries, centres, True, query_ratio, max_lists, max_lists + 16).join(F.broadcast(blocks), "list")
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks"))
-    listed = (listed.join(F.broadcast(blocks), "list")
-              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).drop("blocks"))
-    scored = (listed.groupBy("list", "block").cogroup(visits.groupBy("list", "block"))
+    lists, ratio = _reach(different, listed, queries, centres, k, recall)
+    rows = np.zeros(len(centres.points), dtype=np.int64)
+    for one in listed.groupBy("list").count().collect():
+        rows[one["list"]] = one["count"]
+    # long lists are divided into blocks, and the blocks dealt to the cells in turn
+    blocks, cells = -(-rows // BLOCK_ROWS), max(CELLS, int(-(-rows.sum() // CELL_ROWS)))
+    first = np.cumsum(blocks) - blocks
+    visits = _visits(queries, centres, max(ratio * (1 + 1e-9), query_ratio), max(lists, min_lists), first, blocks, cells)
+    places = vectors.sparkSession.createDataFrame(
+        pa.table({"list": pa.array(np.arange(len(rows)), pa.int32()), "first": first, "blocks": blocks}))
+    listed = (listed.join(F.broadcast(places), "list")
+              .select(((F.col("first") + F.pmod(F.xxhash64("id"), F.col("blocks"))) % cells).cast("int").alias("cell"),
+                      "list", "id", "vector"))
+    scored = (listed.groupBy("cell").cogroup(visits.groupBy("cell"))
               .applyInArrow(_compare(k + 1), "query long, id long, score double")
               .groupBy("query", "id").agg(F.max("score").alias("score")))
     best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))

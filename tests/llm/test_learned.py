@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyframe.llm import personal_data, posting_lists, site_quality, toxicity
@@ -112,3 +114,15 @@ def test_nearest_vectors(spark):
     few = posting_lists.nearest(table.where("vec_id in (0, 1, 2)"), "vec_id = 0", k=20).collect()
     assert sorted(r.vec_id for r in few) == [1, 2]
     assert posting_lists.nearest(table.limit(0), "vec_id % 20 = 0").count() == 0
+
+
+def test_nearest_among_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(posting_lists, "LIST_SIZE", 32)      # 940 lists
+    vectors = np.random.default_rng(5).normal(size=(30_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    found = posting_lists.nearest(table, "vec_id % 60 = 0", k=20).toPandas().groupby("query_id")["vec_id"].agg(set)
+    scores = vectors[::60] @ vectors.T
+    scores[np.arange(500), np.arange(0, 30_000, 60)] = -2
+    true = np.argsort(-scores, axis=1)[:, :20]
+    assert len(found) == 500 and sum(len(found[60 * i] & set(row)) for i, row in enumerate(true)) >= 0.98 * 20 * 500
