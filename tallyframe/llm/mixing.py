@@ -113,17 +113,18 @@ def mixed_documents(documents: DataFrame, weights: Sequence[float] = (5, 2, 1),
                     max_epochs: float = 2, seed: int = 17) -> DataFrame:
     """The mix itself: every document as often as the mix takes it, with all its columns.
 
-    A document taken in part gives its first words, joined by single spaces.
-    Documents of which nothing is taken, empty ones among them, are left out.
+    Documents are taken in whole. Of the bucket at the edge, a seeded hash
+    chooses the share that brings the source near its target. Documents that
+    are not taken, and empty ones, are left out.
     """
     docs = _sized(documents, seed)
     plan = materialize(_source_plan(materialize(docs.select("source", "_size", "_bucket")), weights, share, max_epochs))
-    words = F.split(F.btrim("text", F.lit(SPACES)), f"[{SPACES}]+")
-    rest = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
-    text = F.when(rest >= F.col("_size"), F.col("text")).otherwise(F.array_join(F.slice(words, 1, rest.cast("int")), " "))
-    copies = (_with_taken(docs, broadcast_if_small(plan)).where("_taken > 0")
-              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
-              .withColumn("text", text))
+    chance = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed + 1)), F.lit(1 << 30)) / (1 << 30)
+    once_more = (F.col("_bucket") < F.col("_edge")) | ((F.col("_bucket") == F.col("_edge")) & (chance < F.col("_part")))
+    times = (F.col("_whole") + F.coalesce(once_more, F.lit(False)).cast("int")).cast("int")
+    copies = (docs.where("_size > 0").join(broadcast_if_small(plan), F.col("source").eqNullSafe(F.col("_source")))
+              .withColumn("_times", times).where("_times > 0")
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))))
     if "n_chars" in documents.columns:
         copies = copies.withColumn("n_chars", F.length("text").cast("long"))
     return copies.select(*documents.columns)

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from tallyframe.llm.mixing import mix
+from tallyframe.llm.mixing import mix, mixed_documents
 
 
 def filled(sizes, weights, total, limit):
@@ -49,3 +49,14 @@ def test_one_source_and_empty_texts(documents):
     assert got[1].taken + got[4].taken == 9
     assert [r.taken for r in mix(documents([(1, None), (2, "")])).collect()] == [0, 0]
     assert mix(documents([])).count() == 0
+
+
+def test_mixed_documents_are_whole(documents):
+    rows = [(i, f"line {i}\n" + "w " * (20 + i % 37), f"s{i % 3}") for i in range(6000)]
+    texts, sizes, given = {r[0]: r[1] for r in rows}, defaultdict(int), defaultdict(int)
+    for r in mixed_documents(documents(rows)).collect():
+        assert r.text == texts[r.doc_id] and r.n_chars == len(r.text)
+        given[r.source] += len(r.text.split())
+    for r in mix(documents(rows)).collect():
+        sizes[r.source] = r.target
+    assert all(given[s] == pytest.approx(sizes[s], rel=0.005) for s in sizes)
