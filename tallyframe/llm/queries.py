@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import bpe, language_model, mixing, near_copies, page_text, personal_data, posting_lists, quality_rules, site_quality, toxicity
+from tallyframe.llm import (
+    archives, bpe, filter_audit, language_model, mixing, near_copies, page_text, personal_data, posting_lists, quality_rules, site_quality,
+    toxicity,
+)
 from tallyframe.sources.tables import table_path
 
 
@@ -83,3 +86,15 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings for every twentieth."""
     return posting_lists.nearest(_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five cleaning filters removes from each source, in every order of them."""
+    return filter_audit.audit_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives without repeated payloads, and list the records found in them."""
+    stored = archives.deduplicate(archives.write_archives(_table(spark, tables_dir, "pages")))
+    return archives.read_headers(stored).select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest",
+                                                F.col("type").alias("record_type"), "refers_to")

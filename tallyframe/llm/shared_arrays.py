@@ -21,7 +21,8 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an address, and the path on it."""
     if "://" not in uri and not uri.startswith("file:"):
         return fs.LocalFileSystem(), uri
     return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", uri))
@@ -33,7 +34,7 @@ def write_array(folder: str, array: np.ndarray) -> str:
     The name is new for each attempt, so a repeated task disturbs no file
     that another may be reading.
     """
-    system, path = _file_system(folder)
+    system, path = file_system(folder)
     system.create_dir(path)
     name = f"{uuid.uuid4().hex}.bin"
     with system.open_output_stream(f"{path}/{name}") as out:
@@ -48,7 +49,7 @@ def open_array(uri: str, dtype: type, columns: int = 1) -> np.ndarray:
     file without a name, which goes away with the process.
     """
     if uri not in _OPEN:
-        system, path = _file_system(uri)
+        system, path = file_system(uri)
         if system.get_file_info(path).size == 0:
             array = np.zeros(0, dtype)
         elif isinstance(system, fs.LocalFileSystem):
