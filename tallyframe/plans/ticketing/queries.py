@@ -21,6 +21,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyframe.functions.columns import period_start, ratio, relative_change, season, share_rounded, week_start
 from tallyframe.operators import cleaning, cohorts, currency, profiling, series, stats
@@ -28,7 +29,6 @@ from tallyframe.operators.joins import broadcast_if_small
 from tallyframe.session import job_dir
 from tallyframe.sources import store
 from tallyframe.sources.tables import ORDER_COLUMNS, SCHEMAS, read_table, table_rows
-from tallyframe.sources.text import read_delimited, write_delimited
 
 STUDY_START = dt.date(2024, 6, 1)
 STUDY_END = dt.date(2024, 10, 31)
@@ -461,52 +461,28 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return table.where(F.col("status") == "quarantine").select(*ORDER_COLUMNS, "reason")
 
 
-MERGES_KEPT = 20
+def merge_orders(path: str, batch: DataFrame, number: int) -> None:
+    """Merge ``batch`` into the order table at ``path`` by order_id.
 
-
-def upsert_orders(spark: SparkSession, path: str, batch: DataFrame) -> None:
-    """Merge ``batch`` into the committed order table at ``path`` by order_id.
-
-    A batch order replaces the stored row with the same id, new ids are
-    added and stored ids absent from the batch stay. Only the batch is
-    written; reading the table puts the merges together, and every
-    ``MERGES_KEPT`` merges they are written as one. A merge is committed in one
-    step, so one stopped part-way changes nothing, and repeating a merge gives
-    the same table (replacing a row by itself changes nothing).
-    """
-    store.commit_table(batch.select(*ORDER_COLUMNS).dropDuplicates(["order_id"]), path, merge_on="order_id")
-    store.fold_versions(spark, path, most=MERGES_KEPT)
-
-
-UPSERT_SPLIT = dt.date(2024, 9, 1)
-
-
-def upsert_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the orders dated before September, then merge the later ones in.
-
-    Both parts are cleaned first. The merge is committed atomically, and the
-    result equals cleaning the whole feed at once.
+    An order of the batch replaces the stored one with the same id, new ids
+    are added, and stored ids absent from the batch stay. Only the batch is
+    written, as the partition ``number``; later batches have higher numbers.
+    Writing one again, say after a stop part-way, replaces it.
     """
-    path = job_dir(spark, "ticket_orders_merged", tables_dir) + f"/run-{store.new_run_id()}"
-    raw = _t(spark, tables_dir, "ticket_purchases")
-    stored = clean_orders(raw.where(F.col("created_dt_msk") < F.lit(UPSERT_SPLIT)))
-    batch = clean_orders(raw.where(~(F.col("created_dt_msk") < F.lit(UPSERT_SPLIT))
-                                   | F.col("created_dt_msk").isNull()))
-    store.commit_table(stored, path)
-    upsert_orders(spark, path, batch)
-    return store.read_committed(spark, path, SCHEMAS["ticket_purchases"]).select(*ORDER_COLUMNS)
+    store.publish_partitions(batch.select(*ORDER_COLUMNS).withColumn("batch", F.lit(number).cast("bigint")), path, ["batch"])
 
 
-def csv_import_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the order table as delimited text, then load it with the declared schema.
+def merged_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The order table at ``path``: of each order the row that the latest batch brought.
 
-    Unparsable fields become NULL and their rows are counted in a side table
-    of rejected lines next to the export.
+    One grouped aggregation whose partial results combine before the shuffle.
+    Should a batch hold different rows for one order, the last in the order of
+    all columns counts.
     """
-    path = job_dir(spark, "ticket_orders_csv", tables_dir) + f"/run-{store.new_run_id()}"
-    write_delimited(_t(spark, tables_dir, "ticket_purchases"), f"{path}/export")
-    data, _ = read_delimited(spark, f"{path}/export", SCHEMAS["ticket_purchases"], rejects_path=f"{path}/rejects")
-    return data
+    stored = spark.read.schema(T.StructType(SCHEMAS["ticket_purchases"].fields + [T.StructField("batch", T.LongType())])).parquet(path)
+    others = [c for c in ORDER_COLUMNS if c != "order_id"]
+    newest = stored.groupBy("order_id").agg(F.max(F.struct("batch", *others)).alias("row"))
+    return newest.select("order_id", *[f"row.{c}" for c in others])
 
 
 PREPARED_COLUMNS = ["order_id", "user_id", "created_dt_msk", "created_ts_msk", "event_id", "currency_code",

@@ -1,13 +1,10 @@
 """Writing result tables.
 
-``commit_table`` publishes rows atomically: they go to a fresh version folder,
-and only after Spark's job commit has finished is the version appended to the
-table's commit log, together with the versions that it makes obsolete. Readers
-take the versions that no other replaces, so a job stopped part-way leaves no
-visible trace and a rerun simply commits a new version. A version either
-replaces the whole table or is merged into it by a key when the table is read;
-such a merge writes only its own rows, and merges that run at once lose
-nothing. Nothing is deleted; pruning old versions is left to the table's owner.
+``commit_table`` publishes a whole table atomically: the rows go to a fresh
+version folder, and only after Spark's job commit has finished is the version
+named in the table's log. Readers take the newest version named there, so a job
+stopped part-way leaves no visible trace and a rerun simply commits a new
+version. Nothing is deleted; pruning old versions is left to the table's owner.
 
 ``publish_partitions`` writes a partitioned table with dynamic partition
 overwrite: a refresh replaces exactly the partitions present in the new data
@@ -18,95 +15,42 @@ from __future__ import annotations
 
 import time
 import uuid
-from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.session import output_root
 
 _LOG = "_commits"
-_ENTRY = "version string, rank string, key string, replaces array<string>"
-
-
-def _new_version() -> str:
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def new_run_id() -> str:
-    """A fresh, sortable id for a run's own folder."""
-    return _new_version()
+    """A fresh, sortable id for a run's own folder or a table's version."""
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
 
 
-def _live(spark: SparkSession, path: str) -> list[Row]:
-    """Log entries of the versions in force, in the order in which later ones prevail."""
-    try:
-        log = spark.read.schema(_ENTRY).parquet(f"{path}/{_LOG}")
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return []
-        raise
-    replaced = log.select(F.explode("replaces").alias("version"))
-    entries = log.join(replaced, "version", "left_anti").select(*log.columns).orderBy("rank", "version").collect()
-    whole = [e for e in entries if e.key is None]
-    return [e for e in entries if e.key is not None or e is whole[-1]]
-
-
-def _commit(df: DataFrame, path: str, partition_by: list[str] | None, key: str | None,
-            replaces: list[Row], rank: str | None = None) -> str:
-    version = _new_version()
+def commit_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the new version of the table at ``path``; return the version."""
+    version = new_run_id()
     df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(f"{path}/v_{version}")
-    entry = df.sparkSession.createDataFrame([(version, rank or _new_version(), key, [e.version for e in replaces])], _ENTRY)
+    entry = df.sparkSession.createDataFrame([(version,)], "version string")
     entry.coalesce(1).write.mode("append").parquet(f"{path}/{_LOG}")
     return version
 
 
-def commit_table(df: DataFrame, path: str, partition_by: list[str] | None = None, merge_on: str | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``path``; return the version.
-
-    With ``merge_on`` the other rows of the table stay: a row of ``df``, in
-    which that column must be unique, replaces the one with an equal value.
-    """
-    return _commit(df, path, partition_by, merge_on, [] if merge_on else _live(df.sparkSession, path))
-
-
-def fold_versions(spark: SparkSession, path: str, most: int = 1) -> None:
-    """Write the merged versions of a table as one if there are more than ``most``.
-
-    A version that is merged in meanwhile stays in force.
-    """
-    live = _live(spark, path)
-    if len(live) > max(most, 1):
-        key = next(e.key for e in live if e.key is not None)
-        _commit(_merged(spark, path, live), path, None, key, live, live[-1].rank)
-
-
 def read_committed(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read the table at ``path`` as last committed."""
-    live = _live(spark, path)
-    if not live:
+    try:
+        version = spark.read.schema("version string").parquet(f"{path}/{_LOG}").agg(F.max("version")).first()[0]
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        version = None
+    if version is None:
         raise FileNotFoundError(f"no committed version of {path}")
-    return _merged(spark, path, live, schema)
-
-
-def _merged(spark: SparkSession, path: str, live: list[Row], schema: T.StructType | None = None) -> DataFrame:
-    """Rows of all versions, of those with equal keys the one that came last.
-
-    Only the keys of the merged versions are looked up; the oldest version,
-    which holds most rows, is read through that lookup and need not be shuffled
-    while it is small.
-    """
-    versions = [read_version(spark, path, e.version, schema) for e in live]
-    if len(versions) == 1:
-        return versions[0]
-    key = next(e.key for e in live if e.key is not None)
-    placed = [v.withColumn("_place", F.lit(i)) for i, v in enumerate(versions)]
-    last = reduce(DataFrame.unionByName, [v.select(key, "_place") for v in placed[1:]]).groupBy(key).agg(
-        F.max("_place").alias("_last"))
-    return (reduce(DataFrame.unionByName, placed).join(last, key, "left")
-            .where(F.col("_last").isNull() | (F.col("_last") == F.col("_place"))).select(*versions[0].columns))
+    return read_version(spark, path, version, schema)
 
 
 def read_version(spark: SparkSession, path: str, version: str, schema: T.StructType | None = None) -> DataFrame:

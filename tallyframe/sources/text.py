@@ -7,6 +7,8 @@ kept in a side output so that nothing is dropped silently.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,9 +27,6 @@ TEXT_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# An empty field is NULL and a quoted empty one an empty string. The reader
-# marks the latter with a control character, as it would make it NULL too.
-EMPTY_MARK = "\u0001"
 # A file whose fields may hold line breaks is read by one task, so files stay small.
 ROWS_PER_FILE = 500_000
 
@@ -51,14 +50,17 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
     raw text of rows with a field that did not parse (those fields are NULL
     in ``rows``) and all its fields as parsed.
     """
+    # An empty field is NULL and a quoted empty one an empty string. The reader
+    # would make both NULL, so it marks the latter by a text that no file holds.
+    empty = uuid.uuid4().hex
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
     raw = (spark.read.options(**TEXT_OPTIONS).option("sep", sep)
-                .option("multiLine", "true").option("emptyValue", EMPTY_MARK)
+                .option("multiLine", "true").option("emptyValue", empty)
                 .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
                 .option("enforceSchema", "false")
                 .schema(with_corrupt).csv(path))
     names = [f.name for f in schema.fields]
-    values = [F.when(F.col(f.name) == EMPTY_MARK, "").otherwise(F.col(f.name)).alias(f.name)
+    values = [F.when(F.col(f.name) == empty, "").otherwise(F.col(f.name)).alias(f.name)
               if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
     rows = raw.select(*values)
     # Every parsed field is kept beside the raw line: the reader only parses

@@ -134,24 +134,11 @@ def test_dashboard_counts_a_returning_client_once_a_week(spark):
     assert len(got) == 7 + 3 * 3    # seven days of a city or of all, and three rows for each longer period
 
 
-def test_merges_write_only_their_rows_and_none_is_lost(spark, tmp_path):
+def test_newest_committed_version_is_read(spark, tmp_path):
     path = str(tmp_path / "table")
-
-    def rows(*pairs):
-        return spark.createDataFrame(list(pairs), "k long, x string")
-
-    def now():
-        return {r.k: r.x for r in store.read_committed(spark, path).collect()}
-
-    store.commit_table(rows((1, "a"), (2, "a")), path)
-    version = store.commit_table(rows((2, "b"), (3, "b")), path, merge_on="k")
-    assert store.read_version(spark, path, version).count() == 2 and now() == {1: "a", 2: "b", 3: "b"}
-    seen = store._live(spark, path)
-    store.commit_table(rows((3, "c")), path, merge_on="k")
-    # versions are folded by someone who has not yet seen the last merge
-    store._commit(store._merged(spark, path, seen), path, None, "k", seen, seen[-1].rank)
-    assert now() == {1: "a", 2: "b", 3: "c"}
-    store.fold_versions(spark, path)
-    assert len(store._live(spark, path)) == 1 and now() == {1: "a", 2: "b", 3: "c"}
-    store.commit_table(rows((9, "z")), path)
-    assert now() == {9: "z"}
+    with pytest.raises(FileNotFoundError):
+        store.read_committed(spark, path)
+    store.commit_table(spark.range(3), path)
+    store.commit_table(spark.range(2), path)
+    spark.range(9).write.parquet(f"{path}/v_99999999T999999-stopped")   # written, but never committed
+    assert store.read_committed(spark, path).count() == 2

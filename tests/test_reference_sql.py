@@ -8,6 +8,7 @@ the small copy with NULLs, repeats and repeated keys are checked.
 from __future__ import annotations
 
 import importlib
+import pkgutil
 from importlib import resources
 
 import pytest
@@ -32,6 +33,13 @@ def _reports():
 REPORTS = _reports()
 
 
+def _function(domain, name):
+    """The report, from whichever module of its domain has it."""
+    package = importlib.import_module(f"tallyframe.plans.{domain}")
+    modules = (importlib.import_module(f"{package.__name__}.{m.name}") for m in pkgutil.iter_modules(package.__path__))
+    return next(getattr(m, name) for m in modules if hasattr(m, name))
+
+
 def test_every_domain_has_reports():
     assert {d for d, _ in REPORTS} == set(DOMAINS)
 
@@ -39,9 +47,8 @@ def test_every_domain_has_reports():
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("domain,name", REPORTS, ids=[f"{d}.{n}" for d, n in REPORTS])
 def test_matches_reference_sql(spark, duck_cache, domain, name, folder):
-    queries = importlib.import_module(f"tallyframe.plans.{domain}.queries")
     tables = data_dir(folder)
-    result = getattr(queries, name)(spark, tables)
+    result = _function(domain, name)(spark, tables)
     assert_same_rows(result, duck_cache(tables).execute(reference_sql(domain, name)))
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 from decimal import Decimal
 
-from tallyframe.sources import store
+from tallyframe.plans.ticketing.queries import merged_orders
 from tallyframe.sources.tables import SCHEMAS
 from tallyframe.streaming.order_feed import start_order_feed
 
@@ -25,9 +27,12 @@ def test_feed_merges_batches_and_replays_safely(spark, tmp_path):
     start_order_feed(spark, landing, table, ckpt).awaitTermination()
     spark.createDataFrame([order(2, "20.00"), order(3, "3.00")], schema).coalesce(1).write.mode("append").parquet(landing)
     start_order_feed(spark, landing, table, ckpt).awaitTermination()
-    got = {r["order_id"]: r["revenue"] for r in store.read_committed(spark, table).collect()}
-    assert got == {1: Decimal("1.00"), 2: Decimal("20.00"), 3: Decimal("3.00")}
-    # a fresh checkpoint replays every file one by one: every order stays exactly once
-    start_order_feed(spark, landing, table, str(tmp_path / "ckpt2"), max_files_per_batch=1).awaitTermination()
-    again = {r["order_id"]: r["revenue"] for r in store.read_committed(spark, table).collect()}
-    assert len(again) == 3 and again[1] == Decimal("1.00") and again[3] == Decimal("3.00")
+    want = {1: Decimal("1.00"), 2: Decimal("20.00"), 3: Decimal("3.00")}
+    assert {r["order_id"]: r["revenue"] for r in merged_orders(spark, table).collect()} == want
+    # without the record of the last batch it is replayed, and every order stays exactly once
+    last = max(glob.glob(f"{ckpt}/commits/[0-9]*"))
+    for name in (last, os.path.join(ckpt, "commits", f".{os.path.basename(last)}.crc")):
+        os.remove(name)
+    start_order_feed(spark, landing, table, ckpt).awaitTermination()
+    assert {r["order_id"]: r["revenue"] for r in merged_orders(spark, table).collect()} == want
+    assert merged_orders(spark, table).count() == 3

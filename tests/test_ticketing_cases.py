@@ -158,33 +158,16 @@ def test_clean_orders_quarantines_bad_rows(spark, tables):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, clean.collect()))
 
 
-def test_upsert_replaces_inserts_and_survives_a_stop(spark, tables):
-    from tallyframe.sources import store
+def test_merge_replaces_inserts_and_can_be_repeated(spark, tables):
     from tallyframe.sources.tables import SCHEMAS
     write, folder = tables
-    stored = [order(1, revenue="1.00"), order(2, revenue="2.00")]
-    batch = [order(2, revenue="20.00"), order(3, revenue="3.00")]
-    path = folder + "/merged"
-    store.commit_table(spark.createDataFrame(stored, SCHEMAS["ticket_purchases"]), path)
-    batch_df = spark.createDataFrame(batch, SCHEMAS["ticket_purchases"])
-    q.upsert_orders(spark, path, batch_df)
-    first = {r["order_id"]: r["revenue"] for r in store.read_committed(spark, path).collect()}
-    assert first == {1: Decimal("1.00"), 2: Decimal("20.00"), 3: Decimal("3.00")}
-    # a merge stopped after writing its files but before committing leaves an
-    # uncommitted version folder behind; it must stay invisible
-    batch_df.write.parquet(path + "/v_99999999T999999-stopped")
-    q.upsert_orders(spark, path, batch_df)
-    second = {r["order_id"]: r["revenue"] for r in store.read_committed(spark, path).collect()}
-    assert second == first
-
-
-def test_upsert_job_equals_cleaning_everything(spark):
-    from tests.conftest import data_dir
-    folder = data_dir("sf0.01")
-    merged = q.upsert_orders_job(spark, folder)
-    clean = q.clean_orders(q._t(spark, folder, "ticket_purchases"))
-    assert merged.count() == clean.count() == merged.select("order_id").distinct().count()
-    assert merged.exceptAll(clean).count() == 0 and clean.exceptAll(merged).count() == 0
+    path, schema = folder + "/merged", SCHEMAS["ticket_purchases"]
+    q.merge_orders(path, spark.createDataFrame([order(1, revenue="1.00"), order(2, revenue="2.00")], schema), 0)
+    batch = spark.createDataFrame([order(2, revenue="20.00"), order(3, revenue="3.00"), order(3, revenue="3.00")], schema)
+    for _ in range(2):
+        q.merge_orders(path, batch, 1)
+        got = sorted((r["order_id"], r["revenue"]) for r in q.merged_orders(spark, path).collect())
+        assert got == [(1, Decimal("1.00")), (2, Decimal("20.00")), (3, Decimal("3.00"))]
 
 
 def test_weekly_mart_republish_keeps_other_months(spark, tables):
@@ -204,13 +187,15 @@ def test_weekly_mart_republish_keeps_other_months(spark, tables):
     assert after == {D(2024, 6, 1): 5, D(2024, 7, 1): 1}
 
 
-def test_csv_import_round_trip_and_rejects(spark, tables):
-    write, folder = tables
-    rows = [order(1, revenue=None), order(2, partner='Билеты, "кассы"'), order(3)]
-    write("ticket_purchases", rows)
-    got = q.csv_import_job(spark, folder)
-    src = q._t(spark, folder, "ticket_purchases")
-    assert got.exceptAll(src).count() == 0 and src.exceptAll(got).count() == 0
+def test_text_export_round_trip_keeps_any_text(spark, tables, tmp_path):
+    from tallyframe.sources.tables import SCHEMAS
+    from tallyframe.sources.text import read_delimited, write_delimited
+    rows = [order(1, revenue=None), *[order(2 + i, partner=text) for i, text in enumerate(
+        ['Билеты, "кассы"', "", " ", "\u0001", "\u0001\u0001x", "a\nb\\"])]]
+    src = spark.createDataFrame(rows, SCHEMAS["ticket_purchases"])
+    write_delimited(src, str(tmp_path / "export"))
+    got, rejected = read_delimited(spark, str(tmp_path / "export"), SCHEMAS["ticket_purchases"], rejects_path=str(tmp_path / "bad"))
+    assert got.exceptAll(src).count() == 0 and src.exceptAll(got).count() == 0 and rejected.count() == 0
 
 
 def test_validity_report_counts_each_rule(spark, tables):
