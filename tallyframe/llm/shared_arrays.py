@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -63,3 +65,39 @@ def open_array(uri: str, dtype: type, columns: int = 1) -> np.ndarray:
             array = np.memmap(copy, dtype, "r")
         _OPEN[uri] = array.reshape(-1, columns) if columns > 1 else array
     return _OPEN[uri]
+
+
+class ArrayWriter:
+    """Appends arrays to a new file, whose ``name`` is new for each attempt of a task."""
+
+    def __init__(self, folder: str):
+        system, path = file_system(folder)
+        system.create_dir(path)
+        self.name, self._size = f"{uuid.uuid4().hex}.bin", 0
+        self._out = system.open_output_stream(f"{path}/{self.name}")
+
+    def __enter__(self) -> ArrayWriter:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._out.close()
+
+    def append(self, array: np.ndarray) -> int:
+        """Write an array; returns how many items came before it."""
+        start = self._size
+        if array.size:
+            self._out.write(memoryview(np.ascontiguousarray(array)).cast("B"))
+        self._size += array.size
+        return start
+
+
+@lru_cache(maxsize=64)
+def _opened(uri: str) -> pa.NativeFile:
+    system, path = file_system(uri)
+    return system.open_input_file(path)
+
+
+def read_slice(uri: str, dtype: type, start: int, size: int) -> np.ndarray:
+    """Read ``size`` items of a written array, from ``start`` on, and nothing else of the file."""
+    width = np.dtype(dtype).itemsize
+    return np.frombuffer(_opened(uri).read_at(size * width, start * width), dtype)
