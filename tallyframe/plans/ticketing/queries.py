@@ -755,8 +755,8 @@ def single_device_users(orders: DataFrame) -> DataFrame:
         F.timestamp_diff("MICROSECOND", F.min("created_ts_msk"), F.max("created_ts_msk")).alias("_span"))
     return (per_user.where(F.col("_dmin") == F.col("_dmax"))
                     .select("user_id", F.col("_dmin").alias("device_type_canonical"), "orders",
-                            F.when(F.col("orders") > 1, F.col("_span").cast("double") / 1e6 / (F.col("orders") - 1)
-                                   / 86400.0).alias("mean_interval_days")))
+                            F.when(F.col("orders") > 1, F.col("_span").cast("double") / (F.col("orders") - 1)
+                                   / 86400e6).alias("mean_interval_days")))
 
 
 def device_order_counts_test(spark: SparkSession, tables_dir: str) -> DataFrame:

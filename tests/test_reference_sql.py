@@ -17,6 +17,8 @@ from tallyframe.plans import reference_sql
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
+# columns that plain SQL can state, for reports with others besides
+STATED = {"device_rank_test": ["measure", "n_a", "n_b", "u", "superiority", "z"]}
 DOMAINS = ("ticketing", "game", "catering", "service")
 
 
@@ -49,6 +51,8 @@ def test_every_domain_has_reports():
 def test_matches_reference_sql(spark, duck_cache, domain, name, folder):
     tables = data_dir(folder)
     result = _function(domain, name)(spark, tables)
+    if name in STATED:
+        result = result.select(*STATED[name])
     assert_same_rows(result, duck_cache(tables).execute(reference_sql(domain, name)))
 
 
