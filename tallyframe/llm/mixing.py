@@ -105,7 +105,8 @@ def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     source make a source of their own; repeated rows count as rows.
     """
     docs = materialize(_sized(documents.select("doc_id", "source", "text"), seed).drop("text"))
-    return (_with_taken(docs, _source_plan(docs, weights, share, max_epochs))
+    plan = broadcast_if_small(materialize(_source_plan(docs, weights, share, max_epochs)))
+    return (_with_taken(docs, plan)
             .select("doc_id", "source", F.col("_size").alias("size"), "source_size", "target", F.col("_taken").alias("taken")))
 
 
@@ -117,7 +118,7 @@ def mixed_documents(documents: DataFrame, weights: Sequence[float] = (5, 2, 1),
     chooses the share that brings the source near its target. Documents that
     are not taken, and empty ones, are left out.
     """
-    docs = _sized(documents, seed)
+    docs = _sized(documents.select(F.struct("*").alias("_row"), "doc_id", "text", "source"), seed)
     plan = materialize(_source_plan(materialize(docs.select("source", "_size", "_bucket")), weights, share, max_epochs))
     chance = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed + 1)), F.lit(1 << 30)) / (1 << 30)
     once_more = (F.col("_bucket") < F.col("_edge")) | ((F.col("_bucket") == F.col("_edge")) & (chance < F.col("_part")))
@@ -126,5 +127,5 @@ def mixed_documents(documents: DataFrame, weights: Sequence[float] = (5, 2, 1),
               .withColumn("_times", times).where("_times > 0")
               .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))))
     if "n_chars" in documents.columns:
-        copies = copies.withColumn("n_chars", F.length("text").cast("long"))
-    return copies.select(*documents.columns)
+        copies = copies.withColumn("_row", F.col("_row").withField("n_chars", F.length("text").cast("long")))
+    return copies.select("_row.*")

@@ -12,6 +12,7 @@ the field adds must still pass its kind's own check.
 from __future__ import annotations
 
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,11 +28,13 @@ from tallyframe.llm.sampling import bounded_sample
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# starts only where a run of digits does, so a long run is read once
+IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*[0-9@]\S*")
-OUTSIDE = re.compile(r"^[^0-9A-Za-z+(]+|[^0-9A-Za-z)]+$")
+FIRST = frozenset(string.digits + string.ascii_letters + "+(")     # characters that a token may begin with
+LAST = frozenset(string.digits + string.ascii_letters + ")")       # and end with
 
 
 class Span(NamedTuple):
@@ -52,7 +55,7 @@ def luhn(digits: str) -> bool:
 
 def _valid(kind: str, text: str) -> bool:
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in text.split("."))
+        return all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in text.split("."))
     if kind == "card":
         return 14 <= len(digits := _digits(text)) <= 19 and luhn(digits)
     return kind != "phone" or 10 <= len(_digits(text)) <= 15
@@ -96,12 +99,14 @@ def tokens(text: str, spans: list[Span]) -> list[Token]:
     found, k = [], 0
     by_end = sorted(spans, key=lambda s: s.end)
     for match in TOKEN.finditer(text):
-        word = match[0]
-        inner = OUTSIDE.sub("", word)
-        if not inner:
+        start, end = match.span()
+        while start < end and text[start] not in FIRST:
+            start += 1
+        while start < end and text[end - 1] not in LAST:
+            end -= 1
+        if start == end:
             continue
-        start = match.start() + word.index(inner)
-        end = start + len(inner)
+        inner = text[start:end]
         while k < len(by_end) and by_end[k].end <= start:
             k += 1
         label = next((KINDS.index(s.kind) + 1 for s in by_end[k:k + 4] if s.start < end and start < s.end), 0)

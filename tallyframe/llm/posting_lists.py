@@ -195,10 +195,15 @@ def _best(row: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple
 
 
 def _top(points: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Places, ids and scores of the ``k`` vectors with the largest products for each point."""
-    scores = points @ vectors.T
-    best = np.argpartition(-scores, min(k, len(ids)) - 1, axis=1)[:, :k]
-    return np.repeat(np.arange(len(points)), best.shape[1]), ids[best].ravel(), np.take_along_axis(scores, best, 1).ravel()
+    """Places, ids and scores of the ``k`` vectors with the largest products for each point, ties to smaller ids.
+
+    A product of matrices may give equal vectors slightly different scores, so
+    all vectors about as good as the last are taken and scored by themselves.
+    """
+    scores, k = points @ vectors.T, min(k, len(ids))
+    last = np.partition(scores, -k, axis=1)[:, -k][:, None]
+    row, place = np.nonzero(scores >= last - 1e-9 * np.maximum(np.abs(last), 1e-30))
+    return _best(row, ids[place], np.einsum("ij,ij->i", points[row], vectors[place]), k)
 
 
 def _reach(vectors: DataFrame, listed: DataFrame, queries: DataFrame, centres: Centres, k: int,

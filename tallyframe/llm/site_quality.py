@@ -118,12 +118,13 @@ def assess(documents: DataFrame, model: QualityModel, host: str = "source", path
              .select("p._host", "p._path", F.col("n").alias("_n"), F.col("good").alias("_good"), "_host_share").checkpoint())
     of_path = _strength(sites.select(F.col("_n").alias("n"), F.col("_good").alias("good"), "_host_share"), F.col("_host_share"))
     sites = broadcast_if_small(sites)
-    same_site = F.col(f"d.{host}").eqNullSafe(F.col("s._host")) & F.col(f"d.{path}").eqNullSafe(F.col("s._path"))
+    same_site = F.col("d._own_host").eqNullSafe(F.col("s._host")) & F.col("d._own_path").eqNullSafe(F.col("s._path"))
     others = ((F.col("_good") - F.col("text_score") + of_path * F.col("_host_share")) / (F.col("_n") - 1 + of_path))
     kept_columns = [c for c in documents.columns if c not in ("text_score", "site_score", "score", "kept")]
     shift = _logit(F.col("site_score")) - float(np.log(overall / (1 - overall)))
-    return (with_features(documents.select(*kept_columns)).withColumn("text_score", model.chance()).alias("d").join(sites.alias("s"), same_site)
+    rows = documents.select(F.struct(*kept_columns).alias("_row"), F.col(host).alias("_own_host"), F.col(path).alias("_own_path"), "text")
+    return (with_features(rows).withColumn("text_score", model.chance()).alias("d").join(sites.alias("s"), same_site)
             .withColumn("site_score", F.greatest(F.lit(1e-4), F.least(F.lit(1 - 1e-4), others)))
             .withColumn("score", 1 / (1 + F.exp(-(_logit(F.col("text_score")) + shift))))
             .withColumn("kept", F.col("score") >= keep_at)
-            .select(*[f"d.{c}" for c in kept_columns], "text_score", "site_score", "score", "kept"))
+            .select("_row.*", "text_score", "site_score", "score", "kept"))
