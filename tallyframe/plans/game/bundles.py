@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ def frequent_sets(purchases: DataFrame, least_buyers: int = 5, least_share: floa
     """
     baskets = materialize(purchases.groupBy("user_id").agg(F.collect_set("item_id").alias("items")))
     total = baskets.count()
-    least = max(least_buyers, -int(-(least_share * total) // 1 + 1e-9))
+    least = max(least_buyers, math.ceil(least_share * total - 1e-9))
     if total < least:
         return purchases.sparkSession.createDataFrame([], "items array<bigint>, buyers bigint, support double, lift double")
     # half a basket less, so that rounding cannot raise the bound
