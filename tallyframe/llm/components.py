@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SMALL = 500_000     # edges that one task handles without a shuffle
+
 
 def components(edges: DataFrame) -> DataFrame:
     """Smallest member of each node's component, as (node, component).
@@ -13,12 +15,15 @@ def components(edges: DataFrame) -> DataFrame:
     not appear. Every round hangs each node's larger neighbours, and then its
     smaller ones, on the smallest that it knows, until only stars remain. The
     number of rounds grows with the logarithm of the longest path. Each round
-    is checkpointed.
+    is checkpointed. A small graph stays in one partition, where no step
+    needs a shuffle.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     before = None
     while (state := _state(edges)) != before:
         before = state
+        if state[0] <= SMALL:
+            edges = edges.coalesce(1)
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
