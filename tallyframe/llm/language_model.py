@@ -54,10 +54,21 @@ class Shards:
             place = np.minimum(np.searchsorted(own, keys[at]), len(own) - 1)
             hit = own[place] == keys[at]
             ranks[at[hit]] = self.starts[s] + place[hit]
-            counts[at[hit]] = open_array(self.counts[s], np.uint32)[place[hit]]
+            counts[at[hit]] = read_counts(self.counts[s], len(own))[place[hit]]
         return ranks, counts
 
 
+def write_counts(folder: str, counts: np.ndarray) -> str:
+    """Write counts with 32 bits each, or with 64 if one of them needs more, and return the address."""
+    return write_array(folder, counts.astype(np.uint32 if counts.max(initial=0) < 2**32 else np.int64))
+
+
+def read_counts(uri: str, size: int) -> np.ndarray:
+    """The ``size`` counts that :func:`write_counts` stored at an address."""
+    stored = open_array(uri, np.uint8)
+    return stored.view(np.uint32 if len(stored) == 4 * size else np.int64)
+
+
 def _shard_of(keys: np.ndarray, bits: int) -> np.ndarray:
     if not bits:
         return np.zeros(len(keys), dtype=np.int64)
@@ -99,14 +110,14 @@ def _count_keys(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], b
             sums = np.add.reduceat(n, first)
             yield pa.RecordBatch.from_pylist([{
                 "shard": shard, "keys": write_array(folder, keys[first]),
-                "counts": write_array(folder, np.minimum(sums, 2**32 - 1).astype(np.uint32)),
+                "counts": write_counts(folder, sums),
                 "size": len(first), "total": int(sums.sum()),
                 "often": [int((sums == k).sum()) for k in (1, 2, 3, 4)]}], schema=manifest)
 
     manifest = pa.schema([("shard", pa.int32()), ("keys", pa.string()), ("counts", pa.string()),
                           ("size", pa.int64()), ("total", pa.int64()), ("often", pa.list_(pa.int64()))])
     rows = (texts.mapInArrow(count, "shard int, key long, n long")
-            .repartition(1 << bits, "shard").sortWithinPartitions("shard", "key")
+            .repartitionById(1 << bits, "shard").sortWithinPartitions("shard", "key")
             .mapInArrow(store, "shard int, keys string, counts string, size long, total long, often array<long>")
             .collect())
     shards = {r.shard: r for r in rows}
@@ -204,13 +215,14 @@ def _context_stats(words: Shards, pairs: Shards, documents: DataFrame, folder: s
     how many words follow one, two, three and four others.
     """
     spark = documents.sparkSession
-    files = spark.createDataFrame([(k, c) for k, c in zip(pairs.keys, pairs.counts) if k] or [("", "")],
-                                  "keys string, counts string").where("keys <> ''")
+    files = spark.createDataFrame([(s, k, c) for s, (k, c) in enumerate(zip(pairs.keys, pairs.counts)) if k],
+                                  "shard int, keys string, counts string")
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys_at, counts_at in zip(*(c.to_pylist() for c in batch.columns)):
-                keys, n = open_array(keys_at, np.int64), open_array(counts_at, np.uint32).astype(np.int64)
+            for keys_at, counts_at in zip(*(c.to_pylist() for c in batch.columns[1:])):
+                keys = open_array(keys_at, np.int64)
+                n = read_counts(counts_at, len(keys)).astype(np.int64)
                 before = keys >> np.int64(32)
                 first = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
                 values = [n, n == 1, n == 2, n >= 3]
@@ -245,8 +257,8 @@ def _context_stats(words: Shards, pairs: Shards, documents: DataFrame, folder: s
 
     names = ["shard", "id", "total", "once", "twice", "more", "follows"]
     schema = "shard int, " + ", ".join(f"{n} long" for n in names[1:])
-    found = (files.repartition(1 << pairs.bits, "keys").mapInArrow(part, schema)
-             .repartition(1 << words.bits, "shard").sortWithinPartitions("shard")
+    found = (files.repartitionById(1 << pairs.bits, "shard").mapInArrow(part, schema)
+             .repartitionById(1 << words.bits, "shard").sortWithinPartitions("shard")
              .mapInArrow(store, "shard int, uri string, often array<long>").collect())
     where = {r.shard: r.uri for r in found}
     return ([where.get(s) for s in range(1 << words.bits)],
@@ -256,14 +268,16 @@ def _context_stats(words: Shards, pairs: Shards, documents: DataFrame, folder: s
 def train(documents: DataFrame) -> LanguageModel:
     """Count a model over all texts of ``documents``; a null text is an empty one.
 
-    Works for up to two thousand million different words. The number of
-    shards follows ``spark.sql.shuffle.partitions``.
+    Works for up to two thousand million different words and raises an error
+    beyond. The number of shards follows ``spark.sql.shuffle.partitions``.
     """
     spark = documents.sparkSession
     folder = new_folder(spark, "language-model")
     bits = min(int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length(), 14)
     texts = documents.select("text")
     words = _count_keys(texts, lambda tokens: tokens, bits, folder)
+    if words.starts[-1] >= 2**31:
+        raise ValueError(f"{words.starts[-1]} different words are more than a pair of ids in 64 bits can tell apart")
     lookup = LanguageModel(words, words, [], np.zeros(4), np.zeros(4), 1.0)
 
     def pairs_of(tokens: np.ndarray) -> np.ndarray:

@@ -17,7 +17,8 @@ SPACES = " \t\n\u000b\f\r"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 8
 
-# Frequent short function words of English, German, French and Spanish.
+# Frequent short function words of these languages: English, German, French and Spanish.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the be to of and that have with is are was for in on it this by from as or "
     "der die das und ist nicht mit ein eine zu den von im sich auf für dem "
@@ -85,12 +86,15 @@ def _repeated_window_words(words: DataFrame) -> DataFrame:
 def measure(documents: DataFrame, text: str = "text") -> DataFrame:
     """Keep ``doc_id`` and add the measures of each text that the rules are about.
 
-    A null text counts as empty: all its measures are 0.
+    A null text counts as empty: all its measures are 0. The share of stop
+    words is null for a text whose ``lang`` has no list of them, or is null
+    itself, and breaks no rule then.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     trimmed = F.btrim("_text", F.lit(SPACES))
     lines = F.filter(F.split("_text", "\n"), lambda line: F.length(F.btrim(line, F.lit(SPACES))) > 0)
-    words = (documents.select("doc_id", body.alias("_text"))
+    listed = F.lower(F.regexp_extract("lang", "^[A-Za-z]*", 0)).isin(*STOP_WORD_LANGUAGES)
+    words = (documents.select("doc_id", body.alias("_text"), listed.alias("_listed"))
              .withColumn("_words", F.when(F.length(trimmed) > 0, F.split(trimmed, f"[{SPACES}]+"))
                          .otherwise(F.array().cast("array<string>")))
              .withColumn("_lines", lines)
@@ -106,7 +110,7 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
                     "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     _ratio(F.col("word_chars"), F.col("n_words")).alias("mean_word_length"),
                     _ratio(F.col("n_symbols"), F.col("n_words")).alias("symbol_share"),
-                    _ratio(stop, F.col("n_words")).alias("stop_word_share"),
+                    F.when(F.col("_listed"), _ratio(stop, F.col("n_words"))).alias("stop_word_share"),
                     _ratio(F.col("n_dup_lines"), F.col("_n_lines")).alias("repeated_line_share"),
                     _ratio(ellipsis, F.col("_n_lines")).alias("ellipsis_line_share")))
 

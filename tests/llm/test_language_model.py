@@ -7,9 +7,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from tallyframe.llm.language_model import score, train
+from tallyframe.llm.language_model import Shards, read_counts, score, train, write_counts
+from tallyframe.llm.shared_arrays import write_array
 
 END = None
 
@@ -78,3 +80,13 @@ def test_empty_tables(documents):
     row = score(documents([(1, "a b"), (None, None)]), model).orderBy("doc_id").collect()
     assert [r.n_tokens for r in row] == [1, 3] and all(r.n_known == 0 and r.score == 0 for r in row)
     assert score(documents([]), model).count() == 0
+
+
+def test_counts_beyond_32_bits(tmp_path):
+    keys, small, large = np.array([-5, 2, 9]), np.array([1, 2**32 - 1, 7]), np.array([1, 2**32 + 3, 2**40])
+    for counts, bits in ((small, 32), (large, 64)):
+        stored = write_counts(str(tmp_path), counts)
+        assert read_counts(stored, 3).tolist() == counts.tolist() and read_counts(stored, 3).itemsize * 8 == bits
+        shards = Shards(0, [write_array(str(tmp_path), keys)], [stored], np.array([3]), int(counts.sum()), np.zeros(4))
+        ranks, found = shards.find(np.array([-5, 0, 2, 9]), np.zeros(4, dtype=np.int64))
+        assert ranks.tolist() == [0, -1, 1, 2] and found.tolist() == [counts[0], 0, counts[1], counts[2]]

@@ -37,6 +37,16 @@ def test_verdicts(documents):
     assert kept[0] and not any(kept[i] for i in (1, 2, 3, 4, 5, 6, 9))
 
 
+def test_stop_words_only_in_languages_with_a_list(documents):
+    from pyspark.sql import functions as F
+    russian = ("Старая мельница у реки была продана в пятницу после долгого спора двух семей, которые управляли ею почти "
+               "целый век, и новый хозяин хочет открыть в ней небольшой музей.")
+    langs = ["ru", "en", "en-GB", "est", None]
+    table = documents([(i, russian) for i in range(5)]).withColumn("lang", F.element_at(F.array(*map(F.lit, langs)), F.col("doc_id").cast("int") + 1))
+    broken = {r.doc_id: (r.kept, r.broken_rules) for r in judge(table).collect()}
+    assert [broken[i][0] for i in range(5)] == [True, False, False, True, True] and broken[1][1] == ["stop_words"]
+
+
 def test_empty_table_repeats_and_extra_columns(documents):
     from pyspark.sql import functions as F
     assert judge(documents([])).count() == 0
