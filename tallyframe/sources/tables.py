@@ -68,17 +68,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-_ROW_COUNTS: dict[tuple[str, str], int] = {}
-
-
 def table_rows(spark: SparkSession, tables_dir: str, name: str) -> int:
-    """Row count of a source table, remembered for the application.
-
-    Counting a bare Parquet scan reads only the file footers. Source tables
-    are inputs and do not change while an application runs, so the count is
-    taken once per table and application.
-    """
-    key = (spark.sparkContext.applicationId, table_path(tables_dir, name))
-    if key not in _ROW_COUNTS:
-        _ROW_COUNTS[key] = read_table(spark, tables_dir, name).count()
-    return _ROW_COUNTS[key]
+    """Present row count of a source table; counting a bare Parquet scan reads only the file footers."""
+    return read_table(spark, tables_dir, name).count()
