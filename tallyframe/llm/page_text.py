@@ -4,7 +4,8 @@ A page is read as a sequence of words and tags. Words score positive and tags
 negative, by how much more common each is in the content of labelled pages than
 around it; one linear scan finds the contiguous region with the largest sum.
 Pages that mark their own content, with an ``article`` or ``main`` element,
-serve as labelled ones. Elements that say what they are, such as menus, adverts,
+serve as labelled ones; the region is chosen by the scan on every page, and such
+a mark is only one more tag to it. Elements that say what they are, such as menus, adverts,
 forms or comments, are taken out before the scan.
 """
 
@@ -24,11 +25,11 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.sampling import bounded_sample
 
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|</?[a-z][^>]*>|<[!?][^>]*>", re.I | re.S)
+OPENING = re.compile(r"<(?:(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)|[!?])", re.I)
+ATTRIBUTES = re.compile(r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>")
+# Elements whose content is no text of the page, with what ends each.
+RAW_ENDS = {name: re.compile(rf"</{name}\s*>", re.I)
+            for name in ("script", "style", "noscript", "template", "textarea", "svg", "title")}
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
 
@@ -42,6 +43,12 @@ ASIDE_NAMES = set("""ad ads advert adverts advertisement advertising alert banne
     complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer gdpr login menu modal nav
     navbar navigation newsletter notice notification popup promo promotion promoted recommended related replies reply respond
     search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+# Words that say only where or how such a part is shown: "site-footer" is a footer, "market-share" no way to share.
+PLAIN_NAMES = set("""area bar block bottom box button buttons container content global group header inner item items left link
+    links list main page post primary right secondary section site slot text top unit wrap wrapper""".split())
+
+
+PRIOR = 1000   # words and tags outside marked content that count as being like those inside
 
 
 class Piece(NamedTuple):
@@ -62,50 +69,81 @@ class Weights:
     other: float
 
 
-# For pages without any labelled ones: a tag weighs against three words or so.
+# For pages without any labelled ones: a tag weighs against three words or so, the bound of marked content against six.
 REMOVED = "removed"   # stands for an element taken out: parts blocks, weighs nothing
-UNTRAINED = Weights(1.0, {t: 0.0 for t in (REMOVED, "p", "br", "b", "i", "em", "strong", "h1", "h2", "h3")}, -3.25)
+UNTRAINED = Weights(1.0, {t: 0.0 for t in (REMOVED, "p", "br", "b", "i", "em", "strong", "h1", "h2", "h3")}
+                    | {t: -6.0 for t in CONTENT}, -3.25)
 
 
 def pieces(html: str) -> list[Piece]:
-    """Text and tags in page order; scripts, styles and remarks are left out."""
-    found, at = [], 0
-    for match in MARKUP.finditer(html):
+    """Text and tags in page order; scripts, styles and remarks are left out.
+
+    A tag ends at the first ``>`` outside quotes. On a page with a quote that
+    is never closed, tags from there on end at the first ``>`` of all. The time
+    grows with the page's length, however broken its markup is.
+    """
+    found, at, quotes = [], 0, True
+    while match := OPENING.search(html, at):
+        name, rest = (match["name"] or "").lower(), ""
+        if html.startswith("<!--", match.start()):
+            end = html.find("-->", match.start() + 4) + 3
+            end = end if end > 2 else len(html)
+        else:
+            end = html.find(">", match.end()) + 1
+            if not end:
+                break
+            if name and quotes:
+                whole = ATTRIBUTES.match(html, match.end())
+                quotes = whole is not None
+                end = whole.end() if whole else end
+            rest = html[match.end():end - 1]
         if match.start() > at:
             found.append(Piece(html[at:match.start()]))
-        at = match.end()
-        if match["name"]:
-            found.append(Piece("", match["name"].lower(), bool(match["end"]), match["rest"]))
+        if name in RAW_ENDS:
+            if not match["end"]:
+                close = RAW_ENDS[name].search(html, end)
+                end = close.end() if close else len(html)
+        elif name:
+            found.append(Piece("", name, bool(match["end"]), rest))
+        at = end
     if at < len(html):
         found.append(Piece(html[at:]))
     return found
 
 
+def _says_aside(name: str) -> bool:
+    """Whether a class, id or role name stands for something other than main text."""
+    parts = {part for part in re.split(r"[_-]+", name) if part and not part.isdigit()}
+    return bool(parts & ASIDE_NAMES) and parts <= ASIDE_NAMES | PLAIN_NAMES
+
+
 def _is_aside(piece: Piece, in_content: bool) -> bool:
     if piece.name in ASIDE_ELEMENTS or piece.name == "header" and not in_content:
         return True
     if not piece.rest or piece.name in ("html", "body", "main"):
         return False
-    names = {part for values in NAMED.findall(piece.rest) for part in re.split(r"[\s_-]+", "".join(values).lower())}
-    return bool(names & ASIDE_NAMES) or bool(HIDDEN.search(piece.rest))
+    names = (name for values in NAMED.findall(piece.rest) for name in "".join(values).lower().split())
+    return any(map(_says_aside, names)) or bool(HIDDEN.search(piece.rest))
 
 
-def _end_of(found: list[Piece], start: int) -> int:
-    """Place after the element that opens at ``start``.
+def _ends(found: list[Piece]) -> list[int]:
+    """For each opening tag, the place after its element.
 
     An element that is never closed ends before the next heading or main part
     of the page.
     """
-    name, depth = found[start].name, 0
-    for k in range(start, len(found)):
-        if found[k].name == name:
-            depth += -1 if found[k].closes else 1
-            if not depth:
-                return k + 1
-    for k in range(start + 1, len(found)):
+    ends, open_tags = [0] * len(found), {}
+    for k, piece in enumerate(found):
+        if piece.name and not piece.closes:
+            open_tags.setdefault(piece.name, []).append(k)
+        elif open_tags.get(piece.name):
+            ends[open_tags[piece.name].pop()] = k + 1
+    part = len(found)
+    for k in range(len(found) - 1, -1, -1):
+        ends[k] = ends[k] or part
         if not found[k].closes and found[k].name in ("article", "main", "h1", "nav", "footer", "aside", "body"):
-            return k
-    return len(found)
+            part = k
+    return ends
 
 
 def without_asides(found: list[Piece]) -> list[Piece]:
@@ -113,12 +151,13 @@ def without_asides(found: list[Piece]) -> list[Piece]:
 
     An element that holds an ``article`` or ``main`` is kept whatever its name.
     """
-    kept, k, content = [], 0, 0
+    kept, k, content, ends = [], 0, 0, _ends(found)
+    marks = np.cumsum([0] + [p.name in CONTENT and not p.closes for p in found])
     while k < len(found):
         piece = found[k]
         if piece.name and not piece.closes and piece.name not in VOID and _is_aside(piece, content > 0):
-            end = _end_of(found, k)
-            if piece.name in ASIDE_ELEMENTS or not any(p.name in CONTENT and not p.closes for p in found[k + 1:end]):
+            end = ends[k]
+            if piece.name in ASIDE_ELEMENTS or marks[end] == marks[k + 1]:
                 kept.append(Piece("", REMOVED) if piece.name not in INLINE else Piece(" "))
                 k = end
                 continue
@@ -159,30 +198,18 @@ def main_text(html: str, weights: Weights) -> str:
 
 
 def _scores(found: list[Piece], weights: Weights) -> np.ndarray:
-    """What each piece adds to a region.
-
-    If the page marks its content, tags within cost nothing, words elsewhere
-    count for little, and no region reaches across the mark's bounds.
-    """
-    words = np.array([0 if p.name else len(p.text.split()) for p in found], dtype=float) * weights.word
-    tags = np.array([weights.tags.get(p.name, weights.other) if p.name else 0.0 for p in found])
-    for mark in ("article", "main"):
-        steps = np.array([(-1 if p.closes else 1) if p.name == mark else 0 for p in found], dtype=int)
-        inside = np.cumsum(steps) > 0
-        if words[inside].any():
-            scores = np.where(inside, words, words / 1000 + tags)
-            bounds = np.flatnonzero(np.diff(inside.astype(int), prepend=0))
-            scores[bounds] = -1.0 - words.sum()
-            return scores
-    return words + tags
+    """What each piece adds to a region."""
+    return np.array([weights.tags.get(p.name, weights.other) if p.name else len(p.text.split()) * weights.word
+                     for p in found], dtype=float)
 
 
 def learn_weights(pages: DataFrame, max_pages: int = 5_000, seed: int = 7) -> Weights:
     """Weights from pages that mark their content, at most ``max_pages`` chosen by a seeded hash.
 
     A word or tag scores the logarithm of its share of what is inside marked
-    content over its share of what is outside. Words score at least a little
-    above zero, tags at most zero.
+    content over its share of what is outside, elements that are taken out
+    before the scan aside. Where little is outside, that share is drawn towards
+    the one inside. Words score at least a little above zero, tags at most zero.
     """
     marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select("page_id", "html")
     labelled = bounded_sample(marked, "page_id", max_pages, seed).select("html")
@@ -192,7 +219,7 @@ def learn_weights(pages: DataFrame, max_pages: int = 5_000, seed: int = 7) -> We
         for batch in batches:
             for html in batch.column(0).to_pylist():
                 depth = 0
-                for piece in pieces(html):
+                for piece in without_asides(pieces(html)):
                     if piece.name in CONTENT:
                         depth = max(depth + (-1 if piece.closes else 1), 0)
                     elif piece.name:
@@ -209,11 +236,12 @@ def learn_weights(pages: DataFrame, max_pages: int = 5_000, seed: int = 7) -> We
               .where("inside + outside >= 50 or name = ''").collect())
     if not any(r.name == "" for r in counts):
         return UNTRAINED
-    all_in, all_out = sum(r.inside for r in counts) + 1, sum(r.outside for r in counts) + 1
-    scores = {r.name: float(np.log((r.inside + 1) / all_in) - np.log((r.outside + 1) / all_out)) for r in counts}
+    all_in, all_out = (sum(n) + len(counts) for n in zip(*((r.inside, r.outside) for r in counts)))
+    shares = {r.name: (r.inside + 1) / all_in for r in counts}
+    scores = {r.name: float(np.log(shares[r.name] * (all_out + PRIOR) / (r.outside + 1 + PRIOR * shares[r.name]))) for r in counts}
     word = max(scores.pop(""), 0.1)
     learned = {n: max(min(s, 0.0), -10 * word) for n, s in scores.items()}
-    return Weights(word, UNTRAINED.tags | learned, UNTRAINED.other * word)
+    return Weights(word, {n: s * word for n, s in UNTRAINED.tags.items()} | learned, UNTRAINED.other * word)
 
 
 def extract(pages: DataFrame, weights: Weights) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
+import pytest
 
 from tallyframe.llm.page_text import UNTRAINED, best_region, extract, learn_weights, main_text
 
@@ -25,6 +28,13 @@ PAGES = {
                       f'<section id="comments"><p>{STORY} {STORY} I disagree.</p></section><form>Name <input></form>'), STORY),
     "script": (page(f'<script>var t="</p><p>no";</script><article><p>{STORY}</p><script>x()</script></article>'), STORY),
     "short": (page("<nav><a>Home</a> <a>News</a></nav><article><p>Of.</p></article><footer>Many more words than the article has</footer>"), "Of."),
+    "teaser": (page(f'<nav>{LINKS}</nav><main><article class="card"><p>Read next week.</p></article><h1>Mill sold</h1><p>{STORY}</p>'
+                    f'<p>{STORY}</p></main><footer>The end</footer>'), f"Mill sold\n{STORY}\n{STORY}"),
+    "articles": (page(f'<header>Daily</header><article><p>{STORY}</p></article><article><h2>Next</h2><p>{STORY}</p></article>'),
+                 f"{STORY}\nNext\n{STORY}"),
+    "names": (page(f'<article><p>{STORY}</p><p class="market-share">A third of all mills.</p><div class="share-buttons">Send</div>'
+                   f'<p id="comment-12">I disagree.</p><p>{STORY}</p></article>'), f"{STORY}\nA third of all mills.\n{STORY}"),
+    "quotes": (page(f'<article><p title="a > b">{STORY}</p><p title=\'x>{STORY}</p></article>'), f"{STORY}\n{STORY}"),
     "wrapper": (page(f'<div class="has-sidebar"><article><p>{STORY}</p></article><div class="sidebar">Top ten</div></div>'), STORY),
 }
 
@@ -53,3 +63,10 @@ def test_region_has_the_largest_sum():
 def test_long_page():
     html = page("<article>" + f"<p>{STORY}</p>" * 3000 + "</article>")
     assert main_text(html, UNTRAINED).count("\n") == 2999
+
+
+@pytest.mark.parametrize("part", ["<a ", "<", "<nav>", "<div class='", '<p "', "<!", "<!--", "<script ", "</p", "<div id=ad>", "&", "<svg>"])
+def test_a_megabyte_of_broken_markup_takes_seconds(part):
+    start = time.perf_counter()
+    main_text(page(f"<article><p>{STORY}</p></article>" + part * (1_000_000 // len(part))), UNTRAINED)
+    assert time.perf_counter() - start < 20
