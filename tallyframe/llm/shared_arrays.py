@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import re
 import tempfile
 import uuid
@@ -23,6 +24,17 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def free_finished_steps(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of steps whose tables are no longer used.
+
+    Spark does so when the driver collects garbage. In a loop of many small
+    jobs that may not happen for long, while the files of all its steps pile up
+    on the executors' disks.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of an address, and the path on it."""
     if "://" not in uri and not uri.startswith("file:"):
