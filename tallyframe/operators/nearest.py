@@ -52,6 +52,16 @@ def cubes_around(own: Column) -> Column:
     return F.transform(steps, lambda s: F.struct(*[(own[a] + s[a]).alias(a) for a in "xyz"]))
 
 
+def look_around(places: DataFrame, edge_m: float, lat: str = "lat", lng: str = "lng") -> DataFrame:
+    """Places with valid coordinates, once for each ``cube`` of ``edge_m`` metres that they look into.
+
+    These are 27 times as many rows, which Spark's size estimates leave out.
+    So joins to them are told to shuffle: the estimate alone would have them
+    collected and broadcast by the driver.
+    """
+    return places.withColumn("cube", F.explode(cubes_around(cube(F.col(lat), F.col(lng), edge_m)))).hint("merge")
+
+
 def _first_edge(spots: DataFrame) -> float:
     """The longest edge at which no cube is crowded, or the shortest there is."""
     edges = [2 * EARTH_M / GROWTH ** k for k in range(13)]
@@ -87,7 +97,7 @@ def nearest_in_group(places: DataFrame, key: str, group: str, lat: str, lng: str
                         .select("group", "lat", "lng", F.col(f"first.{key}").alias("key")))
     edge = _first_edge(spots)
     while not still.isEmpty():
-        around = still.withColumn("cube", F.explode(cubes_around(cube(F.col("lat"), F.col("lng"), edge)))).alias("a")
+        around = look_around(still, edge).alias("a")
         there = spots.withColumn("cube", cube(F.col("lat"), F.col("lng"), edge)).alias("b")
         apart = distance_m(F.col("a.lat"), F.col("a.lng"), F.col("b.lat"), F.col("b.lng"))
         near = (around.join(there, (F.col("a.group") == F.col("b.group")) & (F.col("a.cube") == F.col("b.cube"))

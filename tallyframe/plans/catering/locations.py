@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.components import components
-from tallyframe.operators.nearest import cube, cubes_around, distance_m, nearest_in_group, valid_point
+from tallyframe.operators.nearest import cube, distance_m, look_around, nearest_in_group, valid_point
 from tallyframe.plans.catering.queries import prepare_places
 from tallyframe.session import job_dir
 from tallyframe.sources import store
@@ -47,7 +47,7 @@ def link_entries(entries: DataFrame, near_m: float = NEAR_M) -> DataFrame:
     valid = entries.where(valid_point("lat", "lng") & F.col("name_norm").isNotNull())
     spots = materialize(valid.select(*spot).distinct().withColumn("id", F.monotonically_increasing_id()))
     edge = near_m * (1 + 1e-6)
-    around = spots.withColumn("cube", F.explode(cubes_around(cube(F.col("lat"), F.col("lng"), edge)))).alias("a")
+    around = look_around(spots, edge).alias("a")
     there = spots.withColumn("cube", cube(F.col("lat"), F.col("lng"), edge)).alias("b")
     longer = F.greatest(F.length("a.name_norm"), F.length("b.name_norm"))
     alike = ((F.abs(F.length("a.name_norm") - F.length("b.name_norm")) * 4 <= longer)

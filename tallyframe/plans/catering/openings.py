@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import ratio
-from tallyframe.operators.nearest import cube, cubes_around, distance_m, valid_point
+from tallyframe.operators.nearest import cube, distance_m, look_around, valid_point
 from tallyframe.plans.catering.queries import prepare_places
 from tallyframe.sources.store import materialize
 from tallyframe.sources.tables import read_table
@@ -29,7 +29,7 @@ def gaps(places: DataFrame, reach_m: float = REACH_M) -> DataFrame:
     lat, lng = ((F.col(c) + 0.5) * CELL_DEGREES for c in ("cell_lat", "cell_lon"))
     centres = materialize(cells.withColumns({"at_lat": lat, "at_lng": lng}))
     edge, cell = reach_m * (1 + 1e-6), ["cell_lat", "cell_lon"]
-    around = centres.withColumn("cube", F.explode(cubes_around(cube(F.col("at_lat"), F.col("at_lng"), edge))))
+    around = look_around(centres, edge, "at_lat", "at_lng")
     near = (valid.withColumn("cube", cube(F.col("lat"), F.col("lng"), edge)).join(around, "cube")
             .where(distance_m(F.col("at_lat"), F.col("at_lng"), F.col("lat"), F.col("lng")) <= reach_m))
     rivals = materialize(near.groupBy(*cell, "category").agg(F.count("*").alias("rivals"), F.avg("rating").alias("rivals_rating")))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import random
 
-from tallyframe.operators.nearest import EARTH_M, nearest_in_group
+from pyspark.sql import functions as F
+
+from tallyframe.operators.nearest import EARTH_M, cube, look_around, nearest_in_group
 
 PLACES = "id long, kind string, lat double, lng double, size int"
 
@@ -38,3 +40,11 @@ def test_equals_all_pairs_near_poles_date_line_and_in_crowds(spark):
 
 def test_no_places(spark):
     assert nearest_in_group(spark.createDataFrame([], PLACES), "id", "kind", "lat", "lng").count() == 0
+
+
+def test_places_that_look_around_are_not_broadcast(spark, capsys):
+    places = spark.createDataFrame([(i, "a", 55.0 + i / 1000, 37.0, 1) for i in range(20)], PLACES).checkpoint()
+    there = places.withColumn("cube", cube(F.col("lat"), F.col("lng"), 500.0))
+    look_around(places, 500.0).join(there, "cube").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

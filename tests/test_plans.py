@@ -7,6 +7,7 @@ import inspect
 
 import pytest
 
+from tallyframe.sources.tables import read_table
 from tests.conftest import data_dir
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")
@@ -122,3 +123,12 @@ def test_windows_read_aggregated_rows_only(spark, domain, name, fn):
     plan = fn(spark, data_dir("sf0.01"))._jdf.queryExecution().sparkPlan()
     for window in _windows(plan):
         assert not _reaches_raw_scan(window), f"{domain}.{name} windows over unaggregated scan rows"
+
+
+def test_purchases_are_dealt_out_before_repeats_are_removed(spark, capsys):
+    from tallyframe.plans.game import queries as q
+    purchases, players, items = (read_table(spark, data_dir("sf0.01"), f"game_{t}") for t in ("purchases", "players", "items"))
+    q.tagged_purchases(purchases, players, items).explain()
+    # the plan prints the last step first: what follows the shuffle's line is done by the tasks that read the files
+    before, reading = capsys.readouterr().out.split("REPARTITION_BY_NUM")
+    assert "HashAggregate(keys=[transaction_id" in before and "HashAggregate(keys=[transaction_id" not in reading

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -118,3 +119,9 @@ def test_linked_places(spark):
            for r in link_entries(spark.createDataFrame(rows, "listing int, place_id long, name_norm string, lat double, lng double")).collect()}
     assert got == {(1, 5): (3, 2, 3), (2, 5): (3, 2, 3), (2, 3): (3, 2, 3), (1, 6): (6, 1, 1), (1, 7): (7, 1, 1),
                    (1, 8): (8, 1, 1), (2, 8): (8, 2, 1), (1, 9): (9, 1, 1), (2, 9): (9, 2, 1)}
+
+
+def test_size_estimates_do_not_grow_with_the_rounds_of_components(spark, capsys):
+    components(spark.createDataFrame([(i, i + 1) for i in range(300)], "a long, b long")).explain("cost")
+    units = set(re.findall(r"sizeInBytes=\S+ (\w+)", capsys.readouterr().out))
+    assert units and units <= {"B", "KiB", "MiB"}
