@@ -9,18 +9,20 @@ replaced at random, two texts still have a third of theirs in common, and 48
 sketches miss such a pair about once in 400. Texts that share a sketch are
 compared word by word.
 
-Equal texts are put together first and take part as one. In a group of a few
-texts that share a sketch, each is compared with each other class in it. In a
-large one, texts are compared with leaders, not with each other, so the work
-grows with the group's size and not its square: first with the group's most
-central text, then with new leaders for as long as that joins classes in the
-group. Copies
-of one text that were each changed in other places are often too far from each
-other but close to that text; it shares sketches with most of them, and that
-makes it the central one. Large groups agree on their leaders, so texts that
-share a long passage, and with it many sketches, do not meet a new leader in
-each. They are also divided by size, so a text that is little more than such a
-passage is not lost among the longer ones with it.
+Equal texts are put together first and take part as one. Then each text is
+compared with the most central text of its groups, those that share a sketch.
+Copies of one text that were each changed in other places are often too far from
+each other but close to that text; it shares sketches with most of them, and
+that makes it the central one. Large groups are divided by size for this, so a
+text that is little more than a common passage is not lost among the longer ones
+with it.
+
+What is still apart is settled without a limit. In a group of a few texts all
+pairs in different classes are compared. In a large one only those pairs are
+that can be similar at all: two similar texts have most words in common, so
+they share some even among the rarest of each. Texts that have no more than a
+common passage in common share none of these, so they cost no comparison,
+however many they are.
 
 The words of all texts are written once, as numbers, to the shared folder. A
 comparison reads those of its two texts from there; no text is sent around.
@@ -44,8 +46,10 @@ from tallyframe.llm.words import Words, mix, word_chunks
 from tallyframe.operators.joins import broadcast_if_small
 
 RUN = 3
-FEW = 8             # texts of a group in which all classes are compared
-LOTS = (2, 8)       # leaders that a larger group chooses in its first and in later rounds, at most
+FEW = 8             # texts of a group in which all pairs are compared
+SPARE = 4           # rare words that similar texts must share beyond the first
+COUNTED = 20_000    # texts in which words are counted to tell rare ones, about
+OFTEN = 3           # occurrences there that make a word more than rare
 PAIRS = 2000        # compared in a task, about
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MOST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -144,44 +148,87 @@ def _checked(pairs: DataFrame, texts: DataFrame, folder: str, threshold: float)
             .mapInArrow(run, "a long, b long"))
 
 
-def _undecided(members: DataFrame, joined: DataFrame, turn: int) -> DataFrame:
-    """Members of the groups that need another turn, with their texts' present ``class``.
+def _undecided(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Members of the groups whose texts are in different classes, with their texts' ``class``."""
+    placed = (members.join(broadcast_if_small(joined), F.col("doc_id") == F.col("node"), "left")
+              .select("sketch", "doc_id", "size", "few", F.coalesce("component", "doc_id").alias("class")))
+    groups = placed.groupBy("sketch").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    return placed.join(groups.select("sketch"), "sketch", "left_semi")
 
-    Each group whose texts are in different classes gets a first turn. That
-    settles small groups; large ones go on if the last turn changed a class.
-    """
-    placed = (members.withColumnRenamed("class", "before")
-              .join(broadcast_if_small(joined), F.col("doc_id") == F.col("node"), "left")
-              .select("sketch", "doc_id", "size", "few", "before", F.coalesce("component", "doc_id").alias("class")))
-    if turn:
-        placed = placed.where(~F.col("few"))
-    groups = (placed.groupBy("sketch").agg(F.min("class").alias("low"), F.max("class").alias("high"),
-                                           F.max(F.col("class") != F.col("before")).alias("changed"))
-              .where("low < high").where(F.col("changed") | F.lit(turn == 0)))
-    return placed.drop("before").join(groups.select("sketch"), "sketch", "left_semi")
-
-
-def _apart(members: DataFrame, tried: DataFrame, turn: int, threshold: float) -> DataFrame:
-    """Pairs (a, b), not tried before, of texts and their groups' new leaders in other classes.
-
-    In a small group every text leads. A large group's texts are dealt into
-    lots, and each lot gives a leader; every turn deals and chooses anew, and
-    after the first with more leaders, since only groups that hold copies are
-    left. Texts whose lengths differ too much to be similar make no pair.
-    """
-    order = F.xxhash64("doc_id", F.lit(turn))
-    lot = F.when(F.col("few"), F.col("doc_id")).otherwise(F.pmod(order, F.lit(LOTS[turn > 0])))
-    leaders = (members.groupBy("sketch", lot.alias("lot")).agg(F.min(F.struct(order.alias("order"), "doc_id", "size", "class")).alias("leader"))
-               .groupBy("sketch").agg(F.collect_list("leader").alias("leaders")))
 
-    def apart(leader: Column) -> Column:
-        longer, shorter = F.greatest("size", leader["size"]), F.least("size", leader["size"])
-        return (F.col("class") != leader["class"]) & (longer - shorter <= longer * (1 - threshold) + 1e-6)
+def _alike_in_size(threshold: float) -> Column:
+    """Whether the texts of ``x`` and ``y`` are near enough in length to be similar."""
+    longer, shorter = F.greatest("x.size", "y.size"), F.least("x.size", "y.size")
+    return longer - shorter <= longer * (1 - threshold) + 1e-6
+
 
-    return (members.join(leaders, "sketch")
-            .select("doc_id", F.explode(F.transform(F.filter("leaders", apart), lambda leader: leader["doc_id"])).alias("leader"))
-            .select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b"))
-            .distinct().join(tried, ["a", "b"], "left_anti"))
+def numbered(words: np.ndarray) -> np.ndarray:
+    """The words of a text, each with how often it occurred before, in one number that no other word has."""
+    words = np.sort(words).astype(np.uint64)
+    return (words << np.uint64(32) | (np.arange(len(words)) - np.searchsorted(words, words)).astype(np.uint64)).view(np.int64)
+
+
+def rarest(words: np.ndarray, common: np.ndarray, counts: np.ndarray, threshold: float) -> np.ndarray:
+    """So many of a text's rarest numbered words that similar texts share ``SPARE + 1`` of theirs, or all they must.
+
+    ``common`` holds the words that are not rare, in order, and ``counts`` how
+    often they occur. These only decide which words come first. As all texts
+    keep to the same order, no similar pair is lost whatever the counts are.
+    """
+    words = numbered(words)
+    often = np.zeros(len(words), dtype=np.int64)
+    if len(common):
+        place = np.minimum(np.searchsorted(common, words), len(common) - 1)
+        often = np.where(common[place] == words, counts[place], 0)
+    return words[np.lexsort((words, often))][:len(words) - math.ceil(threshold * len(words) - 1e-6) + 1 + SPARE]
+
+
+def _rare_words(texts: DataFrame, folder: str, threshold: float) -> DataFrame:
+    """The rarest words of each text, a row each, with the text's ``doc_id``, ``size`` and ``class``."""
+    def rows(choose):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in (whole.slice(k, 500) for whole in batches for k in range(0, whole.num_rows, 500)):
+                found = [choose(read_slice(f"{folder}/{file}", np.uint32, start, size))
+                         for file, start, size in zip(*(batch.column(c).to_pylist() for c in ("file", "start", "size")))]
+                owner = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), *(batch.column(c).take(owner) for c in ("doc_id", "size", "class"))],
+                                                 names=["word", "doc_id", "size", "class"])
+        return run
+
+    schema = "word long, doc_id long, size int, class long"
+    some = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(texts.count() // COUNTED, 1))) == 0)
+    known = some.mapInArrow(rows(numbered), schema).groupBy("word").count().where(F.col("count") >= OFTEN).orderBy("word").toArrow()
+    common, counts = (known.column(c).to_numpy() for c in ("word", "count"))
+    return texts.mapInArrow(rows(lambda words: rarest(words, common, counts, threshold)), schema)
+
+
+def _apart(members: DataFrame, texts: DataFrame, folder: str, threshold: float) -> DataFrame:
+    """All pairs (a, b) of texts that may be similar and are in different classes, with how many rare words they ``shared``.
+
+    Most texts with a word may be in one class already. So those outside its
+    largest class are paired with all, and the texts within it not with each other.
+    """
+    few = members.where("few").select("sketch", "doc_id", "size", "class")
+    close = (few.alias("x").join(few.alias("y"), F.expr("x.sketch = y.sketch and x.doc_id > y.doc_id and x.class <> y.class") & _alike_in_size(threshold))
+             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.lit(0).cast("long").alias("shared")).distinct())
+    rest = texts.join(members.where("not few").select("doc_id", "class").distinct(), "doc_id").checkpoint()
+    words = _rare_words(rest, folder, threshold).checkpoint()
+    several = words.groupBy("word").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    words = words.join(several.select("word"), "word", "left_semi").checkpoint()
+    words = words.join(words.groupBy("word").agg(F.mode("class", True).alias("most")), "word").checkpoint()
+    once = F.expr("x.word = y.word and x.class <> y.class and (y.class = y.most or x.doc_id > y.doc_id)")
+    least = F.least(F.lit(SPARE + 1), F.ceil(F.greatest("x.size", "y.size") * threshold - 1e-6))
+    alike = (words.where("class <> most").alias("x").join(words.alias("y"), once & _alike_in_size(threshold))
+             .groupBy(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b"))
+             .agg(F.count("*").alias("shared"), F.max(least).alias("least")).where("shared >= least"))
+    return close.union(alike.select("a", "b", "shared")).groupBy("a", "b").agg(F.max("shared").alias("shared"))
+
+
+def _still_apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose texts are in different classes."""
+    joined = broadcast_if_small(joined)
+    return (pairs.join(joined.toDF("a", "of_a"), "a", "left").join(joined.toDF("b", "of_b"), "b", "left")
+            .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
 
 
 def _groups(members: DataFrame) -> DataFrame:
@@ -234,16 +281,13 @@ def classes(documents: DataFrame, threshold: float = 0.8, sketches: int = 48) ->
     free_finished_steps(documents.sparkSession)
     # one comparison for each text settles most classes; a pair within one class needs none
     tried = _first_pairs(members).checkpoint()
-    links, turn = _checked(tried, texts, folder, threshold).checkpoint(), 0
-    while True:
-        joined = components(links)
-        members = _undecided(members, joined, turn).checkpoint()
-        apart = _apart(members, tried, turn, threshold).checkpoint()
-        more = _checked(apart, texts, folder, threshold).checkpoint()
-        if more.isEmpty():
-            break
-        links, tried, turn = joined.toDF("a", "b").union(more), tried.union(apart), turn + 1
-        free_finished_steps(documents.sparkSession)
+    joined = components(_checked(tried, texts, folder, threshold).checkpoint()).checkpoint()
+    pairs = _apart(_undecided(members, joined).checkpoint(), texts, folder, threshold).join(tried, ["a", "b"], "left_anti").checkpoint()
+    free_finished_steps(documents.sparkSession)
+    closest = pairs.groupBy("a").agg(F.max(F.struct("shared", "b"))["b"].alias("b")).checkpoint()
+    for chosen in (closest, pairs.join(closest, ["a", "b"], "left_anti")):
+        links = _checked(_still_apart(chosen, joined).checkpoint(), texts, folder, threshold)
+        joined = components(joined.toDF("a", "b").union(links)).checkpoint()
     found = (equal.join(joined, F.col("first") == F.col("node"), "left")
              .select("content", F.coalesce("component", "first").alias("class_id")))
     return table.select("doc_id", "content").join(found, "content").select("doc_id", "class_id")

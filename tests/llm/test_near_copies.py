@@ -9,7 +9,7 @@ import pytest
 
 from tallyframe.llm.alignment import similar
 from tallyframe.llm.components import components
-from tallyframe.llm.near_copies import classes, without_near_copies
+from tallyframe.llm.near_copies import SPARE, classes, rarest, without_near_copies
 
 
 def distance(a, b):
@@ -80,6 +80,29 @@ def test_copies_among_thousands_with_the_same_passage(documents, seed):
     assert found == {i: i for i in range(3000)} | {1001: 1000, rows[2000][0]: 2001}
 
 
+def test_many_pairs_of_copies_that_share_a_passage_with_all(documents):
+    pick = random.Random(11)
+    some = lambda n: [f"w{pick.randrange(10**6)}" for _ in range(n)]
+    shared, rows = some(150), []
+    # two texts of a pair have little but the passage in common with the other pairs, and no run of words of their own
+    for k in range(300):
+        own = some(50)
+        rows += [(2 * k, " ".join(shared + own)), (2 * k + 1, " ".join(shared + [w if i % 3 else f"new{k}-{i}" for i, w in enumerate(own)]))]
+    found = {r.doc_id: r.class_id for r in classes(documents(rows)).collect()}
+    assert found == {i: i - i % 2 for i in range(600)}
+
+
+def test_similar_texts_share_rare_words():
+    pick = random.Random(12)
+    common = np.sort(np.array([pick.randrange(60) << 32 for _ in range(20)], dtype=np.int64))
+    for _ in range(500):
+        a = [pick.randrange(60) for _ in range(pick.randrange(5, 90))]
+        b = [pick.randrange(60) if pick.random() < 0.15 else w for w in a]
+        if similar([np.array(a, np.uint32)], [np.array(b, np.uint32)], 0.8)[0]:
+            left, right = (rarest(np.array(t, np.uint32), common, np.arange(20) % 7, 0.8) for t in (a, b))
+            assert len(np.intersect1d(left, right)) >= min(SPARE + 1, 0.8 * max(len(a), len(b)))
+
+
 def test_classes_equal_those_of_comparing_all_pairs(documents):
     pick = random.Random(9)
     base = [[f"w{pick.randrange(400)}" for _ in range(pick.randrange(40, 120))] for _ in range(30)]
