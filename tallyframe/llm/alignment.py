@@ -17,10 +17,14 @@ def similar(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -
     inserted, deleted or replaced. A narrow band around the diagonal settles
     most pairs: what it finds is never below the true distance. The others get
     a band twice as wide, until it covers every distance that would do. A pair
-    with too few words in common is turned down without an alignment.
+    with too few words in common is turned down without an alignment. Words
+    that both begin or end with cost nothing, so they are left out.
     """
     size = np.array([max(len(a), len(b), 1) for a, b in zip(left, right)])
     allowed = np.floor(size * (1 - threshold) + 1e-9).astype(int)
+    ends = [_without_same_ends(a, b) for a, b in zip(left, right)]
+    left, right = [a for a, _ in ends], [b for _, b in ends]
+    size = np.array([max(len(a), len(b), 1) for a, b in ends])
     gap = np.array([abs(len(a) - len(b)) for a, b in zip(left, right)], dtype=int)
     found = np.zeros(len(left), dtype=bool)
     open_pairs, band = np.flatnonzero(gap <= allowed), 8
@@ -38,6 +42,16 @@ def similar(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -
     return found
 
 
+def _without_same_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two sequences without the words that both begin with, and then without those that both end with."""
+    for _ in range(2):
+        n = min(len(a), len(b))
+        other = np.flatnonzero(a[:n] != b[:n])
+        same = other[0] if len(other) else n
+        a, b = a[same:][::-1], b[same:][::-1]
+    return a, b
+
+
 def _batches(order: np.ndarray, size: np.ndarray, most: int) -> Iterator[np.ndarray]:
     """Runs of pairs sorted by size, few enough of the long ones to bound the memory."""
     start = 0

@@ -22,7 +22,9 @@ pairs in different classes are compared. In a large one only those pairs are
 that can be similar at all: two similar texts have most words in common, so
 they share some even among the rarest of each. Texts that have no more than a
 common passage in common share none of these, so they cost no comparison,
-however many they are.
+however many they are. Tasks find and compare these pairs where they have the
+texts at hand, and give back only the links that join classes, so the tables
+between steps grow with the number of texts and not with that of pairs.
 
 The words of all texts are written once, as numbers, to the shared folder. A
 comparison reads those of its two texts from there; no text is sent around.
@@ -32,7 +34,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +50,7 @@ from tallyframe.operators.joins import broadcast_if_small
 RUN = 3
 FEW = 8             # texts of a group in which all pairs are compared
 SPARE = 4           # rare words that similar texts must share beyond the first
-COUNTED = 20_000    # texts in which words are counted to tell rare ones, about
-OFTEN = 3           # occurrences there that make a word more than rare
+TOGETHER = 1_000_000    # words of the texts that a task compares with each other, about
 PAIRS = 2000        # compared in a task, about
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MOST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -156,6 +157,11 @@ def _undecided(members: DataFrame, joined: DataFrame) -> DataFrame:
     return placed.join(groups.select("sketch"), "sketch", "left_semi")
 
 
+def _band(threshold: float) -> Column:
+    """A number of the text's size; similar texts have the same or neighbouring ones."""
+    return F.floor(F.log("size") / -math.log(min(threshold, 0.99)))
+
+
 def _alike_in_size(threshold: float) -> Column:
     """Whether the texts of ``x`` and ``y`` are near enough in length to be similar."""
     longer, shorter = F.greatest("x.size", "y.size"), F.least("x.size", "y.size")
@@ -183,52 +189,94 @@ def rarest(words: np.ndarray, common: np.ndarray, counts: np.ndarray, threshold:
     return words[np.lexsort((words, often))][:len(words) - math.ceil(threshold * len(words) - 1e-6) + 1 + SPARE]
 
 
-def _rare_words(texts: DataFrame, folder: str, threshold: float) -> DataFrame:
-    """The rarest words of each text, a row each, with the text's ``doc_id``, ``size`` and ``class``."""
-    def rows(choose):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in (whole.slice(k, 500) for whole in batches for k in range(0, whole.num_rows, 500)):
-                found = [choose(read_slice(f"{folder}/{file}", np.uint32, start, size))
-                         for file, start, size in zip(*(batch.column(c).to_pylist() for c in ("file", "start", "size")))]
-                owner = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), *(batch.column(c).take(owner) for c in ("doc_id", "size", "class"))],
-                                                 names=["word", "doc_id", "size", "class"])
-        return run
-
-    schema = "word long, doc_id long, size int, class long"
-    some = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(texts.count() // COUNTED, 1))) == 0)
-    known = some.mapInArrow(rows(numbered), schema).groupBy("word").count().where(F.col("count") >= OFTEN).orderBy("word").toArrow()
-    common, counts = (known.column(c).to_numpy() for c in ("word", "count"))
-    return texts.mapInArrow(rows(lambda words: rarest(words, common, counts, threshold)), schema)
-
-
-def _apart(members: DataFrame, texts: DataFrame, folder: str, threshold: float) -> DataFrame:
-    """All pairs (a, b) of texts that may be similar and are in different classes, with how many rare words they ``shared``.
-
-    Most texts with a word may be in one class already. So those outside its
-    largest class are paired with all, and the texts within it not with each other.
+def _shared_words(rare: list[np.ndarray], label: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each text the earlier ones with which it shares rare words while their labels differ, and how many."""
+    sizes = np.array([len(r) for r in rare])
+    _, word = np.unique(np.concatenate(rare), return_inverse=True)
+    order = np.argsort(word, kind="stable")
+    holders = np.repeat(np.arange(len(rare)), sizes)[order]
+    first = np.concatenate([[0], np.cumsum(np.bincount(word))])
+    ends = np.cumsum(sizes)
+    for k in range(1, len(rare)):
+        own = word[ends[k] - sizes[k]:ends[k]]
+        shared = np.bincount(np.concatenate([holders[first[w]:first[w + 1]] for w in own]), minlength=k)[:k]
+        others = np.flatnonzero(shared)
+        others = others[label[others] != label[k]]
+        yield k, others, shared[others]
+
+
+def links_between(words: list[np.ndarray], label: np.ndarray, comparable: Callable[[int, np.ndarray], np.ndarray],
+                  threshold: float) -> list[tuple[int, int]]:
+    """Links that join all similar texts whose labels differ, as pairs of places.
+
+    ``comparable`` tells with which of some other texts a text is to be
+    compared. Each text is aligned with the one that shares most rare words
+    first, and a pair that other links have joined already is not aligned.
+    """
+    label, links, waiting = label.copy(), [], []
+    names = [numbered(w) for w in words]
+    common, counts = np.unique(np.concatenate(names), return_counts=True)
+    rare = [rarest(w, common, counts, threshold) for w in words]
+    size = np.array([len(w) for w in words])
+
+    def settle() -> None:
+        pairs = np.concatenate(waiting)
+        waiting.clear()
+        pairs = pairs[np.argsort(pairs[:, 2], kind="stable")]
+        for part in (pairs[k:k + 500] for k in range(0, len(pairs), 500)):
+            part = [(i, j) for i, j, _ in part[label[part[:, 0]] != label[part[:, 1]]]
+                    if len(np.intersect1d(names[i], names[j], assume_unique=True)) >= threshold * max(size[i], size[j]) - 1e-6]
+            found = similar([words[i] for i, _ in part], [words[j] for _, j in part], threshold) if part else []
+            for i, j in (pair for pair, same in zip(part, found) if same):
+                if label[i] != label[j]:
+                    links.append((i, j))
+                    label[label == label[i]] = label[j]
+
+    for k, others, shared in _shared_words(rare, label):
+        longer = np.maximum(size[others], size[k])
+        enough = (shared >= np.minimum(SPARE + 1, np.ceil(longer * threshold - 1e-6))) & comparable(k, others)
+        enough &= np.abs(size[others] - size[k]) <= longer * (1 - threshold) + 1e-6
+        nearest = others[enough][np.argsort(-shared[enough], kind="stable")]
+        waiting.append(np.stack([np.full(len(nearest), k), nearest, np.arange(len(nearest))], axis=1))
+        if k % 500 == 0 or k == len(words) - 1:
+            settle()
+    return links
+
+
+def _links_in_large(texts: DataFrame, folder: str, threshold: float) -> DataFrame:
+    """Links (a, b) that join all similar texts of different classes.
+
+    Similar texts are in the same band of sizes or in neighbouring ones. A task
+    compares the texts of a band with each other and with those of the band
+    below. Where these are too many for a task they are dealt into blocks, and
+    a task compares two of them.
     """
-    few = members.where("few").select("sketch", "doc_id", "size", "class")
-    close = (few.alias("x").join(few.alias("y"), F.expr("x.sketch = y.sketch and x.doc_id > y.doc_id and x.class <> y.class") & _alike_in_size(threshold))
-             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.lit(0).cast("long").alias("shared")).distinct())
-    rest = texts.join(members.where("not few").select("doc_id", "class").distinct(), "doc_id").checkpoint()
-    words = _rare_words(rest, folder, threshold).checkpoint()
-    several = words.groupBy("word").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    words = words.join(several.select("word"), "word", "left_semi").checkpoint()
-    words = words.join(words.groupBy("word").agg(F.mode("class", True).alias("most")), "word").checkpoint()
-    once = F.expr("x.word = y.word and x.class <> y.class and (y.class = y.most or x.doc_id > y.doc_id)")
-    least = F.least(F.lit(SPARE + 1), F.ceil(F.greatest("x.size", "y.size") * threshold - 1e-6))
-    alike = (words.where("class <> most").alias("x").join(words.alias("y"), once & _alike_in_size(threshold))
-             .groupBy(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b"))
-             .agg(F.count("*").alias("shared"), F.max(least).alias("least")).where("shared >= least"))
-    return close.union(alike.select("a", "b", "shared")).groupBy("a", "b").agg(F.max("shared").alias("shared"))
-
-
-def _still_apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose texts are in different classes."""
-    joined = broadcast_if_small(joined)
-    return (pairs.join(joined.toDF("a", "of_a"), "a", "left").join(joined.toDF("b", "of_b"), "b", "left")
-            .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc_id")
+        here, ids, classes, own, block = (table.column(c).to_numpy() for c in ("band", "doc_id", "class", "own", "block"))
+        links = []
+        if (classes != classes[0]).any() and (own == here).any():
+            words = [read_slice(f"{folder}/{file}", np.uint32, start, size)
+                     for file, start, size in zip(*(table.column(c).to_pylist() for c in ("file", "start", "size")))]
+            two = table.column("low")[0] != table.column("high")[0]
+            links = links_between(words, classes, lambda k, others: ((own[others] == here[0]) | (own[k] == here[0]))
+                                  & (~np.bool_(two) | (block[others] != block[k])), threshold)
+        a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    texts = (texts.withColumn("own", _band(threshold)).withColumn("band", F.explode(F.array("own", F.col("own") + 1))))
+    blocks = texts.groupBy("band").agg(F.ceil(F.sum("size") / TOGETHER).alias("blocks"))
+    dealt = (texts.join(F.broadcast(blocks), "band").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    return dealt.groupBy("band", "low", "high").applyInArrow(run, "a long, b long")
+
+
+def _close(members: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (a, b) of texts that share a small group and are in different classes."""
+    few = members.where("few")
+    return (few.alias("x").join(few.alias("y"), F.expr("x.sketch = y.sketch and x.doc_id > y.doc_id and x.class <> y.class") & _alike_in_size(threshold))
+            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
 
 
 def _groups(members: DataFrame) -> DataFrame:
@@ -271,8 +319,7 @@ def classes(documents: DataFrame, threshold: float = 0.8, sketches: int = 48) ->
                 .dropDuplicates(["content", "doc_id"]))
     texts = distinct.select("doc_id", "size", "file", "start")
     members = distinct.select("doc_id", "size", F.explode("sketches").alias("sketch"))
-    # similar texts are in the same band of sizes or in neighbouring ones
-    band = F.floor(F.log("size") / -math.log(min(threshold, 0.99)))
+    band = _band(threshold)
     by_size = F.array(F.xxhash64("sketch", band), F.xxhash64("sketch", band + 1))
     members = (members.join(_groups(members), "sketch")
                .select("doc_id", "size", F.explode(F.when(F.col("few"), F.array("sketch")).otherwise(by_size)).alias("sketch")))
@@ -282,12 +329,12 @@ def classes(documents: DataFrame, threshold: float = 0.8, sketches: int = 48) ->
     # one comparison for each text settles most classes; a pair within one class needs none
     tried = _first_pairs(members).checkpoint()
     joined = components(_checked(tried, texts, folder, threshold).checkpoint()).checkpoint()
-    pairs = _apart(_undecided(members, joined).checkpoint(), texts, folder, threshold).join(tried, ["a", "b"], "left_anti").checkpoint()
+    undecided = _undecided(members, joined).checkpoint()
+    links = _checked(_close(undecided, threshold).join(tried, ["a", "b"], "left_anti").checkpoint(), texts, folder, threshold)
+    large = texts.join(undecided.where("not few").select("doc_id", "class").distinct(), "doc_id")
+    links = links.union(_links_in_large(large.checkpoint(), folder, threshold))
+    joined = components(joined.toDF("a", "b").union(links)).checkpoint()
     free_finished_steps(documents.sparkSession)
-    closest = pairs.groupBy("a").agg(F.max(F.struct("shared", "b"))["b"].alias("b")).checkpoint()
-    for chosen in (closest, pairs.join(closest, ["a", "b"], "left_anti")):
-        links = _checked(_still_apart(chosen, joined).checkpoint(), texts, folder, threshold)
-        joined = components(joined.toDF("a", "b").union(links)).checkpoint()
     found = (equal.join(joined, F.col("first") == F.col("node"), "left")
              .select("content", F.coalesce("component", "first").alias("class_id")))
     return table.select("doc_id", "content").join(found, "content").select("doc_id", "class_id")

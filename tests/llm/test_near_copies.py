@@ -7,9 +7,10 @@ import random
 import numpy as np
 import pytest
 
+from tallyframe.llm import near_copies
 from tallyframe.llm.alignment import similar
 from tallyframe.llm.components import components
-from tallyframe.llm.near_copies import SPARE, classes, rarest, without_near_copies
+from tallyframe.llm.near_copies import SPARE, classes, links_between, rarest, without_near_copies
 
 
 def distance(a, b):
@@ -117,6 +118,26 @@ def test_classes_equal_those_of_comparing_all_pairs(documents):
     assert found == dict(enumerate(want))
 
 
+def test_links_of_many_copies_are_as_few_as_the_copies():
+    pick = np.random.default_rng(3)
+    base = pick.integers(0, 10**6, (3, 100)).astype(np.uint32)
+    words = [np.where(pick.random(100) < 0.03, 7, base[k % 3]).astype(np.uint32) for k in range(300)]
+    links = links_between(words, np.arange(300), lambda k, others: np.ones(len(others), dtype=bool), 0.8)
+    assert len(links) == 297 and all(i % 3 == j % 3 for i, j in links)
+
+
+def test_texts_in_several_blocks_meet(documents, monkeypatch):
+    monkeypatch.setattr(near_copies, "TOGETHER", 5000)
+    pick = random.Random(13)
+    some = lambda n: [f"w{pick.randrange(10**6)}" for _ in range(n)]
+    shared, rows = some(150), []
+    for k in range(60):
+        own = some(50)
+        rows += [(2 * k, " ".join(shared + own)), (2 * k + 1, " ".join(shared + [w if i % 3 else f"new{k}-{i}" for i, w in enumerate(own)]))]
+    found = {r.doc_id: r.class_id for r in classes(documents(rows)).collect()}
+    assert found == {i: i - i % 2 for i in range(120)}
+
+
 def test_clashing_columns_stay(documents):
     rows = documents([(1, "a b c d"), (2, "a b c d")]).selectExpr("*", "doc_id as key", "text as `row`", "1 as _key")
     kept = without_near_copies(rows)
