@@ -79,6 +79,7 @@ def nearest_in_group(places: DataFrame, key: str, group: str, lat: str, lng: str
     ``key`` counts; ``key`` is unique. Places without valid coordinates, without a group, or
     without another place in it give no row.
     """
+    # tables of places meet by shuffles throughout: by Spark's estimates, which go by packed files, the driver would collect and broadcast them
     valid = materialize(places.where(valid_point(lat, lng) & F.col(group).isNotNull()).select(
         F.col(key).alias("key"), F.col(group).alias("group"), F.col(lat).alias("lat"), F.col(lng).alias("lng"),
         F.struct(key, *keep).alias("who")))
@@ -86,8 +87,8 @@ def nearest_in_group(places: DataFrame, key: str, group: str, lat: str, lng: str
     spots = materialize(valid.groupBy(*spot).agg(F.min("who").alias("first"), F.count("*").alias("places")))
 
     # at a spot with several places each has another at no distance
-    others = valid.join(spots.select(*spot, F.col(f"first.{key}").alias("key")), [*spot, "key"], "left_anti")
-    shared = spots.join(others.groupBy(*spot).agg(F.min("who").alias("second")), spot)
+    others = valid.join(spots.select(*spot, F.col(f"first.{key}").alias("key")).hint("merge"), [*spot, "key"], "left_anti")
+    shared = spots.join(others.groupBy(*spot).agg(F.min("who").alias("second")).hint("merge"), spot)
     neighbour = F.when(F.col("key") == F.col(f"first.{key}"), F.col("second")).otherwise(F.col("first"))
     found = [join_uneven(valid, materialize(shared), spot, "places", valid.count()).where("second is not null")
              .select("key", neighbour.alias("nearest"), F.lit(0.0).alias("distance_m"))]
@@ -110,5 +111,5 @@ def nearest_in_group(places: DataFrame, key: str, group: str, lat: str, lng: str
         found.append(near)
         if edge >= 2 * EARTH_M:
             break
-        still, edge = materialize(still.join(near, "key", "left_anti")), min(edge * GROWTH, 2 * EARTH_M)
+        still, edge = materialize(still.join(near.hint("merge"), "key", "left_anti")), min(edge * GROWTH, 2 * EARTH_M)
     return reduce(DataFrame.unionByName, found).withColumnRenamed("key", key)

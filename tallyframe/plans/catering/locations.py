@@ -26,7 +26,7 @@ def nearest_competitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     places = materialize(prepare_places(read_table(spark, tables_dir, "catering_places"))
                          .select("place_id", "category", "district", "rating", "lat", "lng"))
     near = nearest_in_group(places, "place_id", "category", "lat", "lng", keep=["rating"])
-    return places.join(near, "place_id", "left").select(
+    return places.join(near.hint("merge"), "place_id", "left").select(
         "place_id", "category", "district", F.col("nearest.place_id").alias("competitor_id"), "distance_m",
         (F.col("rating") - F.col("nearest.rating")).alias("rating_gap"))
 

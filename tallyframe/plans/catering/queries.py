@@ -35,11 +35,13 @@ def prepare_places(raw: DataFrame, *more: str) -> DataFrame:
     the round-the-clock marker; seat counts above 500 become NULL. Applying
     it to its own output changes nothing. The smallest id per place comes
     from a hash aggregation (partial per partition, so even a very large
-    group is combined before the shuffle) and is kept with a semi join.
+    group is combined before the shuffle) and is kept with a semi join. That
+    join is told to shuffle: there are as many ids as places, too many for the
+    driver to collect and broadcast, as it would by the size of the packed files.
     """
     named = raw.withColumn("name", cleaning.normalize_text("name")).withColumn("name_norm", F.lower("name"))
     first = named.groupBy("name_norm", "address").agg(F.min("place_id").alias("place_id"))
-    a, b = named.alias("a"), first.alias("b")
+    a, b = named.alias("a"), first.hint("merge").alias("b")
     same = [F.col("a.place_id") == F.col("b.place_id"), F.col("a.name_norm").eqNullSafe(F.col("b.name_norm")),
             F.col("a.address").eqNullSafe(F.col("b.address"))]
     kept = a.join(b, same, "left_semi")

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 from pyspark.sql import functions as F
 
+from tallyframe.operators import nearest
+from tallyframe.operators.joins import join_uneven
 from tallyframe.operators.nearest import EARTH_M, cube, look_around, nearest_in_group
+from tallyframe.sources.store import materialize
 
 PLACES = "id long, kind string, lat double, lng double, size int"
 
@@ -48,3 +52,23 @@ def test_places_that_look_around_are_not_broadcast(spark, capsys):
     look_around(places, 500.0).join(there, "cube").explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_tables_of_places_are_not_broadcast(spark, capsys, monkeypatch):
+    def explained(df):
+        df.explain()
+        return materialize(df)
+
+    monkeypatch.setattr(nearest, "materialize", explained)
+    places = spark.range(40).selectExpr("id", "if(id % 2 = 0, 'a', 'b') as kind", "55.0D + floor(id / 4) / 1000 as lat", "37.0D as lng")
+    nearest_in_group(places, "id", "kind", "lat", "lng")
+    broadcast = re.findall(r"BroadcastHashJoin \[([^\]]*)\]", capsys.readouterr().out)
+    # only the list of groups with a single place is
+    assert broadcast and all(re.fullmatch(r"group#\d+L?", keys) for keys in broadcast)
+
+
+def test_only_keys_of_many_rows_are_broadcast(spark, capsys):
+    rows = spark.range(20).selectExpr("id % 5 as k")
+    join_uneven(rows, rows.groupBy("k").agg(F.count("*").alias("n")), ["k"], "n", 20).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 2 and plan.count("SortMergeJoin") == 1

@@ -132,3 +132,10 @@ def test_purchases_are_dealt_out_before_repeats_are_removed(spark, capsys):
     # the plan prints the last step first: what follows the shuffle's line is done by the tasks that read the files
     before, reading = capsys.readouterr().out.split("REPARTITION_BY_NUM")
     assert "HashAggregate(keys=[transaction_id" in before and "HashAggregate(keys=[transaction_id" not in reading
+
+
+def test_ids_of_kept_places_are_not_broadcast(spark, capsys):
+    from tallyframe.plans.catering.queries import prepare_places
+    prepare_places(read_table(spark, data_dir("sf0.01"), "catering_places")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
