@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import inspect
+import re
 
 import pytest
 
@@ -131,7 +132,8 @@ def test_purchases_are_dealt_out_before_repeats_are_removed(spark, capsys):
     q.tagged_purchases(purchases, players, items).explain()
     # the plan prints the last step first: what follows the shuffle's line is done by the tasks that read the files
     before, reading = capsys.readouterr().out.split("REPARTITION_BY_NUM")
-    assert "HashAggregate(keys=[transaction_id" in before and "HashAggregate(keys=[transaction_id" not in reading
+    repeats = re.compile(r"HashAggregate\(keys=\[[^\]]*\btransaction_id#")
+    assert repeats.search(before) and not repeats.search(reading)
 
 
 def test_ids_of_kept_places_are_not_broadcast(spark, capsys):
