@@ -141,3 +141,11 @@ def test_ids_of_kept_places_are_not_broadcast(spark, capsys):
     prepare_places(read_table(spark, data_dir("sf0.01"), "catering_places")).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_requests_are_not_broadcast_if_there_are_millions(spark, capsys):
+    from tallyframe.plans.service.queries import tagged_walks
+    visits, requests = (read_table(spark, data_dir("sf0.01"), name) for name in ("walk_visits", "walk_requests"))
+    tagged_walks(visits, requests, request_rows=3_000_000).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
