@@ -50,6 +50,19 @@ def test_purchase_ingest_quarantines_orphans_and_bad_amounts(spark, tables):
     assert [r["transaction_id"] for r in game.purchases_ingest_job(spark, folder).collect()] == [1]
 
 
+def test_purchases_are_checked_alike_against_few_and_millions_of_players(spark):
+    # made-up ids: some listed twice, some missing
+    players = spark.createDataFrame([(1,), (1,), (2,), (None,)], "user_id long")
+    items = spark.createDataFrame([(10,), (10,), (None,)], "item_id long")
+    purchases = spark.createDataFrame(
+        [purchase(1, 1, 10, 0.0), purchase(1, 1, 10, 0.0), purchase(2, 9, 10, 1.0), purchase(3, 2, 99, 1.0),
+         purchase(4, None, 10, 1.0), purchase(5, 2, None, 1.0)], SCHEMAS["game_purchases"])
+    want = [(1, None), (2, "unknown_user"), (3, "unknown_item"), (4, "unknown_user"), (5, "unknown_item")]
+    for rows in (None, 3_000_000):
+        tagged = game.tagged_purchases(purchases, players, items, player_rows=rows, item_rows=rows)
+        assert sorted((r["transaction_id"], r["reason"]) for r in tagged.collect()) == want
+
+
 def test_approximate_quartiles_are_observed_values_near_the_exact_rank(spark):
     folder = data_dir("sf0.01")
     got = {r["item_id"]: r for r in game.purchase_median_approx(spark, folder).collect()}

@@ -136,6 +136,14 @@ def test_purchases_are_dealt_out_before_repeats_are_removed(spark, capsys):
     assert repeats.search(before) and not repeats.search(reading)
 
 
+def test_purchases_are_not_sorted_to_find_their_player_among_millions(spark, capsys):
+    from tallyframe.plans.game import queries as q
+    purchases, players, items = (read_table(spark, data_dir("sf0.01"), f"game_{t}") for t in ("purchases", "players", "items"))
+    q.tagged_purchases(purchases, players, items, player_rows=3_000_000, item_rows=3_000_000).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ShuffledHashJoin") == 2 and "Sort" not in plan and "Broadcast" not in plan
+
+
 def test_ids_of_kept_places_are_not_broadcast(spark, capsys):
     from tallyframe.plans.catering.queries import prepare_places
     prepare_places(read_table(spark, data_dir("sf0.01"), "catering_places")).explain()
