Missed orders: local walkers are counted by spells, not day by day

Symptom: walk_missed_orders spilled to disk, because every walk was copied to each of the 28 days on which its walker counts as local, and these copies were shuffled and sorted twice.
Evidence: over 6.3 million walks (6 cores, 5.4 GB of heap) it spilled 2008 MB to disk, shuffled 2460 MB and took 1538 CPU seconds; the largest task held 889 MB. On 0.02 GB of tables it shuffled 338 MB and took 3416 CPU seconds a GB.
Fix: a walk now opens one spell that lasts until the walker's next walk there. Local walkers are the spells begun less those ended, and only days with a walk are joined to spells to find who was busy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1709 -> 404 s, shuffle 3.60 -> 0.87 GB, spill 0.86 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 58 -> 5 s, peak JVM execution memory of a task 911 -> 185 MB; at 6 GB of input CPU 8122 -> 1399 s, shuffle 21.16 -> 5.25 GB, spill 6.18 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 339 -> 15 s, peak JVM execution memory of a task 3640 -> 872 MB; with hot keys, at 1 GB of input CPU 1305 -> 396 s, shuffle 2.96 -> 0.77 GB, spill 0.72 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 44 -> 4 s, peak JVM execution memory of a task 911 -> 303 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.joins import broadcast_if_small
@@ -20,14 +20,31 @@ def walkers_at_hand(walks: DataFrame, wanted: DataFrame, days: int = LOOK_BACK_D
     walker has a walk in the district on one of the ``days`` days before the
     date; a free one has none on the date itself, anywhere. Walks are reduced to one row for each
     walker, day and district first, so repeated walks neither count nor cost.
+
+    A walk makes its walker local from the next day on, for ``days`` days or
+    until the next walk there. These spells do not overlap, so the local
+    walkers of a date are the spells begun less those ended, and no row is
+    made for each day of a spell.
     """
     place = ["city", "district", "order_date"]
-    known = materialize(walks.where(F.col("walker_id").isNotNull()).select("city", "district", "walk_date", "walker_id").distinct())
-    local = (known.withColumn("order_date", F.explode(F.sequence(F.date_add("walk_date", 1), F.date_add("walk_date", days))))
-             .join(broadcast_if_small(wanted), place, "left_semi").select(*place, "walker_id").distinct())
-    busy = known.select("walker_id", F.col("walk_date").alias("order_date")).distinct().withColumn("busy", F.lit(True))
-    return local.join(busy, ["walker_id", "order_date"], "left").groupBy(*place).agg(
-        F.count("*").alias("local_walkers"), F.count_if(F.col("busy").isNull()).alias("free_walkers"))
+    next_walk = F.lead("walk_date").over(Window.partitionBy("walker_id", "city", "district").orderBy("walk_date"))
+    known = materialize(walks.dropna(subset=["walker_id", "walk_date"]).select("city", "district", "walk_date", "walker_id").distinct()
+                        .withColumn("last", F.least(F.date_add("walk_date", days), next_walk)))
+    begun_and_ended = known.select("city", "district", F.inline(F.array(
+        F.struct(F.date_add("walk_date", 1).alias("order_date"), F.lit(1).alias("change")),
+        F.struct(F.date_add("last", 1).alias("order_date"), F.lit(-1).alias("change")))))
+    # a spell is no longer than a block of days, so it ends in the block in which it began or in the next one
+    block = F.floor(F.unix_date("walk_date") / days)
+    busy = (known.select("walker_id", "walk_date").distinct()
+            .select("walker_id", F.col("walk_date").alias("order_date"), F.explode(F.array(block, block - 1)).alias("block")))
+    at_work = (known.withColumn("block", block).join(busy, ["walker_id", "block"])
+               .where((F.col("order_date") > F.col("walk_date")) & (F.col("order_date") <= F.col("last")))
+               .groupBy(*place).agg(F.count("*").alias("busy")))
+    daily = (begun_and_ended.unionByName(at_work, allowMissingColumns=True).unionByName(wanted, allowMissingColumns=True)
+             .groupBy(*place).agg(F.sum("change").alias("change"), F.coalesce(F.sum("busy"), F.lit(0)).alias("busy")))
+    local = F.sum("change").over(Window.partitionBy("city", "district").orderBy("order_date"))
+    return (daily.withColumn("local_walkers", local).where("local_walkers > 0").join(broadcast_if_small(wanted), place, "left_semi")
+            .select(*place, "local_walkers", (F.col("local_walkers") - F.col("busy")).alias("free_walkers")))
 
 
 def missed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

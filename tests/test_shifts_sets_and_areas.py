@@ -17,6 +17,7 @@ from tallyframe.operators.ranks import rank_sum_test
 from tallyframe.plans.catering.locations import link_entries
 from tallyframe.plans.game.bundles import frequent_sets
 from tallyframe.plans.service.areas import active_clients, client_summaries
+from tallyframe.plans.service.staffing import walkers_at_hand
 from tallyframe.plans.ticketing import comparisons
 from tests.conftest import data_dir
 
@@ -103,6 +104,23 @@ def test_active_clients_of_any_window(spark):
         assert r.walks == len(inside) and abs(r.clients - exact) <= max(1, 0.05 * exact)
 
 
+def test_walkers_at_hand_equal_counting_each_day(spark, capsys):
+    draw, first = random.Random(5), dt.date(1969, 12, 1)
+    day = lambda: first + dt.timedelta(days=draw.randrange(70))
+    walks = [(draw.choice(["A", "B", None]), draw.choice(["n", "s", None]), day(), draw.choice([None, *range(12)])) for _ in range(150)]
+    wanted = {(draw.choice(["A", "B", None]), draw.choice(["n", "s", "new", None]), draw.choice([None, day(), day(), day()])) for _ in range(500)}
+    want = {}
+    for city, district, date in wanted:
+        local = {w for c, d, walked, w in walks if date and None not in (c, d, w) and (c, d) == (city, district) and 1 <= (date - walked).days <= 9}
+        if local:
+            want[city, district, date] = (len(local), len(local - {w for *_, walked, w in walks if walked == date}))
+    found = walkers_at_hand(spark.createDataFrame(walks + walks[:40], "city string, district string, walk_date date, walker_id long"),
+                            spark.createDataFrame(sorted(wanted, key=str), "city string, district string, order_date date"), days=9)
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in found.collect()} == want and len(want) > 50
+    found.explain()
+    assert "sequence(" not in capsys.readouterr().out    # no row for every day on which a walker counts as local
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(200, 400)] + [(7, 7), (500, 501), (501, 502), (502, 500)]
     got = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
