Dashboard mart: clients and walkers are counted without copying their rows

Symptom: walk_dashboard_mart spilled to disk, because to count distinct clients and walkers every one of their rows was copied for four grains, two levels and each count, and the copies were then grouped.
Evidence: over 6.3 million walks (6 cores, 5.4 GB of heap) it spilled 648 MB to disk, shuffled 1002 MB and took 784 CPU seconds; the largest task held 1259 MB. On 0.02 GB of tables it shuffled 191 MB and took 1205 CPU seconds a GB.
Fix: a client or walker now counts on the first day on which a period sees them, told by comparing each row with the one before it, for each city and for all cities. Only the totals of each day and city are repeated for the grains.
Effect: at 1 GB of input CPU 819 -> 356 s, shuffle 1.15 -> 0.75 GB, spill 0.38 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 42 -> 4 s, peak JVM execution memory of a task 973 -> 169 MB; at 6 GB of input CPU 4846 -> 985 s, shuffle 6.77 -> 4.60 GB, spill 2.82 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 254 -> 11 s, peak JVM execution memory of a task 3892 -> 671 MB; with hot keys, at 1 GB of input CPU 728 -> 317 s, shuffle 1.33 -> 0.65 GB, spill 0.14 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 43 -> 4 s, peak JVM execution memory of a task 1208 -> 169 MB.

@@ -287,29 +287,52 @@ MART_COLUMNS = ["grain", "period", "city", "revenue", "services", "clients", "wa
                 "unclosed"]
 
 
+def _newly_seen(walks: DataFrame, who: str) -> DataFrame:
+    """Per day and city, how many ``who`` are seen for the first time in each grain's period: in the city, and anywhere.
+
+    Adding these up over a period counts everyone once. Each row is compared
+    only with the one before it, so it need not be repeated for every grain.
+    """
+    seen = walks.where(F.col(who).isNotNull()).select("day", "city", who).distinct()
+    # within a struct, a missing day differs from there being no day before
+    before = {"anywhere": F.lag(F.struct("day")).over(Window.partitionBy(who).orderBy("day", "city")),
+              "in_city": F.lag(F.struct("day")).over(Window.partitionBy(who, "city").orderBy("day"))}
+    return seen.withColumns(before).groupBy("day", "city").agg(*[
+        F.count_if(F.col(level).isNull() | ~period_start(F.col(level)["day"], g).eqNullSafe(period_start("day", g))).alias(f"{who}_{level}_{g}")
+        for level in before for g in GRAINS])
+
+
 def dashboard_mart(walks: DataFrame, requests: DataFrame) -> DataFrame:
     """Service and demand measures per grain, period and city (NULL city = all).
 
-    Walks and requests are first added up per day and city, and clients and
-    walkers reduced to one row per day and city. Only these rows are repeated
-    for the grains. Distinct clients and walkers are counted anew at every
-    level rather than added up.
+    Walks and requests are first added up per day and city. Only these rows
+    are repeated for the grains. Clients and walkers count on the first day on
+    which a period sees them, separately for each city and for all, so every
+    level has its own distinct counts.
     """
     walks = store.materialize(walks.select(F.col("walk_date").alias("day"), "city", "revenue", "client_id", "walker_id"))
     parts = [
         walks.groupBy("day", "city").agg(F.sum("revenue").alias("revenue"), F.count("*").alias("services")),
-        walks.select("day", "city", "client_id").distinct(),
-        walks.select("day", "city", "walker_id").distinct(),
+        _newly_seen(walks, "client_id"),
+        _newly_seen(walks, "walker_id"),
         requests.groupBy(F.to_date("request_ts").alias("day"), "city").agg(
             F.count("*").alias("inquiries"), F.count_if(F.col("status") != "inquiry").alias("orders"),
             F.count_if(F.col("status") == "unclosed").alias("unclosed"))]
     days = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    periods = F.inline(F.array(*[F.struct(F.lit(g).alias("grain"), period_start("day", g).alias("period")) for g in GRAINS]))
-    added = {c: F.coalesce(F.sum(c), F.lit(0)) for c in ("services", "inquiries", "orders", "unclosed")}
-    return days.select("*", periods).groupingSets([["grain", "period", "city"], ["grain", "period"]], "grain", "period", "city").agg(
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
-        F.count_distinct("client_id").alias("clients"), F.count_distinct("walker_id").alias("walkers"),
-        *[total.alias(c) for c, total in added.items()]).select(*MART_COLUMNS)
+    new = [f"{who}_{level}" for who in ("client_id", "walker_id") for level in ("anywhere", "in_city")]
+    periods = F.inline(F.array(*[F.struct(F.lit(g).alias("grain"), period_start("day", g).alias("period"),
+                                          *[F.col(f"{c}_{g}").alias(c) for c in new]) for g in GRAINS]))
+
+    def added(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    def distinct(who: str) -> Column:
+        return F.when(F.grouping("city") == 1, added(f"{who}_anywhere")).otherwise(added(f"{who}_in_city"))
+
+    return (days.select("city", "revenue", "services", "inquiries", "orders", "unclosed", periods)
+            .groupingSets([["grain", "period", "city"], ["grain", "period"]], "grain", "period", "city").agg(
+        added("revenue").cast("decimal(28,2)").alias("revenue"), distinct("client_id").alias("clients"), distinct("walker_id").alias("walkers"),
+        *[added(c).alias(c) for c in ("services", "inquiries", "orders", "unclosed")]).select(*MART_COLUMNS))
 
 
 def dashboard_mart_job(spark: SparkSession, tables_dir: str) -> DataFrame:

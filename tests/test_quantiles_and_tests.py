@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 import statistics
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -134,6 +136,27 @@ def test_dashboard_counts_a_returning_client_once_a_week(spark):
     assert len(got) == 7 + 3 * 3    # seven days of a city or of all, and three rows for each longer period
 
 
+def test_dashboard_equals_counting_each_period(spark, capsys):
+    draw = random.Random(6)
+    starts = {"day": lambda d: d, "week": lambda d: d - dt.timedelta(days=d.weekday()), "month": lambda d: d.replace(day=1),
+              "quarter": lambda d: d.replace(month=(d.month - 1) // 3 * 3 + 1, day=1)}
+    walks = [(draw.choice([None, *[D(2024, 12, 20) + dt.timedelta(days=k) for k in range(50)]]), draw.choice(["A", "B", None]), Decimal(k),
+              draw.choice([None, *range(9)]), draw.choice([None, *range(4)])) for k in range(120)]
+    mart = service.dashboard_mart(
+        spark.createDataFrame(walks + walks[:30], "walk_date date, city string, revenue decimal(18,2), client_id long, walker_id long"),
+        spark.createDataFrame([], "request_ts timestamp_ntz, city string, status string"))
+    want = Counter()
+    for grain, start in starts.items():
+        keys = {(start(w[0]) if w[0] else None, city) for w in walks for city in ((w[1],), "all")}
+        for period, city in keys:
+            inside = [w for w in walks if (start(w[0]) if w[0] else None) == period and city in ("all", (w[1],))]
+            want[grain, period, None if city == "all" else city[0], len({w[3] for w in inside} - {None}), len({w[4] for w in inside} - {None})] += 1
+    assert Counter((r.grain, r.period, r.city, r.clients, r.walkers) for r in mart.collect()) == want
+    mart.explain()
+    repeated = [line for line in capsys.readouterr().out.splitlines() if "Expand" in line or "Generate" in line]
+    assert repeated and not any("client_id#" in line for line in repeated)   # only totals of days are repeated for the grains
+
+
 def test_newest_committed_version_is_read(spark, tmp_path):
     path = str(tmp_path / "table")
     with pytest.raises(FileNotFoundError):
